@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payfold.model import read_payroll
-from payfold.plans import reports
+from payfold.model import read_payroll, read_table
+from payfold.plans import reports, uploads
 
 
 def _payroll(spark: SparkSession, path: str):
@@ -155,3 +155,67 @@ def employee_directory(spark: SparkSession, path: str) -> DataFrame:
 def earnings_leaderboard(spark: SparkSession, path: str) -> DataFrame:
     p = _payroll(spark, path)
     return reports.earnings_leaderboard(p.worker, p.bonus, p.title)
+
+
+# --- uploads -----------------------------------------------------------------
+
+def _uploads(spark: SparkSession, path: str) -> uploads.Uploads:
+    return uploads.Uploads.from_raw(read_table(spark, path, "worker_upload"),
+                                    read_table(spark, path, "bonus_upload"),
+                                    read_table(spark, path, "title_upload"))
+
+
+def _append(spark: SparkSession, path: str):
+    payroll = _payroll(spark, path)
+    return payroll, uploads.append_uploads(payroll, _uploads(spark, path))
+
+
+def clean_worker_upload(spark: SparkSession, path: str) -> DataFrame:
+    return uploads.clean_worker_upload(read_table(spark, path, "worker_upload"))
+
+
+def clean_bonus_upload(spark: SparkSession, path: str) -> DataFrame:
+    return uploads.clean_bonus_upload(read_table(spark, path, "bonus_upload"))
+
+
+def clean_title_upload(spark: SparkSession, path: str) -> DataFrame:
+    return uploads.clean_title_upload(read_table(spark, path, "title_upload"))
+
+
+def check_not_null(spark: SparkSession, path: str) -> DataFrame:
+    return uploads.check_not_null(_uploads(spark, path))
+
+
+def check_primary_key(spark: SparkSession, path: str) -> DataFrame:
+    return uploads.check_primary_key(_payroll(spark, path).worker, _uploads(spark, path))
+
+
+def check_foreign_key(spark: SparkSession, path: str) -> DataFrame:
+    return uploads.check_foreign_key(_payroll(spark, path).worker, _uploads(spark, path))
+
+
+def upload_violations(spark: SparkSession, path: str) -> DataFrame:
+    return uploads.upload_violations(_append(spark, path)[1])
+
+
+def upload_batch_status(spark: SparkSession, path: str) -> DataFrame:
+    return uploads.upload_batch_status(_append(spark, path)[1])
+
+
+def load_append(spark: SparkSession, path: str) -> DataFrame:
+    payroll, result = _append(spark, path)
+    return uploads.load_append_counts(payroll, result)
+
+
+def rejected_batch_lines(spark: SparkSession, path: str) -> DataFrame:
+    return uploads.rejected_batch_lines(_append(spark, path)[1])
+
+
+def directory_after_load(spark: SparkSession, path: str) -> DataFrame:
+    payroll, result = _append(spark, path)
+    loaded = uploads.appended_payroll(payroll, result)
+    return reports.employee_directory(loaded.worker, loaded.bonus, loaded.title)
+
+
+def load_replace(spark: SparkSession, path: str) -> DataFrame:
+    return uploads.load_replace_counts(_payroll(spark, path), _uploads(spark, path))
