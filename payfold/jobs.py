@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payfold.model import read_payroll, read_table
-from payfold.plans import reports, uploads
+from payfold.plans import changes, reports, uploads
 
 
 def _payroll(spark: SparkSession, path: str):
@@ -219,3 +219,54 @@ def directory_after_load(spark: SparkSession, path: str) -> DataFrame:
 
 def load_replace(spark: SparkSession, path: str) -> DataFrame:
     return uploads.load_replace_counts(_payroll(spark, path), _uploads(spark, path))
+
+
+# --- change feed -------------------------------------------------------------
+
+def _change_log(spark: SparkSession, path: str):
+    payroll = _payroll(spark, path)
+    feed = read_table(spark, path, "worker_change")
+    return payroll, feed, changes.replay(payroll.worker, feed)
+
+
+def apply_worker_changes(spark: SparkSession, path: str) -> DataFrame:
+    payroll, feed, log = _change_log(spark, path)
+    return changes.apply_worker_changes(payroll.worker, feed, log)
+
+
+def change_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    payroll, feed, log = _change_log(spark, path)
+    return changes.change_outcomes(payroll.worker, feed, log)
+
+
+def cascade_delete_bonus(spark: SparkSession, path: str) -> DataFrame:
+    payroll, _, log = _change_log(spark, path)
+    return changes.cascade_delete(payroll.bonus, log)
+
+
+def cascade_delete_title(spark: SparkSession, path: str) -> DataFrame:
+    payroll, _, log = _change_log(spark, path)
+    return changes.cascade_delete(payroll.title, log)
+
+
+def insert_rows(spark: SparkSession, path: str) -> DataFrame:
+    return changes.affected_rows(_change_log(spark, path)[2], "insert")
+
+
+def update_rows(spark: SparkSession, path: str) -> DataFrame:
+    return changes.affected_rows(_change_log(spark, path)[2], "update")
+
+
+def delete_rows(spark: SparkSession, path: str) -> DataFrame:
+    return changes.affected_rows(_change_log(spark, path)[2], "delete")
+
+
+def worker_change_history(spark: SparkSession, path: str) -> DataFrame:
+    payroll, feed, log = _change_log(spark, path)
+    return changes.worker_change_history(payroll.worker, feed, log)
+
+
+def top_earner_after_changes(spark: SparkSession, path: str) -> DataFrame:
+    payroll, feed, log = _change_log(spark, path)
+    worker = changes.apply_worker_changes(payroll.worker, feed, log)
+    return reports.top_earner_by_department(worker, changes.cascade_delete(payroll.bonus, log))
