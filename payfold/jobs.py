@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payfold.model import read_payroll, read_table
-from payfold.plans import changes, reports, uploads
+from payfold.plans import bundles, catalog, changes, reports, uploads
 
 
 def _payroll(spark: SparkSession, path: str):
@@ -270,3 +270,53 @@ def top_earner_after_changes(spark: SparkSession, path: str) -> DataFrame:
     payroll, feed, log = _change_log(spark, path)
     worker = changes.apply_worker_changes(payroll.worker, feed, log)
     return reports.top_earner_by_department(worker, changes.cascade_delete(payroll.bonus, log))
+
+
+# --- SQL, catalog and bundles ----------------------------------------------------
+
+# A typical ad hoc statement: salary and headcount per department and title.
+DEPARTMENT_TITLE_PAY_SQL = """
+    SELECT w.department, COALESCE(t.worker_title, 'Executive') AS title,
+           count(DISTINCT w.worker_id) AS workers, sum(w.salary) AS salary_rows_total
+    FROM worker w LEFT JOIN title t ON w.worker_id = t.worker_ref_id
+    GROUP BY w.department, COALESCE(t.worker_title, 'Executive')
+"""
+
+# A result kept as a user table: pay per department, for later queries.
+DEPARTMENT_PAY_SQL = """
+    SELECT department, count(*) AS worker_count, sum(salary) AS total_salary FROM worker GROUP BY department
+"""
+
+
+def table_counts(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.table_counts(_payroll(spark, path))
+
+
+def sql_parameters(spark: SparkSession, path: str, bound: int = 300000) -> DataFrame:
+    return catalog.salary_above(spark, _payroll(spark, path), bound)
+
+
+def sql_query(spark: SparkSession, path: str, statement: str = DEPARTMENT_TITLE_PAY_SQL) -> DataFrame:
+    catalog.register_payroll(spark, _payroll(spark, path))
+    return catalog.run_statement(spark, statement)
+
+
+def sql_create_table(spark: SparkSession, path: str, name: str = "department_pay") -> DataFrame:
+    """Keep a query result as a session table, read it, then drop it again."""
+    catalog.register_payroll(spark, _payroll(spark, path))
+    kept = catalog.create_user_table(spark, name, DEPARTMENT_PAY_SQL, temporary=True)
+    catalog.drop_user_table(spark, name)
+    return kept
+
+
+def export_tables(spark: SparkSession, path: str) -> DataFrame:
+    catalog.register_payroll(spark, _payroll(spark, path))
+    return catalog.export_records(spark)
+
+
+def run_presets(spark: SparkSession, path: str) -> DataFrame:
+    return bundles.presets_as_records(_payroll(spark, path))
+
+
+def dashboard_summary(spark: SparkSession, path: str) -> DataFrame:
+    return bundles.as_records(bundles.dashboard_summary(_payroll(spark, path)))
