@@ -114,12 +114,18 @@ def apply_worker_changes(worker: DataFrame, changes: DataFrame, log: ChangeLog |
     struct, which combines map-side however busy the worker is.
     """
     log = log or replay(worker, changes)
+    return (final_states(log).where(F.col("present"))
+                             .select(*WORKER_COLUMNS)
+                             .orderBy("worker_id"))
+
+
+def final_states(log: ChangeLog) -> DataFrame:
+    """Per worker id seen in the log: ``present`` at the end and its last values."""
     last = F.max(F.struct(*[F.col(c) for c in _ORDER], F.col("_present_after").alias("present"),
                           *[F.col(f"v_set_{f}").alias(f) for f in FIELDS])).alias("last")
-    final = log.events.groupBy("worker_id").agg(last)
-    return (final.where(F.col("last.present"))
-                 .select("worker_id", *[F.col(f"last.{f}").alias(f) for f in FIELDS])
-                 .orderBy("worker_id"))
+    return (log.events.groupBy("worker_id").agg(last)
+               .select("worker_id", F.col("last.present").alias("present"),
+                       *[F.col(f"last.{f}").alias(f) for f in FIELDS]))
 
 
 def change_outcomes(worker: DataFrame, changes: DataFrame, log: ChangeLog | None = None) -> DataFrame:
