@@ -19,7 +19,7 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A date field: ``yyyy-MM-dd`` optionally followed by one space and
 # ``HH:mm:ss``; a bare date means midnight.
-DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -42,25 +42,12 @@ def parse_datetime(c: Column | str) -> Column:
     """Parse cleaned text as ``timestamp_ntz``; NULL unless it is a real
     calendar date ``yyyy-MM-dd`` with an optional valid `` HH:mm:ss``.
 
-    The parts are taken by pattern and assembled without any time zone, so the
-    result never depends on the session time zone or daylight-saving gaps.
+    One anchored pattern test admits only those two shapes; the cast to
+    ``timestamp_ntz`` then rejects impossible dates and times (February 30th,
+    hour 24, second 60) and never involves a time zone.
     """
     c = col_of(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, DATETIME_PATTERN, i)
-
-    def clock(i: int) -> Column:
-        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).cast("int"))
-
-    seconds = clock(6)
-    return F.when(
-        c.rlike(DATETIME_PATTERN) & (seconds <= 59),
-        F.try_make_timestamp_ntz(
-            part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-            clock(4), clock(5), seconds,
-        ),
-    )
+    return F.when(c.rlike(DATETIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def full_name(first: Column | str = "first_name", last: Column | str = "last_name") -> Column:

@@ -233,19 +233,29 @@ def department_bonus(worker: DataFrame, bonus: DataFrame) -> DataFrame:
 
 
 def bonus_recipient_count(bonus: DataFrame) -> DataFrame:
-    """Whole-table bonus rows, distinct recipients and amount."""
-    return bonus.agg(F.count(F.lit(1)).alias("bonus_rows"),
-                     F.count_distinct("worker_ref_id").alias("recipients"),
-                     F.coalesce(F.sum("bonus_amount"), F.lit(0).cast("bigint")).alias("total_bonus"))
+    """Whole-table bonus rows, distinct recipients and amount, from one
+    per-recipient aggregate combined map-side."""
+    per_worker = bonus_per_worker(bonus)
+    return per_worker.agg(
+        F.coalesce(F.sum("bonus_count"), F.lit(0).cast("bigint")).alias("bonus_rows"),
+        F.count(F.lit(1)).alias("recipients"),
+        F.coalesce(F.sum("bonus_sum"), F.lit(0).cast("bigint")).alias("total_bonus"))
 
 
 def bonus_by_month(bonus: DataFrame) -> DataFrame:
-    """Bonus rows, amount and distinct recipients per month of payment."""
-    return (bonus.groupBy(F.date_format("bonus_date", "yyyy-MM").alias("bonus_month"))
-                 .agg(F.count(F.lit(1)).alias("bonus_rows"),
-                      F.sum("bonus_amount").alias("total_bonus"),
-                      F.count_distinct("worker_ref_id").alias("recipients"))
-                 .orderBy("bonus_month"))
+    """Bonus rows, amount and distinct recipients per month of payment.
+
+    Rows are first combined per (month, worker), which also yields the
+    distinct recipients; the month is formatted only on the result rows.
+    """
+    per_worker = (bonus.groupBy(F.trunc(F.to_date("bonus_date"), "month").alias("month"), "worker_ref_id")
+                       .agg(F.count(F.lit(1)).alias("rows"), F.sum("bonus_amount").alias("amount")))
+    return (per_worker.groupBy("month")
+                      .agg(F.sum("rows").alias("bonus_rows"), F.sum("amount").alias("total_bonus"),
+                           F.count(F.lit(1)).alias("recipients"))
+                      .select(F.date_format("month", "yyyy-MM").alias("bonus_month"),
+                              "bonus_rows", "total_bonus", "recipients")
+                      .orderBy("bonus_month"))
 
 
 def department_bonus_by_year(worker: DataFrame, bonus: DataFrame) -> DataFrame:

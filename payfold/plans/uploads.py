@@ -148,6 +148,13 @@ class Uploads:
         return (self.bonus.where("valid").select(F.lit("bonus").alias("table_name"), *cols)
                 .unionByName(self.title.where("valid").select(F.lit("title").alias("table_name"), *cols)))
 
+    def materialized(self) -> Uploads:
+        """The same lines with the cleaned tables computed once and kept in the
+        checkpoint folder, so the many checks of a load read them instead of
+        re-parsing the raw text."""
+        return Uploads(cut_lineage(self.worker), cut_lineage(self.bonus), cut_lineage(self.title),
+                       self.raw_worker, self.raw_bonus, self.raw_title)
+
     def batch_ids(self) -> DataFrame:
         return (self.raw_worker.select("batch_id")
                 .unionByName(self.raw_bonus.select("batch_id"))
@@ -225,6 +232,7 @@ def resolve_append(stored_worker_ids: DataFrame, uploads: Uploads,
     an earlier accepted batch.
     """
     stored = stored_worker_ids.select("worker_id").distinct()
+    uploads = uploads.materialized()
     valid_workers = uploads.worker.where("valid").select("batch_id", "line_no", "upload_file", "worker_id")
 
     # Facts that need no ordering.
@@ -263,17 +271,19 @@ def resolve_append(stored_worker_ids: DataFrame, uploads: Uploads,
                        .otherwise(ACCEPTED).alias("status")))
     status = cut_lineage(status)
 
-    holders = own_new.select("worker_id", "batch_id").join(
-        deps.select("worker_id").distinct(), "worker_id", "left_semi")
-    holders = cut_lineage(holders)
-    deps = cut_lineage(deps)
-
-    rounds = 0
-    while status.where(F.col("status") == UNDECIDED).limit(1).count() > 0:
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"append resolution did not settle within {max_rounds} rounds")
-        status = cut_lineage(_resolve_round(status, deps, holders))
+    def open_batches() -> bool:
+        return status.where(F.col("status") == UNDECIDED).limit(1).count() > 0
+
+    if open_batches():
+        holders = cut_lineage(own_new.select("worker_id", "batch_id").join(
+            deps.select("worker_id").distinct(), "worker_id", "left_semi"))
+        deps = cut_lineage(deps)
+        rounds = 0
+        while open_batches():
+            rounds += 1
+            if max_rounds is not None and rounds > max_rounds:
+                raise RuntimeError(f"append resolution did not settle within {max_rounds} rounds")
+            status = cut_lineage(_resolve_round(status, deps, holders))
 
     status = status.select("batch_id", (F.col("status") == ACCEPTED).alias("accepted"))
     return AppendResult(uploads, status, _violations(stored, uploads, status, own))

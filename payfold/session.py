@@ -54,9 +54,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     lost partitions are recomputed from lineage.
     """
     spark = df.sparkSession
+    cached = df.persist()
     if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
         shared_root(spark)
-        return df.checkpoint(eager=True)
-    cached = df.cache()
+        # Computed once into the cache, then written from it.
+        checkpointed = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return checkpointed
     cached.count()
     return cached
