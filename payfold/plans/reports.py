@@ -44,22 +44,25 @@ def title_rows_per_worker(title: DataFrame) -> DataFrame:
             .withColumnRenamed("worker_ref_id", "worker_id"))
 
 
-def worker_bonus_totals(worker: DataFrame, bonus: DataFrame) -> DataFrame:
-    """Per worker: bonus sum and count (0 when none) and salary plus bonus.
-
-    Bonus rows whose worker does not exist are ignored.
-    """
-    totals = bonus_per_worker(bonus)
-    joined = worker.select("worker_id", "department", "salary").join(totals, "worker_id", "left")
+def with_earnings(worker: DataFrame, bonus: DataFrame) -> DataFrame:
+    """Worker rows with ``total_bonus``, ``bonus_count`` (0 when none) and
+    ``total_earnings`` = salary + total_bonus, from one left join to the
+    per-worker bonus aggregate. Bonus rows without a worker are ignored."""
+    joined = worker.join(bonus_per_worker(bonus), "worker_id", "left")
     total_bonus = F.coalesce(F.col("bonus_sum"), F.lit(0).cast("bigint"))
     return joined.select(
-        "worker_id", "department", "salary",
+        *worker.columns,
         total_bonus.alias("total_bonus"),
         F.coalesce(F.col("bonus_count"), F.lit(0).cast("bigint")).alias("bonus_count"),
         (F.col("salary") + total_bonus).alias("total_earnings"),
     )
 
 
+def worker_bonus_totals(worker: DataFrame, bonus: DataFrame) -> DataFrame:
+    """Per worker: bonus sum and count (0 when none) and salary plus bonus."""
+    return with_earnings(worker.select("worker_id", "department", "salary"), bonus)
+
+
 def _titled_workers(worker: DataFrame, title: DataFrame, default_title: str) -> DataFrame:
     """Workers left-joined to their distinct titles: ``title`` (defaulted),
     ``title_rows`` (1 for the default) and ``is_title_defaulted``."""
@@ -184,8 +187,7 @@ def top_bonus_department(worker: DataFrame, bonus: DataFrame) -> DataFrame:
 def top_earner_by_department(worker: DataFrame, bonus: DataFrame) -> DataFrame:
     """Workers with the highest salary plus all-time bonus in each department,
     ties kept, ordered by department and worker id."""
-    totals = worker_bonus_totals(worker, bonus).drop("bonus_count", "salary", "department")
-    earners = worker.join(totals, "worker_id").select(
+    earners = with_earnings(worker, bonus).select(
         "department", "worker_id", full_name().alias("full_name"), "salary",
         "total_bonus", "total_earnings")
     return top_per_group(earners, ["department"], "total_earnings").orderBy("department", "worker_id")
@@ -194,8 +196,7 @@ def top_earner_by_department(worker: DataFrame, bonus: DataFrame) -> DataFrame:
 def top_k_earners(worker: DataFrame, bonus: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` highest earners (salary plus all-time bonus), ties by the
     smaller worker id, numbered from 1."""
-    totals = worker_bonus_totals(worker, bonus).select("worker_id", "total_earnings")
-    earners = worker.join(totals, "worker_id").select(
+    earners = with_earnings(worker, bonus).select(
         "worker_id", full_name().alias("full_name"), "department", "total_earnings")
     order = [F.col("total_earnings").desc(), F.col("worker_id")]
     best = top_k(earners, order, k)
