@@ -35,6 +35,21 @@ TITLE_SCHEMA = T.StructType([
 
 SCHEMAS = {"worker": WORKER_SCHEMA, "bonus": BONUS_SCHEMA, "title": TITLE_SCHEMA}
 
+# Field columns of each raw upload file, in file order; every field is text.
+UPLOAD_FIELDS = {
+    "worker": ("worker_id", "first_name", "last_name", "salary", "joining_date", "department"),
+    "bonus": ("worker_ref_id", "bonus_amount", "bonus_date"),
+    "title": ("worker_ref_id", "worker_title", "affected_from"),
+}
+
+
+def upload_schema(table: str) -> T.StructType:
+    """Schema of a raw upload table: batch, file, line and text fields."""
+    return T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("upload_file", T.StringType()),
+                         T.StructField("line_no", T.LongType()),
+                         *[T.StructField(f, T.StringType()) for f in UPLOAD_FIELDS[table]]])
+
+
 # Table names in load order: the parent first, then its children.
 TABLE_NAMES = ("worker", "bonus", "title")
 

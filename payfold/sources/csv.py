@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payfold.model import Payroll
+from payfold.model import UPLOAD_FIELDS, Payroll, upload_schema
 from payfold.plans import uploads
-from payfold.streaming.uploads import UPLOAD_FIELDS, upload_schema
 
 
 def read_csv_lines(spark: SparkSession, path: str, table: str, batch_id: int = 1,

@@ -19,27 +19,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from payfold.model import Payroll
+from payfold.model import UPLOAD_FIELDS, Payroll, upload_schema
 from payfold.plans import uploads
 from payfold.streaming.sinks import epoch_folder, read_epochs, run_available, write_epoch
 
-# Field columns of each upload file, in file order.
-UPLOAD_FIELDS = {
-    "worker": ("worker_id", "first_name", "last_name", "salary", "joining_date", "department"),
-    "bonus": ("worker_ref_id", "bonus_amount", "bonus_date"),
-    "title": ("worker_ref_id", "worker_title", "affected_from"),
-}
 _SLOTS = [f"field_{i}" for i in range(1, 7)]
 
 
-def upload_schema(table: str) -> T.StructType:
-    return T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("upload_file", T.StringType()),
-                         T.StructField("line_no", T.LongType()),
-                         *[T.StructField(f, T.StringType()) for f in UPLOAD_FIELDS[table]]])
-
-
 def read_upload_stream(spark: SparkSession, source_dirs: dict[str, str]) -> DataFrame:
     """The three upload streams as one stream of ``(table_name, batch_id,
     line_no, upload_file, field_1..field_6)`` lines."""

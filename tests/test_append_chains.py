@@ -9,7 +9,7 @@ import random
 import pytest
 
 from payfold.plans import uploads
-from payfold.streaming.uploads import upload_schema
+from payfold.model import upload_schema
 
 
 def raw_frames(spark, workers, refs):
