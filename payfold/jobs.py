@@ -8,9 +8,12 @@ wrap take DataFrames and can be composed freely.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payfold.model import read_payroll, read_table
 from payfold.plans import bundles, catalog, changes, reports, uploads
+from payfold.session import fresh_folder
+from payfold.sources import tables
 
 
 def _payroll(spark: SparkSession, path: str):
@@ -202,9 +205,15 @@ def upload_batch_status(spark: SparkSession, path: str) -> DataFrame:
     return uploads.upload_batch_status(_append(spark, path)[1])
 
 
-def load_append(spark: SparkSession, path: str) -> DataFrame:
+def load_append(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Judge every batch, then write the accepted batches' lines and the
+    quarantine under ``out_dir`` (a new folder when not given); re-running
+    into the same folder rewrites the same batch partitions. Returns rows
+    appended and rows afterwards per table, read from what was written."""
     payroll, result = _append(spark, path)
-    return uploads.load_append_counts(payroll, result)
+    folder = out_dir or fresh_folder(spark, "load-append")
+    tables.append_batches(payroll, result, folder)
+    return tables.append_counts(spark, payroll, folder)
 
 
 def rejected_batch_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -217,8 +226,18 @@ def directory_after_load(spark: SparkSession, path: str) -> DataFrame:
     return reports.employee_directory(loaded.worker, loaded.bonus, loaded.title)
 
 
-def load_replace(spark: SparkSession, path: str) -> DataFrame:
-    return uploads.load_replace_counts(_payroll(spark, path), _uploads(spark, path))
+def load_replace(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Try each batch as a full replacement, then write the resulting three
+    tables together as a new version under ``out_dir``; returns final row
+    counts (read from what was written) and the batch they came from."""
+    payroll, batch = _payroll(spark, path), _uploads(spark, path).materialized()
+    written = tables.publish_tables(uploads.replaced_payroll(payroll, batch),
+                                    out_dir or fresh_folder(spark, "load-replace"))
+    source = uploads.replace_source_batch(batch)
+    parts = [df.select(F.count(F.lit(1)).alias("row_count"))
+               .select(F.lit(name).alias("table_name"), "row_count", source.alias("source_batch_id"))
+             for name, df in written.tables().items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 # --- change feed -------------------------------------------------------------
@@ -229,9 +248,14 @@ def _change_log(spark: SparkSession, path: str):
     return payroll, feed, changes.replay(payroll.worker, feed)
 
 
-def apply_worker_changes(spark: SparkSession, path: str) -> DataFrame:
+def apply_worker_changes(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the feed and write the new worker, bonus and title tables (bonus
+    and title with the deleted workers' rows removed) under ``out_dir``;
+    returns the new worker table."""
     payroll, feed, log = _change_log(spark, path)
-    return changes.apply_worker_changes(payroll.worker, feed, log)
+    written = tables.publish_tables(changes.changed_payroll(payroll, feed, log),
+                                    out_dir or fresh_folder(spark, "worker-changes"))
+    return written.worker.orderBy("worker_id")
 
 
 def change_outcomes(spark: SparkSession, path: str) -> DataFrame:
@@ -239,26 +263,38 @@ def change_outcomes(spark: SparkSession, path: str) -> DataFrame:
     return changes.change_outcomes(payroll.worker, feed, log)
 
 
-def cascade_delete_bonus(spark: SparkSession, path: str) -> DataFrame:
+def cascade_delete_bonus(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Write the bonus table without the rows of deleted workers; returns it."""
     payroll, _, log = _change_log(spark, path)
-    return changes.cascade_delete(payroll.bonus, log)
+    return tables.publish_table(changes.cascade_delete(payroll.bonus, log),
+                                out_dir or fresh_folder(spark, "cascade"), "bonus")
 
 
-def cascade_delete_title(spark: SparkSession, path: str) -> DataFrame:
+def cascade_delete_title(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Write the title table without the rows of deleted workers; returns it."""
     payroll, _, log = _change_log(spark, path)
-    return changes.cascade_delete(payroll.title, log)
+    return tables.publish_table(changes.cascade_delete(payroll.title, log),
+                                out_dir or fresh_folder(spark, "cascade"), "title")
 
 
-def insert_rows(spark: SparkSession, path: str) -> DataFrame:
-    return changes.affected_rows(_change_log(spark, path)[2], "insert")
+def _affected(spark: SparkSession, path: str, op: str, out_dir: str | None) -> DataFrame:
+    """Apply the feed, write the new tables, and count applied changes of ``op``."""
+    payroll, feed, log = _change_log(spark, path)
+    tables.publish_tables(changes.changed_payroll(payroll, feed, log),
+                          out_dir or fresh_folder(spark, f"{op}-rows"))
+    return changes.affected_rows(log, op)
+
+
+def insert_rows(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    return _affected(spark, path, "insert", out_dir)
 
 
-def update_rows(spark: SparkSession, path: str) -> DataFrame:
-    return changes.affected_rows(_change_log(spark, path)[2], "update")
+def update_rows(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    return _affected(spark, path, "update", out_dir)
 
 
-def delete_rows(spark: SparkSession, path: str) -> DataFrame:
-    return changes.affected_rows(_change_log(spark, path)[2], "delete")
+def delete_rows(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    return _affected(spark, path, "delete", out_dir)
 
 
 def worker_change_history(spark: SparkSession, path: str) -> DataFrame:
@@ -309,9 +345,13 @@ def sql_create_table(spark: SparkSession, path: str, name: str = "department_pay
     return kept
 
 
-def export_tables(spark: SparkSession, path: str) -> DataFrame:
+def export_tables(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Write every user table as JSON records to its own folder under
+    ``out_dir`` and return ``(table_name, record)`` read from those files."""
     catalog.register_payroll(spark, _payroll(spark, path))
-    return catalog.export_records(spark)
+    frames = {n: spark.table(f"`{n}`") for n in catalog.user_tables(spark)}
+    return tables.write_json_folders(spark, frames, out_dir or fresh_folder(spark, "export"),
+                                     catalog.JSON_OPTIONS)
 
 
 def run_presets(spark: SparkSession, path: str) -> DataFrame:

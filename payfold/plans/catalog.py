@@ -14,7 +14,7 @@ from payfold.model import Payroll
 
 # Timestamps in exported records are written like the CSV input.
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": EXPORT_TIMESTAMP_FORMAT,
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": EXPORT_TIMESTAMP_FORMAT,
                  "timestampFormat": EXPORT_TIMESTAMP_FORMAT}
 
 
@@ -79,7 +79,7 @@ def user_tables(spark: SparkSession) -> list[str]:
 def json_records(df: DataFrame) -> DataFrame:
     """Each row as one JSON object keyed by column name, NULLs kept as null
     and timestamps as ``yyyy-MM-dd HH:mm:ss``."""
-    return df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), _JSON_OPTIONS).alias("record"))
+    return df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), JSON_OPTIONS).alias("record"))
 
 
 def export_records(spark: SparkSession, names: list[str] | None = None) -> DataFrame:
@@ -94,12 +94,3 @@ def export_records(spark: SparkSession, names: list[str] | None = None) -> DataF
         out = out.unionByName(p)
     return out
 
-
-def write_json_tables(spark: SparkSession, out_dir: str, names: list[str] | None = None) -> list[str]:
-    """Write each user table as JSON records into its own folder
-    ``{out_dir}/{table}``; returns the names written."""
-    names = names if names is not None else user_tables(spark)
-    for n in names:
-        (spark.table(f"`{n}`").write.mode("errorifexists")
-             .options(**_JSON_OPTIONS).json(f"{out_dir.rstrip('/')}/{n}"))
-    return names

@@ -153,9 +153,9 @@ def affected_rows(log: ChangeLog, op: str) -> DataFrame:
         F.count(F.when((F.col("op") == op) & (F.col("outcome") == APPLIED), 1)).alias("affected_rows"))
 
 
-def changed_payroll(payroll: Payroll, changes: DataFrame) -> Payroll:
+def changed_payroll(payroll: Payroll, changes: DataFrame, log: ChangeLog | None = None) -> Payroll:
     """The three tables after the feed and its cascading deletes."""
-    log = replay(payroll.worker, changes)
+    log = log or replay(payroll.worker, changes)
     return Payroll(apply_worker_changes(payroll.worker, changes, log),
                    cascade_delete(payroll.bonus, log), cascade_delete(payroll.title, log))
 

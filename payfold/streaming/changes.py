@@ -60,9 +60,13 @@ class WorkerChangeApplier:
         history = (read_epochs(spark, self.log_dir, before=epoch + 1).drop("epoch")
                    .join(touched, "worker_id", "left_semi"))
         stored = self.worker.join(touched, "worker_id", "left_semi")
-        log = changes.replay(stored, history)
-        write_epoch(changes.final_states(log), self.current_dir, epoch)
-        write_epoch(changes.deleted_workers(log), self.deleted_dir, epoch)
+        events = changes.replay(stored, history).events.persist()
+        try:
+            log = changes.ChangeLog(events)
+            write_epoch(changes.final_states(log), self.current_dir, epoch)
+            write_epoch(changes.deleted_workers(log), self.deleted_dir, epoch)
+        finally:
+            events.unpersist()
 
     def workers(self, spark: SparkSession) -> DataFrame:
         """The worker table as it stands after the committed micro-batches."""

@@ -69,7 +69,8 @@ class UploadIngest:
             known = known.unionByName(earlier.select("worker_id"))
         result = uploads.resolve_append(known, arrived)
         ok = result.status.where("accepted").select("batch_id")
-        for table, cleaned in (("worker", arrived.worker), ("bonus", arrived.bonus), ("title", arrived.title)):
+        lines = result.uploads
+        for table, cleaned in (("worker", lines.worker), ("bonus", lines.bonus), ("title", lines.title)):
             columns = self.stored.tables()[table].columns
             write_epoch(cleaned.join(ok, "batch_id", "left_semi").select("batch_id", *columns),
                         self.accepted_dirs[table], epoch)
