@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from payfold.model import read_payroll, read_table
 from payfold.plans import bundles, catalog, changes, reports, uploads
-from payfold.session import fresh_folder
+from payfold.session import cut_lineage, fresh_folder
 from payfold.sources import tables
 
 
@@ -242,17 +242,22 @@ def load_replace(spark: SparkSession, path: str, out_dir: str | None = None) ->
 
 # --- change feed -------------------------------------------------------------
 
-def _change_log(spark: SparkSession, path: str):
+def _change_log(spark: SparkSession, path: str, materialize: bool = False):
+    """The stored tables, the feed and its replay; ``materialize`` computes
+    the replay once for jobs that read it several times."""
     payroll = _payroll(spark, path)
     feed = read_table(spark, path, "worker_change")
-    return payroll, feed, changes.replay(payroll.worker, feed)
+    log = changes.replay(payroll.worker, feed)
+    if materialize:
+        log = changes.ChangeLog(cut_lineage(log.events))
+    return payroll, feed, log
 
 
 def apply_worker_changes(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Replay the feed and write the new worker, bonus and title tables (bonus
     and title with the deleted workers' rows removed) under ``out_dir``;
     returns the new worker table."""
-    payroll, feed, log = _change_log(spark, path)
+    payroll, feed, log = _change_log(spark, path, materialize=True)
     written = tables.publish_tables(changes.changed_payroll(payroll, feed, log),
                                     out_dir or fresh_folder(spark, "worker-changes"))
     return written.worker.orderBy("worker_id")
@@ -278,10 +283,15 @@ def cascade_delete_title(spark: SparkSession, path: str, out_dir: str | None = N
 
 
 def _affected(spark: SparkSession, path: str, op: str, out_dir: str | None) -> DataFrame:
-    """Apply the feed, write the new tables, and count applied changes of ``op``."""
-    payroll, feed, log = _change_log(spark, path)
-    tables.publish_tables(changes.changed_payroll(payroll, feed, log),
-                          out_dir or fresh_folder(spark, f"{op}-rows"))
+    """Apply the feed, write the new worker table (and, for deletes, the bonus
+    and title tables without the deleted workers' rows), and count applied
+    changes of ``op``."""
+    payroll, feed, log = _change_log(spark, path, materialize=True)
+    folder = out_dir or fresh_folder(spark, f"{op}-rows")
+    if op == "delete":
+        tables.publish_tables(changes.changed_payroll(payroll, feed, log), folder)
+    else:
+        tables.publish_table(changes.apply_worker_changes(payroll.worker, feed, log), folder, "worker")
     return changes.affected_rows(log, op)
 
 

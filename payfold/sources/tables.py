@@ -6,10 +6,11 @@ Three write patterns, all safe to re-run after a stop:
   new folder (a change produces new tables; Spark cannot overwrite a table it
   is reading, and a new folder keeps the old version intact until readers
   switch).
-* ``append_batches`` writes the accepted lines of an ordered upload append
-  into ``batch_id=`` partitions with dynamic partition overwrite, plus the
-  quarantine of rejected lines. Re-running a load that stopped part-way
-  rewrites exactly the same partitions, so no batch is lost or appended twice.
+* ``append_batches`` writes the accepted lines of an ordered upload append,
+  plus the quarantine of rejected lines. The batches are judged from the
+  uploads and the stored tables alone, so re-running a load that stopped
+  part-way computes and overwrites exactly the same content: no batch is lost
+  or appended twice.
 * ``write_json_folders`` writes each table as JSON records to its own folder.
 """
 
@@ -41,32 +42,34 @@ def publish_table(df: DataFrame, root: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(table_folder(root, name))
 
 
-def _write_batches(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(path))
+def _write_lines(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with the given lines (keeping their ``batch_id``)."""
+    df.write.mode("overwrite").parquet(path)
 
 
 def append_batches(payroll: Payroll, result: uploads.AppendResult, root: str) -> None:
     """Write the accepted batches' lines of each table and the quarantine.
 
     Every batch was judged before anything is written; a rejected batch writes
-    no table rows, only its quarantined lines.
+    no table rows, only its quarantined lines. Each table's appended lines are
+    one dataset (not a folder per batch, which would leave millions of tiny
+    files on a large load); re-running the load writes the same content again.
     """
     ok = result.status.where("accepted").select("batch_id")
     lines = result.uploads
     for name, cleaned in (("worker", lines.worker), ("bonus", lines.bonus), ("title", lines.title)):
         columns = payroll.tables()[name].columns
-        _write_batches(cleaned.join(ok, "batch_id", "left_semi").select(*columns, "batch_id"),
-                       table_folder(root, name))
-    _write_batches(uploads.rejected_batch_lines(result), table_folder(root, "quarantine"))
+        _write_lines(cleaned.join(ok, "batch_id", "left_semi").select(*columns, "batch_id"),
+                     table_folder(root, name))
+    _write_lines(uploads.rejected_batch_lines(result), table_folder(root, "quarantine"))
 
 
 def read_batches(spark: SparkSession, root: str, name: str,
                  schema: T.StructType | None = None) -> DataFrame | None:
     """Appended lines of one table (with ``batch_id``), or ``None`` if the
     folder was never written. With ``schema`` (the table's columns; the
-    ``batch_id`` partition column is added) a load that appended nothing reads
-    as an empty table."""
+    ``batch_id`` column is added) a load that appended nothing reads as an
+    empty table."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))

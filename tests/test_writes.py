@@ -34,7 +34,7 @@ def test_load_append_after_partial_write(spark, tmp_path):
     path, out = scale_dir("sf0.01"), str(tmp_path / "load")
     expected = counts(jobs.load_append(spark, path, str(tmp_path / "reference")))
     # A stop after the worker folder was written but before the others.
-    spark.read.parquet(str(tmp_path / "reference" / "worker")).write.partitionBy("batch_id").parquet(f"{out}/worker")
+    spark.read.parquet(str(tmp_path / "reference" / "worker")).limit(3).write.parquet(f"{out}/worker")
     assert counts(jobs.load_append(spark, path, out)) == expected
 
 
