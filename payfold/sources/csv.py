@@ -30,7 +30,8 @@ def read_csv_lines(spark: SparkSession, path: str, table: str, batch_id: int = 1
     fields = UPLOAD_FIELDS[table]
     try:
         df = (spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line,
-                                 encoding="UTF-8").csv(path))
+                                 encoding="UTF-8", ignoreLeadingWhiteSpace=False,
+                                 ignoreTrailingWhiteSpace=False).csv(path))
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], upload_schema(table))
