@@ -1,20 +1,29 @@
 """Keeping the worker table current from a stream of change requests.
 
 Changes arrive in ``change_id`` order but may carry an earlier ``change_ts``
-than changes already applied, and replays repeat a ``change_id``. Each
-micro-batch therefore
-
-1. appends its change rows to a change log (an epoch folder), then
-2. replays the full log of just the workers it touches, from the stored rows,
-   with the same rules as the batch replay, and
-3. writes those workers' resulting state and any applied deletes to epoch
-   folders.
-
-Replaying a touched worker's whole history makes late and replayed changes
-land exactly where the batch replay puts them; the cost of a micro-batch grows
-with the history of the workers it touches, not with the table. Writes are
-per epoch and idempotent, so a restart from the streaming checkpoint neither
-skips nor repeats a change.
+than changes already applied, and replays repeat a ``change_id``. State kept
+between micro-batches, all in epoch folders:
+
+* ``log``: every change row received, partitioned by a hash bucket of
+  ``worker_id``;
+* ``current``: per touched worker, its state after the changes seen so far
+  (present or not, its values) and the order key of the last change seen;
+* ``deleted``: workers removed by an applied delete (the set only grows: a
+  late change can move which delete removes a worker, never undo the removal).
+
+Each micro-batch splits the workers it touches in two:
+
+* in order: every new change comes after the last change seen for that
+  worker, so the new changes are applied to the worker's current state; the
+  log is not read;
+* late: some new change sorts before one already applied, so the worker's
+  whole history is replayed from its stored row. Only those workers' log
+  buckets are read: the join carries the bucket, letting Spark prune the other
+  bucket folders.
+
+Writes are per epoch and idempotent, and each micro-batch reads only epochs
+before its own, so a restart from the streaming checkpoint neither skips nor
+repeats a change.
 """
 
 from __future__ import annotations
@@ -35,6 +44,10 @@ CHANGE_SCHEMA = T.StructType([
     *[f for f in WORKER_SCHEMA.fields],
 ])
 
+# Hash buckets of the change log; a late worker's history is read from its
+# bucket only.
+LOG_BUCKETS = 64
+
 
 def read_change_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(CHANGE_SCHEMA)
@@ -43,6 +56,14 @@ def read_change_stream(spark: SparkSession, source_dir: str, files_per_trigger:
     return reader.parquet(source_dir)
 
 
+def _bucket(worker_id: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(worker_id), F.lit(LOG_BUCKETS)).cast("int")
+
+
+def _order_key() -> F.Column:
+    return F.struct(F.col("change_ts"), F.col("change_id"))
+
+
 class WorkerChangeApplier:
     """``foreachBatch`` handler applying change micro-batches to ``worker``."""
 
@@ -54,19 +75,53 @@ class WorkerChangeApplier:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        write_epoch(batch.select(*CHANGE_SCHEMA.fieldNames()), self.log_dir, epoch)
+        (batch.select(*CHANGE_SCHEMA.fieldNames()).withColumn("bucket", _bucket(F.col("worker_id")))
+              .write.mode("overwrite").partitionBy("bucket").parquet(epoch_folder(self.log_dir, epoch)))
         arrived = spark.read.parquet(epoch_folder(self.log_dir, epoch))
-        touched = arrived.select("worker_id").distinct()
-        history = (read_epochs(spark, self.log_dir, before=epoch + 1).drop("epoch")
-                   .join(touched, "worker_id", "left_semi"))
-        stored = self.worker.join(touched, "worker_id", "left_semi")
-        events = changes.replay(stored, history).events.persist()
+
+        touched = arrived.groupBy("worker_id", "bucket").agg(
+            F.min(_order_key()).alias("first_new"), F.max(_order_key()).alias("last_new"))
+        written = read_epochs(spark, self.current_dir, before=epoch)
+        if written is None:
+            previous = spark.createDataFrame([], "worker_id bigint, present boolean, last_seen "
+                                                 "struct<change_ts:timestamp_ntz,change_id:bigint>")
+            previous = previous.select("worker_id", "present", *[F.lit(None).cast(f.dataType).alias(f.name)
+                                                                  for f in WORKER_SCHEMA.fields[1:]], "last_seen")
+        else:
+            previous = latest_per_key(written, ["worker_id"])
+        judged = touched.join(previous, "worker_id", "left").select(
+            "worker_id", "bucket", "last_new", "last_seen", "present", *changes.FIELDS,
+            (F.col("last_seen").isNotNull() & (F.col("first_new") <= F.col("last_seen"))).alias("late"))
+        judged = judged.persist()
         try:
-            log = changes.ChangeLog(events)
-            write_epoch(changes.final_states(log), self.current_dir, epoch)
-            write_epoch(changes.deleted_workers(log), self.deleted_dir, epoch)
+            self._apply(spark, epoch, arrived, judged)
         finally:
-            events.unpersist()
+            judged.unpersist()
+
+    def _apply(self, spark: SparkSession, epoch: int, arrived: DataFrame, judged: DataFrame) -> None:
+        in_order = judged.where(~F.col("late"))
+        late = judged.where(F.col("late"))
+
+        # In order: start from the current state (or the stored row when the
+        # worker was never touched) and apply only the new changes.
+        seen = in_order.where(F.col("last_seen").isNotNull())
+        start = (seen.where("present").select(*changes.WORKER_COLUMNS)
+                 .unionByName(self.worker.join(in_order.where(F.col("last_seen").isNull()).select("worker_id"),
+                                               "worker_id", "left_semi")))
+        fresh = changes.replay(start, arrived.join(in_order.select("worker_id"), "worker_id", "left_semi"))
+
+        # Late: replay the worker's whole history from its stored row.
+        history = (read_epochs(spark, self.log_dir, before=epoch + 1)
+                   .join(late.select("worker_id", "bucket"), ["worker_id", "bucket"], "left_semi"))
+        replayed = changes.replay(self.worker.join(late.select("worker_id"), "worker_id", "left_semi"), history)
+
+        states = changes.final_states(fresh).unionByName(changes.final_states(replayed))
+        last_seen = F.when(F.col("last_seen").isNull() | (F.col("last_new") > F.col("last_seen")),
+                           F.col("last_new")).otherwise(F.col("last_seen"))
+        states = states.join(judged.select("worker_id", last_seen.alias("last_seen")), "worker_id")
+        write_epoch(states, self.current_dir, epoch)
+        write_epoch(changes.deleted_workers(fresh).unionByName(changes.deleted_workers(replayed)),
+                    self.deleted_dir, epoch)
 
     def workers(self, spark: SparkSession) -> DataFrame:
         """The worker table as it stands after the committed micro-batches."""
