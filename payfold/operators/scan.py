@@ -34,7 +34,8 @@ def carry_forward(df: DataFrame, keys: Sequence[str], slice_col: Column, order:
     ``inclusive``), in ascending ``order`` (descending when ``reverse``).
 
     ``order`` columns must be non-NULL apart from ties broken by later
-    columns; ``slice_col`` must not decrease along ``order``.
+    columns; ``slice_col`` must never be NULL and must not decrease along
+    ``order``; key columns must not be NULL.
     """
     keys = list(keys)
     sliced = df.withColumn("_slice", slice_col)
@@ -50,15 +51,13 @@ def carry_forward(df: DataFrame, keys: Sequence[str], slice_col: Column, order:
         *[pick(F.when(F.col(v).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(v).alias("_v"))))["_v"]
           .alias(f"_last_{v}") for v in values])
     across = Window.partitionBy(*keys).orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select(*[F.col(k).alias(f"_c_{k}") for k in keys],
-                               F.col("_slice").alias("_c_slice"),
+    carried = summaries.select(*keys, "_slice",
                                *[F.last(f"_last_{v}", ignorenulls=True).over(across).alias(f"_from_{v}")
                                  for v in values])
 
-    match = F.col("_slice").eqNullSafe(F.col("_c_slice"))
-    for k in keys:
-        match = match & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
-    joined = local.join(carried, match, "left")
+    # A plain equi-join on (key, slice) keeps the partitioning of the slice
+    # window, so the large side is not shuffled again.
+    joined = local.join(carried, [*keys, "_slice"], "left")
     return joined.select(
         *df.columns,
         *[F.coalesce(F.col(f"_local_{v}"), F.col(f"_from_{v}")).alias(f"{prefix}{v}") for v in values])

@@ -52,8 +52,13 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
+# Slice of the stored rows, which have no change time: before every real day.
+_STORED_SLICE = -(2 ** 31)
+
+
 def _day_slice() -> F.Column:
-    return F.unix_date(F.to_date("change_ts"))
+    """Day of the change, the unit in which a busy worker's history is split."""
+    return F.coalesce(F.unix_date(F.to_date("change_ts")), F.lit(_STORED_SLICE))
 
 
 @dataclass(frozen=True)

@@ -76,6 +76,7 @@ class WorkerChangeApplier:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         (batch.select(*CHANGE_SCHEMA.fieldNames()).withColumn("bucket", _bucket(F.col("worker_id")))
+              .repartition("bucket")
               .write.mode("overwrite").partitionBy("bucket").parquet(epoch_folder(self.log_dir, epoch)))
         arrived = spark.read.parquet(epoch_folder(self.log_dir, epoch))
 
@@ -103,25 +104,27 @@ class WorkerChangeApplier:
         late = judged.where(F.col("late"))
 
         # In order: start from the current state (or the stored row when the
-        # worker was never touched) and apply only the new changes.
-        seen = in_order.where(F.col("last_seen").isNotNull())
-        start = (seen.where("present").select(*changes.WORKER_COLUMNS)
-                 .unionByName(self.worker.join(in_order.where(F.col("last_seen").isNull()).select("worker_id"),
-                                               "worker_id", "left_semi")))
-        fresh = changes.replay(start, arrived.join(in_order.select("worker_id"), "worker_id", "left_semi"))
-
-        # Late: replay the worker's whole history from its stored row.
+        # worker was never touched) and apply only the new changes. Late:
+        # start from the stored row and replay the worker's whole history.
+        # Workers never interact, so both groups share one replay.
+        never_seen = judged.where(F.col("last_seen").isNull() | F.col("late")).select("worker_id")
+        start = (in_order.where(F.col("last_seen").isNotNull() & F.col("present")).select(*changes.WORKER_COLUMNS)
+                 .unionByName(self.worker.join(never_seen, "worker_id", "left_semi")))
         history = (read_epochs(spark, self.log_dir, before=epoch + 1)
                    .join(late.select("worker_id", "bucket"), ["worker_id", "bucket"], "left_semi"))
-        replayed = changes.replay(self.worker.join(late.select("worker_id"), "worker_id", "left_semi"), history)
-
-        states = changes.final_states(fresh).unionByName(changes.final_states(replayed))
-        last_seen = F.when(F.col("last_seen").isNull() | (F.col("last_new") > F.col("last_seen")),
-                           F.col("last_new")).otherwise(F.col("last_seen"))
-        states = states.join(judged.select("worker_id", last_seen.alias("last_seen")), "worker_id")
-        write_epoch(states, self.current_dir, epoch)
-        write_epoch(changes.deleted_workers(fresh).unionByName(changes.deleted_workers(replayed)),
-                    self.deleted_dir, epoch)
+        events = (arrived.join(in_order.select("worker_id"), "worker_id", "left_semi").select(*CHANGE_SCHEMA.fieldNames())
+                  .unionByName(history.select(*CHANGE_SCHEMA.fieldNames())))
+        replayed = changes.replay(start, events).events.persist()
+        try:
+            log = changes.ChangeLog(replayed)
+            last_seen = F.when(F.col("last_seen").isNull() | (F.col("last_new") > F.col("last_seen")),
+                               F.col("last_new")).otherwise(F.col("last_seen"))
+            states = changes.final_states(log).join(
+                judged.select("worker_id", last_seen.alias("last_seen")), "worker_id")
+            write_epoch(states, self.current_dir, epoch)
+            write_epoch(changes.deleted_workers(log), self.deleted_dir, epoch)
+        finally:
+            replayed.unpersist()
 
     def workers(self, spark: SparkSession) -> DataFrame:
         """The worker table as it stands after the committed micro-batches."""
