@@ -1,5 +1,5 @@
-"""The 16-worker sample loaded from CSV files, with the published results of
-the preset reports and hand-derived results of the others."""
+"""A 16-worker sample loaded from CSV files, with its expected report
+results worked out by hand. The names and amounts are made up."""
 
 from __future__ import annotations
 
