@@ -110,11 +110,16 @@ def shared_salaries(worker: DataFrame) -> DataFrame:
     The name list of a common salary grows with the data; ``shared_salary_members``
     gives the same information one row per worker.
     """
-    named = worker.select("salary", "worker_id", full_name().alias("full_name"))
-    return (named.groupBy("salary")
-                 .agg(F.expr("listagg(full_name, ', ') WITHIN GROUP (ORDER BY worker_id)").alias("workers"),
-                      F.count(F.lit(1)).alias("worker_count"))
-                 .where(F.col("worker_count") > 1)
+    shared = (worker.groupBy("salary").agg(F.count(F.lit(1)).alias("worker_count"))
+                    .where(F.col("worker_count") > 1))
+    # Names are gathered only for salaries that are kept; the counts come from
+    # a map-side combined aggregate.
+    named = (worker.join(shared.select("salary"), "salary", "left_semi")
+                   .select("salary", "worker_id", full_name().alias("full_name")))
+    lists = named.groupBy("salary").agg(
+        F.expr("listagg(full_name, ', ') WITHIN GROUP (ORDER BY worker_id)").alias("workers"))
+    return (lists.join(shared, "salary")
+                 .select("salary", "workers", "worker_count")
                  .orderBy(F.col("salary").desc()))
 
 
