@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def carry_forward(df: DataFrame, keys: Sequence[str], slice_col: Column, order: Sequence[str],
+def carry_forward(df: DataFrame, keys: Sequence[str], slice_col: Column | str, order: Sequence[str],
                   values: Sequence[str], inclusive: bool, reverse: bool = False,
                   prefix: str = "carried_") -> DataFrame:
     """Add ``{prefix}{v}`` for each ``v`` in ``values``: the last non-NULL
@@ -36,9 +36,16 @@ def carry_forward(df: DataFrame, keys: Sequence[str], slice_col: Column, order:
     ``order`` columns must be non-NULL apart from ties broken by later
     columns; ``slice_col`` must never be NULL and must not decrease along
     ``order``; key columns must not be NULL.
+
+    ``slice_col`` may name a column of ``df``: scans chained over the same
+    slice column then reuse the (key, slice) partitioning of the previous
+    scan instead of shuffling again.
     """
     keys = list(keys)
-    sliced = df.withColumn("_slice", slice_col)
+    if isinstance(slice_col, str):
+        sliced = df.withColumnRenamed(slice_col, "_slice") if slice_col != "_slice" else df
+    else:
+        sliced = df.withColumn("_slice", slice_col)
     ordering = [F.col(c).desc_nulls_last() if reverse else F.col(c).asc_nulls_first() for c in order]
     slice_order = F.col("_slice").desc_nulls_last() if reverse else F.col("_slice").asc_nulls_first()
     upper = 0 if inclusive else -1
@@ -46,8 +53,10 @@ def carry_forward(df: DataFrame, keys: Sequence[str], slice_col: Column, order:
     inside = Window.partitionBy(*keys, "_slice").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, upper)
     local = sliced.select("*", *[F.last(v, ignorenulls=True).over(inside).alias(f"_local_{v}") for v in values])
 
+    # Summaries come from the slice window's output, which is already
+    # partitioned by (key, slice): no shuffle, and the input is read once.
     pick = F.min if reverse else F.max
-    summaries = sliced.groupBy(*keys, "_slice").agg(
+    summaries = local.groupBy(*keys, "_slice").agg(
         *[pick(F.when(F.col(v).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(v).alias("_v"))))["_v"]
           .alias(f"_last_{v}") for v in values])
     across = Window.partitionBy(*keys).orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
@@ -58,6 +67,8 @@ def carry_forward(df: DataFrame, keys: Sequence[str], slice_col: Column, order:
     # A plain equi-join on (key, slice) keeps the partitioning of the slice
     # window, so the large side is not shuffled again.
     joined = local.join(carried, [*keys, "_slice"], "left")
+    if isinstance(slice_col, str) and slice_col != "_slice":
+        joined = joined.withColumnRenamed("_slice", slice_col)
     return joined.select(
         *df.columns,
         *[F.coalesce(F.col(f"_local_{v}"), F.col(f"_from_{v}")).alias(f"{prefix}{v}") for v in values])

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from payfold.model import Payroll
 from payfold.operators.relational import anti_join_keys
 from payfold.operators.scan import carry_forward
+from payfold.session import cut_lineage
 
 OPERATIONS = ("insert", "update", "delete")
 FIELDS = ("first_name", "last_name", "salary", "joining_date", "department")
@@ -89,9 +90,12 @@ def replay(worker: DataFrame, changes: DataFrame) -> ChangeLog:
         "_setter",
         F.when(F.col("op") == "stored", 1)
          .when((F.col("op") == "insert") & complete, 1)
-         .when(F.col("op") == "delete", 0))
+         .when(F.col("op") == "delete", 0)).withColumn("_slice", _day_slice())
 
-    rows = carry_forward(rows, ["worker_id"], _day_slice(), _ORDER, ["_setter"], inclusive=False,
+    # Each scan reads its input twice (the slice window and the per-slice
+    # summaries), so the input of each is materialised once; otherwise every
+    # scan would recompute everything before it twice over.
+    rows = carry_forward(cut_lineage(rows), ["worker_id"], "_slice", _ORDER, ["_setter"], inclusive=False,
                          prefix="_before")
     present = F.coalesce(F.col("_before_setter"), F.lit(0)) == 1
     outcome = (F.when(F.col("op") == "stored", APPLIED)
@@ -105,7 +109,7 @@ def replay(worker: DataFrame, changes: DataFrame) -> ChangeLog:
     sets_values = (F.col("outcome") == APPLIED) & (F.col("op") != "delete")
     for f in FIELDS:
         rows = rows.withColumn(f"_set_{f}", F.when(sets_values, F.col(f)))
-    rows = carry_forward(rows, ["worker_id"], _day_slice(), _ORDER, [f"_set_{f}" for f in FIELDS],
+    rows = carry_forward(cut_lineage(rows), ["worker_id"], "_slice", _ORDER, [f"_set_{f}" for f in FIELDS],
                          inclusive=True, prefix="v")
     rows = rows.select(*[c for c in rows.columns if not c.startswith("_set_")])
     return ChangeLog(rows)
@@ -175,7 +179,7 @@ def worker_change_history(worker: DataFrame, changes: DataFrame, log: ChangeLog
     log = log or replay(worker, changes)
     events = log.events.withColumn(
         "_next_ts", F.when((F.col("outcome") == APPLIED) & (F.col("_seq") == 1), F.col("change_ts")))
-    events = carry_forward(events, ["worker_id"], _day_slice(), _ORDER, ["_next_ts"], inclusive=False,
+    events = carry_forward(cut_lineage(events), ["worker_id"], "_slice", _ORDER, ["_next_ts"], inclusive=False,
                            reverse=True, prefix="_following")
     versions = events.where((F.col("outcome") == APPLIED) & (F.col("op") != "delete"))
     return (versions.select(
