@@ -49,17 +49,19 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and return it with a short lineage.
 
-    Uses ``checkpoint()`` when the session names a checkpoint folder; otherwise
-    the result is cached, which still keeps each iteration's plan small while
-    lost partitions are recomputed from lineage.
+    With a checkpoint folder named by the session, this is ``checkpoint()``
+    (computed once into the cache, written from it, then released). Otherwise
+    ``df`` is written as a Parquet table in a new folder under the shared root
+    and read back. Either way nothing stays cached and lost executors cannot
+    lose the result.
     """
     spark = df.sparkSession
-    cached = df.persist()
     if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
         shared_root(spark)
-        # Computed once into the cache, then written from it.
+        cached = df.persist()
         checkpointed = cached.checkpoint(eager=True)
         cached.unpersist()
         return checkpointed
-    cached.count()
-    return cached
+    folder = fresh_folder(spark, "stage")
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
