@@ -71,8 +71,13 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, places: in
     whole = _exact_quotient(magnitude - rest, den)
     halves = F.lit(2 * scale) * rest + den
     fraction = _exact_quotient(halves - F.pmod(halves, F.lit(2) * den), F.lit(2) * den)
-    units = whole * F.lit(scale) + fraction
-    return F.when(den > 0, F.signum(num) * units / F.lit(float(scale)))
+    # Whole units times the scale can exceed a bigint for huge means, so the
+    # scaled count stays a 38-digit decimal; dividing it by the scale in
+    # decimal is exact, and the one conversion to double rounds correctly.
+    units = whole.cast("decimal(38,0)") * F.lit(scale) + fraction
+    value = (units / F.lit(scale).cast("decimal(38,0)")).cast("double")
+    # 0.0 - value keeps a negative ratio that rounds to zero at +0.0.
+    return F.when(den > 0, F.when(num < 0, F.lit(0.0) - value).otherwise(value))
 
 
 def _exact_quotient(multiple: Column, divisor: Column) -> Column:
