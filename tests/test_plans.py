@@ -40,3 +40,13 @@ def test_department_bonus_has_no_expand(spark):
 def test_worker_scanned_once_for_top_earners(spark):
     plan = plan_of(jobs.top_earner_by_department(spark, scale_dir("sf0.001")))
     assert plan.count("worker.parquet") == 1
+
+
+def test_latest_title_is_cut_before_the_shuffle(spark):
+    assert "WindowGroupLimit" in plan_of(jobs.current_title(spark, scale_dir("sf0.001")))
+
+
+def test_directory_aggregates_children_before_joining(spark):
+    plan = plan_of(jobs.employee_directory(spark, scale_dir("sf0.001")))
+    assert "Expand" not in plan
+    assert plan.count("partial_sum") >= 1 and plan.count("partial_count") >= 1
