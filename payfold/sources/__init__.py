@@ -1,0 +1 @@
+"""Reading CSV files and writing payroll tables."""
