@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from payfold.functions.columns import exact_mean, full_name, rounded_ratio
 from payfold.model import DEFAULT_TITLE
 from payfold.operators.relational import child_totals, top_k, top_per_group, value_multiplicity
+from payfold.session import cut_lineage
 
 
 # ---------------------------------------------------------------------------
@@ -413,15 +414,47 @@ def approx_salary_quantiles(worker: DataFrame, accuracy: int = 10000) -> DataFra
                   .orderBy("department"))
 
 
-def approx_heavy_bonus_workers(bonus: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Workers holding at least ``min_share`` of all bonus rows.
+def approx_heavy_bonus_workers(bonus: DataFrame, min_share: float = 0.01, counters: int = 2000) -> DataFrame:
+    """Workers holding at least ``min_share`` of all bonus rows, from one pass
+    over the bonus table with a bounded summary per task.
 
-    Row counts per worker are combined map-side, so the pass over the bonus
-    table ships only per-task partial counts (a mergeable frequency summary).
-    The threshold is a scalar subquery over the total row count, evaluated
-    once and inlined as a literal; no task ever sees all counts at once.
+    Each task counts its rows per worker and keeps only its ``counters``
+    largest counts, plus its row total; a dropped count is at most the task's
+    rows divided by ``counters + 1``, so the merged estimate undercounts any
+    worker by at most 1/(counters + 1) of all rows (0.05% with the default).
+    Only these summaries are shuffled, however many distinct workers a task
+    sees. A worker is reported when its estimate reaches three quarters of
+    ``min_share``: every worker at ``min_share`` or more is reported, and none
+    below half of it.
     """
-    counts = bonus.groupBy("worker_ref_id").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = bonus.select(F.count(F.lit(1))).scalar()
-    return (counts.where(F.col("approx_rows") >= F.lit(min_share) * total)
+    # The summaries are materialised so the bonus table is read exactly once;
+    # they hold at most ``counters + 1`` rows per task.
+    summaries = cut_lineage(bonus.select("worker_ref_id").mapInPandas(
+        _top_counts(counters), "worker_ref_id bigint, approx_rows bigint, task_rows bigint"))
+    merged = summaries.groupBy("worker_ref_id").agg(F.sum("approx_rows").alias("approx_rows"))
+    total = summaries.where(F.col("worker_ref_id").isNull()).select(F.sum("task_rows")).scalar()
+    return (merged.where(F.col("worker_ref_id").isNotNull()
+                         & (F.col("approx_rows") >= F.lit(0.75 * min_share) * total))
                   .orderBy(F.col("approx_rows").desc(), "worker_ref_id"))
+
+
+def _top_counts(counters: int):
+    """Per task: the ``counters`` largest per-worker row counts, and one row
+    (with a NULL worker) carrying the task's number of rows."""
+    import pandas as pd
+
+    def summarize(batches):
+        counts = None
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            part = batch["worker_ref_id"].value_counts()
+            counts = part if counts is None else counts.add(part, fill_value=0)
+        if counts is not None and len(counts):
+            top = counts.nlargest(counters)
+            yield pd.DataFrame({"worker_ref_id": top.index.astype("int64"),
+                                "approx_rows": top.to_numpy().astype("int64"),
+                                "task_rows": 0})
+        yield pd.DataFrame({"worker_ref_id": pd.array([None], dtype="Int64"), "approx_rows": [0],
+                            "task_rows": [rows]})
+    return summarize
