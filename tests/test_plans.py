@@ -51,3 +51,12 @@ def test_directory_aggregates_children_before_joining(spark):
     plan = plan_of(jobs.employee_directory(spark, scale_dir("sf0.001")))
     assert "Expand" not in plan
     assert plan.count("partial_sum") >= 1 and plan.count("partial_count") >= 1
+
+
+def test_carry_forward_spreads_a_key_over_slices(spark):
+    from pyspark.sql import functions as F
+    from payfold.operators.scan import carry_forward
+    df = spark.createDataFrame([(1, 1, 10, None), (1, 2, 20, 5)], "k bigint, day int, id bigint, v bigint")
+    plan = plan_of(carry_forward(df, ["k"], F.col("day"), ["id"], ["v"], inclusive=True))
+    row_windows = [line for line in plan.splitlines() if "Window [" in line and "last(v#" in line]
+    assert row_windows and all("windowspecdefinition(k#" in line and "_slice" in line for line in row_windows)
