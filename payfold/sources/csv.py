@@ -60,7 +60,7 @@ def load_csv_replace(spark: SparkSession, folder: str, stored: Payroll) -> tuple
     """Replace all three tables with a folder's CSV content when every line is
     valid and every key rule holds; otherwise keep ``stored``. Returns the
     resulting tables and ``(table_name, row_count, source_batch_id)``."""
-    batch = read_csv_folder(spark, folder)
+    batch = read_csv_folder(spark, folder).materialized()
     return uploads.replaced_payroll(stored, batch), uploads.load_replace_counts(stored, batch)
 
 
