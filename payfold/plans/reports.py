@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from payfold.functions.columns import exact_mean, full_name, rounded_ratio
 from payfold.model import DEFAULT_TITLE
-from payfold.operators.relational import child_totals, top_k, top_per_group, value_multiplicity
+from payfold.operators.relational import child_totals, shared_values, top_k, top_per_group, value_multiplicity
 from payfold.session import cut_lineage
 
 
@@ -126,11 +126,9 @@ def shared_salaries(worker: DataFrame) -> DataFrame:
 
 def shared_salary_members(worker: DataFrame) -> DataFrame:
     """One row per worker whose salary is also paid to another worker."""
-    counts = (worker.groupBy("salary").agg(F.count(F.lit(1)).alias("worker_count"))
-                    .where(F.col("worker_count") > 1))
-    return (worker.join(counts, "salary")
-                  .select("salary", "worker_id", full_name().alias("full_name"), "worker_count")
-                  .orderBy(F.col("salary").desc(), "worker_id"))
+    return (shared_values(worker, "salary", "worker_count")
+            .select("salary", "worker_id", full_name().alias("full_name"), "worker_count")
+            .orderBy(F.col("salary").desc(), "worker_id"))
 
 
 def salary_rank_in_department(worker: DataFrame) -> DataFrame:

@@ -70,12 +70,3 @@ def load_csv_append(spark: SparkSession, folder: str, stored: Payroll) -> tuple[
     result = uploads.append_uploads(stored, read_csv_folder(spark, folder))
     return uploads.appended_payroll(stored, result), uploads.load_append_counts(stored, result)
 
-
-def write_payroll(payroll: Payroll, out_dir: str, mode: str = "errorifexists") -> None:
-    """Write the three tables as Parquet folders ``{out_dir}/{table}``.
-
-    Write results of a change to a new folder: Spark cannot overwrite a table
-    it is reading from, and the three writes are not one transaction.
-    """
-    for name, df in payroll.tables().items():
-        df.write.mode(mode).parquet(f"{out_dir.rstrip('/')}/{name}")
