@@ -111,6 +111,11 @@ def duplicate_bonus_rows(spark: SparkSession, path: str) -> DataFrame:
     return reports.duplicate_bonus_rows(_payroll(spark, path).bonus)
 
 
+def bonus_before_joining(spark: SparkSession, path: str) -> DataFrame:
+    p = _payroll(spark, path)
+    return reports.bonus_before_joining(p.worker, p.bonus)
+
+
 def workers_without_bonus(spark: SparkSession, path: str) -> DataFrame:
     p = _payroll(spark, path)
     return reports.workers_without_bonus(p.worker, p.bonus)
@@ -312,6 +317,14 @@ def worker_change_history(spark: SparkSession, path: str) -> DataFrame:
     return changes.worker_change_history(payroll.worker, feed, log)
 
 
+def directory_after_changes(spark: SparkSession, path: str) -> DataFrame:
+    """The enriched employee directory over the tables as the change feed and
+    its cascading deletes leave them."""
+    payroll, feed, log = _change_log(spark, path, materialize=True)
+    changed = changes.changed_payroll(payroll, feed, log)
+    return reports.employee_directory(changed.worker, changed.bonus, changed.title)
+
+
 def top_earner_after_changes(spark: SparkSession, path: str) -> DataFrame:
     payroll, feed, log = _change_log(spark, path)
     worker = changes.apply_worker_changes(payroll.worker, feed, log)

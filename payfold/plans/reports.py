@@ -287,6 +287,17 @@ def duplicate_bonus_rows(bonus: DataFrame) -> DataFrame:
                  .orderBy(F.col("copies").desc(), "worker_ref_id", "bonus_date", "bonus_amount"))
 
 
+def bonus_before_joining(worker: DataFrame, bonus: DataFrame) -> DataFrame:
+    """Bonus rows dated before their worker's joining date: a data-quality
+    report (the rows stay in every other report). Bonuses are matched to
+    workers first, each bonus row to at most one worker."""
+    joined = bonus.join(worker.select("worker_id", "joining_date"),
+                        bonus["worker_ref_id"] == worker["worker_id"])
+    return (joined.where(F.col("bonus_date") < F.col("joining_date"))
+                  .select("worker_ref_id", "bonus_amount", "bonus_date", "joining_date")
+                  .orderBy("worker_ref_id", "bonus_date", "bonus_amount"))
+
+
 def workers_without_bonus(worker: DataFrame, bonus: DataFrame) -> DataFrame:
     """Workers who never received a bonus row."""
     paid = bonus_per_worker(bonus).select("worker_id")

@@ -105,3 +105,11 @@ def test_top_earner_after_changes_uses_new_values(spark, replayed):
     live = {r[0]: r for r in final}
     assert rows and all(r["worker_id"] in live and r["worker_id"] not in deleted for r in rows)
     assert all(live[r["worker_id"]][5] == r["department"] for r in rows)
+
+
+def test_directory_after_changes_covers_the_changed_workers(spark, replayed):
+    scale, (final, _, deleted, _) = replayed
+    rows = jobs.directory_after_changes(spark, scale_dir(scale)).collect()
+    assert {r["worker_id"] for r in rows} == {r[0] for r in final}
+    live = {r[0]: r for r in final}
+    assert all(r["salary"] == live[r["worker_id"]][3] and r["department"] == live[r["worker_id"]][5] for r in rows)
