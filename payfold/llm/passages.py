@@ -41,8 +41,9 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     removed passage; empty if none). A passage is a run of repeated sentences and
     paragraphs with ``least_words`` words or more, so short common phrases stay. A
     full copy of an earlier document ends as an empty text. Null texts stay null.
-    Rows with one doc_id count as one document and never lose text to each other.
+    Columns named like the two new ones are replaced. Rows with one doc_id count as one document and never lose text to each other.
     """
+    docs = docs.drop("removed_words", "kept_in")
     plain = docs.select("doc_id", "text")
     sentences = cut_lineage(plain.mapInArrow(_sentence_keys, "doc_id long, key long"))
     paragraphs = cut_lineage(plain.mapInArrow(
