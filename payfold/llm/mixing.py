@@ -58,11 +58,11 @@ def split_quotas(quotas: np.ndarray, shards: int, random: np.random.Generator) -
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), shards: int = 8, seed: int = 11) -> DataFrame:
-    """(doc_id, source, size, source_size, target, taken, places) for every row.
+    """(doc_id, source, size, source_size, target, taken, places, mark) for every row.
 
     Sources, ordered by code point with null last, get ``weights`` in turn. ``taken``
     is the document's words in the mix, repeats counted; ``places`` has a shard and
-    a sort key for each time it is taken. Documents without words have size 0 and
+    a sort key for each time it is taken, and ``mark`` is a hash of id and text. Documents without words have size 0 and
     are in no shard. Repeated rows are documents of their own. Null texts are empty.
     An empty table gives an empty result. The driver sees one row for each source
     and for each of its ``BLOCKS`` blocks, never documents.
@@ -118,7 +118,18 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), shards:
     return joined.withColumn("shards", shards_of).select(
         "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"),
         F.transform("shards", lambda s, i: F.struct(s.alias("shard"), F.xxhash64("mark", i, F.lit(seed)).alias("order")))
-        .alias("places"))
+        .alias("places"), "mark")
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), shards: int = 8, seed: int = 11) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, with ``shard`` and
+    ``shard_order``, by which a writer sorts each shard. Equal rows are taken alike."""
+    docs = docs.drop("shard", "shard_order").withColumn("_mark", F.xxhash64("doc_id", "text"))
+    places = (mix_sources(docs, weights, shards, seed).where(F.size("places") > 0)
+              .select(F.col("doc_id").alias("_doc_id"), F.col("mark").alias("_mark"), "places").dropDuplicates(["_doc_id", "_mark"]))
+    same = (docs["_mark"] == places["_mark"]) & docs["doc_id"].eqNullSafe(places["_doc_id"])
+    return (docs.join(places, same).select(*(docs[c] for c in docs.columns if c != "_mark"), F.explode("places").alias("_place"))
+            .withColumns({"shard": F.col("_place.shard"), "shard_order": F.col("_place.order")}).drop("_place"))
 
 
 def _same_block(docs: DataFrame, plan: DataFrame) -> Column:

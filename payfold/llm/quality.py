@@ -44,6 +44,7 @@ def _shapes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     kinds[(data >= 48) & (data <= 57)] = 48
     kinds[data == 35] = 36
     keep = np.append(True, kinds[1:] != kinds[:-1])[:len(kinds)]
+    keep[offsets[:-1][np.diff(offsets) > 0]] = True
     return kinds[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
 
 
