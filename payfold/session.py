@@ -4,6 +4,8 @@ shared folder for durable intermediate results."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,20 +26,18 @@ def build_session(master: str | None = None, app_name: str = "payfold",
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-shared folder for durable intermediate data.
-
-    It is the session's checkpoint folder (``spark.checkpoint.dir`` or the
-    directory set on the SparkContext); without one, the SQL warehouse folder,
-    which a cluster also places on shared storage.
+    """The folder for durable intermediate data that the driver and all
+    executors share: the session's checkpoint folder (``spark.checkpoint.dir``
+    or the directory set on the SparkContext). Without one this raises, as any
+    other folder may be local to one machine.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        if not root:
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -46,22 +46,35 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/payfold-{name}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders written by ``cut_lineage`` inside each open ``staging`` block.
+_open_scopes: list[list[str]] = []
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables that ``cut_lineage`` writes inside the
+    block when it ends. For jobs that have written their result by then."""
+    made: list[str] = []
+    _open_scopes.append(made)
+    try:
+        yield
+    finally:
+        _open_scopes.remove(made)
+        jvm = spark.sparkContext._jvm
+        for folder in made:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably and return it with a short lineage.
+    """Write ``df`` as a Parquet table in a new shared folder and read it back.
 
-    With a checkpoint folder named by the session, this is ``checkpoint()``
-    (computed once into the cache, written from it, then released). Otherwise
-    ``df`` is written as a Parquet table in a new folder under the shared root
-    and read back. Either way nothing stays cached and lost executors cannot
-    lose the result.
+    The plan runs once, nothing stays cached, and a lost executor cannot lose
+    the result. Inside a ``staging`` block the table goes when the block ends;
+    otherwise it stays, as the caller's frame still reads it.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        shared_root(spark)
-        cached = df.persist()
-        checkpointed = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return checkpointed
-    folder = fresh_folder(spark, "stage")
+    folder = fresh_folder(df.sparkSession, "stage")
+    if _open_scopes:
+        _open_scopes[-1].append(folder)
     df.write.parquet(folder)
-    return spark.read.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
