@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str | None = None, app_name: str = "payfold",
@@ -66,6 +67,17 @@ def staging(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+#: Largest table that ``broadcast_if_small`` sends to every executor.
+BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
+    """``df``, marked for a broadcast join if its rows of about ``row_bytes`` come to
+    ``BROADCAST_BYTES`` at most, so that a wide other side needs no shuffle. A larger
+    ``df`` joins as Spark plans it. Counts the rows: pass a written table."""
+    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in a new shared folder and read it back.
 
