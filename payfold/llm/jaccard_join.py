@@ -28,11 +28,13 @@ from pyspark.sql import functions as F
 
 from payfold.llm.components import connected_components
 from payfold.llm.words import set_keys, shingle_sets
-from payfold.session import cut_lineage
+from payfold.session import broadcast_if_small, cut_lineage
 
 #: Grams that one task counts, and sets that one prefix tree holds.
 GRAMS_PER_PART = 4_000_000
 SETS_PER_TILE = 2048
+#: Documents whose grams a task holds at once.
+DOCS_AT_ONCE = 4000
 
 
 def similar_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
@@ -70,7 +72,7 @@ def _packed_grams(n: int, parts: int):
     """Each batch's grams, dealt by hash into ``parts``: grams of one set only, as
     runs of ``counts`` grams after each of ``keys``, and grams of several (``shared``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(lo, DOCS_AT_ONCE) for b in batches for lo in range(0, len(b), DOCS_AT_ONCE)):
             values, counts = shingle_sets(batch["text"], n)
             keys = set_keys(values, counts)
             _, first = np.unique(keys, return_index=True)
@@ -105,19 +107,40 @@ def _packed_grams(n: int, parts: int):
     return run
 
 
-def _count_lone_grams(part: pd.DataFrame) -> pd.DataFrame:
-    """(set_key, lone): how many of the part's grams only this set has."""
+def _deal_lone_grams(ranges: int):
+    """Count the grams of a part that only one set has, and pack the counts of the
+    sets in each of ``ranges``."""
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        keys, lone = _lone_grams(part)
+        range_of = keys.view(np.uint64) % np.uint64(ranges)
+        order = np.argsort(range_of, kind="stable")
+        present, begins = np.unique(range_of[order], return_index=True)
+        packed = [np.split(x[order], begins[1:]) for x in (keys, lone)] if len(keys) else ([], [])
+        return pd.DataFrame({"range": present.astype(np.int64), "keys": [k.tobytes() for k in packed[0]],
+                             "lone": [n.tobytes() for n in packed[1]]})
+    return run
+
+
+def _sum_lone_grams(packed: pd.DataFrame) -> pd.DataFrame:
+    """(set_key, lone) of one range, over all parts."""
+    keys, lone = (np.frombuffer(b"".join(packed[c]), kind) for c, kind in (("keys", np.int64), ("lone", np.uint32)))
+    found, at = np.unique(keys, return_inverse=True)
+    return pd.DataFrame({"set_key": found, "lone": np.bincount(at, lone, len(found)).astype(np.int64)})
+
+
+def _lone_grams(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """(sets, how many of the part's grams only this set has)."""
     joined = {c: np.frombuffer(b"".join(part[c]), kind) for c, kind in
               (("keys", np.int64), ("counts", np.uint32), ("grams", np.uint32), ("shared", np.uint32))}
     order = np.argsort(joined["grams"])
     grams, keys = joined["grams"][order], np.repeat(joined["keys"], joined["counts"])[order]
     if not len(grams):
-        return pd.DataFrame({"set_key": keys, "lone": keys})
+        return keys, keys.astype(np.uint32)
     begins = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
     low, high = np.minimum.reduceat(keys, begins), np.maximum.reduceat(keys, begins)
     lone = low[(low == high) & ~np.isin(grams[begins], joined["shared"])]
     found, times = np.unique(lone, return_counts=True)
-    return pd.DataFrame({"set_key": found, "lone": times.astype(np.int64)})
+    return found, times.astype(np.uint32)
 
 
 def _linkable_sets(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
@@ -127,8 +150,8 @@ def _linkable_sets(docs: DataFrame, members: DataFrame, n: int, percent: int) ->
     parts = max(total // GRAMS_PER_PART + 1, 2 * spark.sparkContext.defaultParallelism)
     lone = (docs.select("text").mapInArrow(_packed_grams(n, parts),
                                            "part long, keys binary, counts binary, grams binary, shared binary")
-            .groupBy("part").applyInPandas(_count_lone_grams, "set_key long, lone long")
-            .groupBy("set_key").agg(F.sum("lone").alias("lone")))
+            .groupBy("part").applyInPandas(_deal_lone_grams(parts), "range long, keys binary, lone binary")
+            .groupBy("range").applyInPandas(_sum_lone_grams, "set_key long, lone long"))
     sets = (members.where("n_shingles > 0").groupBy("set_key")
             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")))
     alive = cut_lineage(
@@ -146,7 +169,7 @@ def _linkable_sets(docs: DataFrame, members: DataFrame, n: int, percent: int) ->
             # A doc_id that occurs with several texts brings them all; only the wanted set stays.
             yield rows.filter(pa.array(rows["set_key"].to_numpy() == batch["wanted"].to_numpy()))
 
-    return (docs.join(alive, "doc_id").select("text", "wanted")
+    return (docs.join(broadcast_if_small(alive, row_bytes=16), "doc_id").select("text", "wanted")
             .mapInArrow(grams, "set_key long, size long, grams array<long>").dropDuplicates(["set_key"]))
 
 
