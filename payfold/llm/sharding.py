@@ -129,7 +129,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """
     rows = cut_lineage(docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.xxhash64("text").alias("group")))
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("group")))
     groups = cut_lineage(rows.groupBy("group").agg(F.sum("size").alias("size")))
     total, count = groups.agg(F.sum("size"), F.count(F.lit(1))).first()
     own, left = [], total or 0
