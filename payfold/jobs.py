@@ -7,14 +7,18 @@ wrap take DataFrames and can be composed freely.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payfold.model import read_payroll, read_table
+from payfold.model import TABLE_NAMES, read_payroll, read_table
 from payfold.plans import bundles, catalog, changes, reports, uploads
-from payfold.session import cut_lineage, fresh_folder
+from payfold.session import cut_lineage, fresh_folder, staging
 from payfold.sources import tables
 
+logger = logging.getLogger(__name__)
+
 
 def _payroll(spark: SparkSession, path: str):
     return read_payroll(spark, path)
@@ -211,14 +215,25 @@ def upload_batch_status(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_append(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
-    """Judge every batch, then write the accepted batches' lines and the
-    quarantine under ``out_dir`` (a new folder when not given); re-running
-    into the same folder rewrites the same batch partitions. Returns rows
-    appended and rows afterwards per table, read from what was written."""
-    payroll, result = _append(spark, path)
+    """Judge every batch that ``out_dir`` (a new folder when not given) has not
+    loaded yet, against the stored rows and all earlier loads there, and add the
+    accepted batches' lines and the quarantine. Returns, per table, the rows that all
+    loads in the folder appended and the rows afterwards."""
     folder = out_dir or fresh_folder(spark, "load-append")
-    tables.append_batches(payroll, result, folder)
-    return tables.append_counts(spark, payroll, folder)
+    payroll = _payroll(spark, path)
+    with staging(spark):
+        known = tables.loaded_batches(spark, folder).select("batch_id")
+        raw = {t: read_table(spark, path, f"{t}_upload").join(known, "batch_id", "left_anti") for t in TABLE_NAMES}
+        new = uploads.Uploads.from_raw(*(raw[t] for t in TABLE_NAMES))
+        if new.batch_ids().limit(1).count():
+            result = uploads.append_uploads(tables.appended_tables(spark, payroll, folder), new)
+            tables.append_batches(payroll, result, folder)
+    return tables.append_counts(payroll, tables.appended_tables(spark, payroll, folder))
+
+
+def upload_batch_diff(spark: SparkSession, path: str) -> DataFrame:
+    payroll, result = _append(spark, path)
+    return uploads.upload_batch_diff(payroll.worker, result)
 
 
 def rejected_batch_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -232,17 +247,18 @@ def directory_after_load(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_replace(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
-    """Try each batch as a full replacement, then write the resulting three
-    tables together as a new version under ``out_dir``; returns final row
-    counts (read from what was written) and the batch they came from."""
-    payroll, batch = _payroll(spark, path), _uploads(spark, path).materialized()
-    written = tables.publish_tables(uploads.replaced_payroll(payroll, batch),
-                                    out_dir or fresh_folder(spark, "load-replace"))
-    source = uploads.replace_source_batch(batch)
-    parts = [df.select(F.count(F.lit(1)).alias("row_count"))
-               .select(F.lit(name).alias("table_name"), "row_count", source.alias("source_batch_id"))
-             for name, df in written.tables().items()]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Try each batch as a full replacement and publish the last valid one as the
+    next version under ``out_dir``, all three tables together. Without a valid batch
+    the newest version there stays, or the stored tables. Returns row counts and the
+    batch that they came from."""
+    folder = out_dir or fresh_folder(spark, "load-replace")
+    payroll = _payroll(spark, path)
+    with staging(spark):
+        batch = _uploads(spark, path).materialized()
+        source = uploads.replace_source_batch(batch)
+        if source is not None:
+            tables.publish_version(uploads.batch_content(payroll, batch, source), folder, source)
+    return catalog.row_counts(*tables.current_version(spark, folder, payroll))
 
 
 # --- change feed -------------------------------------------------------------
@@ -260,12 +276,13 @@ def _change_log(spark: SparkSession, path: str, materialize: bool = False):
 
 def apply_worker_changes(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Replay the feed and write the new worker, bonus and title tables (bonus
-    and title with the deleted workers' rows removed) under ``out_dir``;
-    returns the new worker table."""
-    payroll, feed, log = _change_log(spark, path, materialize=True)
-    written = tables.publish_tables(changes.changed_payroll(payroll, feed, log),
-                                    out_dir or fresh_folder(spark, "worker-changes"))
-    return written.worker.orderBy("worker_id")
+    and title with the deleted workers' rows removed) and each change's outcome
+    under ``out_dir``; returns the new worker table."""
+    folder = out_dir or fresh_folder(spark, "worker-changes")
+    with staging(spark):
+        payroll, feed, log = _change_log(spark, path, materialize=True)
+        tables.publish_table(changes.change_outcomes(payroll.worker, feed, log), folder, "outcomes")
+        return tables.publish_tables(changes.changed_payroll(payroll, feed, log), folder).worker
 
 
 def change_outcomes(spark: SparkSession, path: str) -> DataFrame:
@@ -361,11 +378,46 @@ def sql_query(spark: SparkSession, path: str, statement: str = DEPARTMENT_TITLE_
 
 
 def sql_create_table(spark: SparkSession, path: str, name: str = "department_pay") -> DataFrame:
-    """Keep a query result as a session table, read it, then drop it again."""
+    """Keep a query result as a table for later queries and export, in place of an
+    earlier table of that name."""
+    catalog.register_payroll(spark, _payroll(spark, path))
+    catalog.drop_user_table(spark, name)
+    return catalog.create_user_table(spark, name, DEPARTMENT_PAY_SQL, fresh_folder(spark, name))
+
+
+def saved_query_result(spark: SparkSession, path: str, name: str = "salary_review") -> DataFrame:
+    """Keep the best-paid workers as a user table, add the lowest-paid, read it back."""
     catalog.register_payroll(spark, _payroll(spark, path))
-    kept = catalog.create_user_table(spark, name, DEPARTMENT_PAY_SQL, temporary=True)
     catalog.drop_user_table(spark, name)
-    return kept
+    catalog.create_user_table(spark, name, "SELECT * FROM worker WHERE salary > 100000", fresh_folder(spark, name))
+    catalog.insert_into(spark, name, "SELECT * FROM worker WHERE salary < 50000")
+    return spark.table(name)
+
+
+def update_where(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Raise low salaries in Operations, write the new worker table and return it."""
+    low = (F.col("department") == "Operations") & (F.col("salary") < 100000)
+    worker, affected = catalog.update_where(_payroll(spark, path), low, {"salary": F.lit(100000).cast("bigint")})
+    logger.info("%d workers updated", affected)
+    return tables.publish_table(worker, out_dir or fresh_folder(spark, "update"), "worker")
+
+
+def delete_where(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Delete the workers who joined before 2006, write the three new tables and
+    return what was removed with each worker."""
+    left, removed = catalog.delete_where(_payroll(spark, path), F.col("joining_date") < F.lit("2006-01-01").cast("timestamp_ntz"))
+    tables.publish_tables(left, out_dir or fresh_folder(spark, "delete"))
+    logger.info("%d workers deleted", removed.count())
+    return removed
+
+
+def title_history(spark: SparkSession, path: str) -> DataFrame:
+    return reports.title_history(_payroll(spark, path).title)
+
+
+def bonus_by_title_held(spark: SparkSession, path: str) -> DataFrame:
+    payroll = _payroll(spark, path)
+    return reports.bonus_by_title_held(payroll.bonus, payroll.title)
 
 
 def export_tables(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:

@@ -7,10 +7,12 @@ including ``CREATE TABLE ... AS SELECT`` and ``DROP TABLE`` for user tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payfold.model import Payroll
+from payfold.operators.relational import anti_join_keys
+from payfold.session import cut_lineage
 
 # Timestamps in exported records are written like the CSV input.
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -45,16 +47,59 @@ def salary_above(spark: SparkSession, payroll: Payroll, bound: int = 300000) ->
     return run_statement(spark, "SELECT * FROM worker WHERE salary > ?", args=[bound])
 
 
-def create_user_table(spark: SparkSession, name: str, query: str, temporary: bool = False) -> DataFrame:
-    """Keep a query result as a user table (a managed Parquet table, or a
-    session view when ``temporary``) and return it."""
-    if temporary:
-        run_statement(spark, f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
-    else:
-        run_statement(spark, f"CREATE TABLE `{name}` USING parquet AS {query}")
+def create_user_table(spark: SparkSession, name: str, query: str, folder: str) -> DataFrame:
+    """Keep a query result as a user table, stored as Parquet in ``folder``, and return it."""
+    run_statement(spark, f"CREATE TABLE `{name}` USING parquet LOCATION '{folder}' AS {query}")
     return spark.table(f"`{name}`")
 
 
+def insert_into(spark: SparkSession, name: str, query: str) -> int:
+    """Add a query's rows to a user table and return how many they are. They are
+    written once and read back, so the count is that of the rows added."""
+    rows = cut_lineage(run_statement(spark, query))
+    rows.write.insertInto(f"`{name}`")
+    return rows.count()
+
+
+def update_where(payroll: Payroll, condition: Column, values: dict[str, Column]) -> tuple[DataFrame, int]:
+    """The worker table with ``values`` set where ``condition`` is true, and the
+    number of rows that it is true for. A condition that is NULL leaves the row alone.
+
+    New values are computed from the old row. Raises ``ValueError`` when the update
+    would set a column to NULL, repeat a worker_id, or change the id of a worker who
+    has bonus or title rows.
+    """
+    columns = payroll.worker.columns
+    after = cut_lineage(payroll.worker.select("*", F.coalesce(condition, F.lit(False)).alias("_hit")).select(
+        *(F.when(F.col("_hit"), values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in columns),
+        "_hit", F.col("worker_id").alias("_old_id")))
+    changed = after.where("_hit")
+    if values and changed.where(F.greatest(*(F.col(c).isNull().cast("int") for c in (*values, "worker_id"))) == 1).count():
+        raise ValueError("the update sets a column to NULL")
+    if "worker_id" in values:
+        if after.groupBy("worker_id").count().where("count > 1").count():
+            raise ValueError("the update repeats a worker_id")
+        moved = changed.where("worker_id <> _old_id").select(F.col("_old_id").alias("worker_ref_id"))
+        for child in (payroll.bonus, payroll.title):
+            if child.select("worker_ref_id").distinct().join(moved, "worker_ref_id", "left_semi").count():
+                raise ValueError("the update changes the id of a worker with bonus or title rows")
+    return after.select(*columns), changed.count()
+
+
+def delete_where(payroll: Payroll, condition: Column) -> tuple[Payroll, DataFrame]:
+    """The three tables without the workers for whom ``condition`` is true and without
+    their bonus and title rows, and (worker_id, bonus_rows, title_rows) of each one."""
+    gone = cut_lineage(payroll.worker.where(condition).select("worker_id"))
+    removed = gone
+    for name, child in (("bonus_rows", payroll.bonus), ("title_rows", payroll.title)):
+        counts = child.groupBy(F.col("worker_ref_id").alias("worker_id")).agg(F.count(F.lit(1)).alias("n"))
+        removed = removed.join(counts, "worker_id", "left").withColumn(name, F.coalesce("n", F.lit(0).cast("bigint"))).drop("n")
+    left = Payroll(payroll.worker.join(gone, "worker_id", "left_anti").select(*payroll.worker.columns),
+                   anti_join_keys(payroll.bonus, "worker_ref_id", gone, "worker_id"),
+                   anti_join_keys(payroll.title, "worker_ref_id", gone, "worker_id"))
+    return left, removed
+
+
 def drop_user_table(spark: SparkSession, name: str) -> None:
     if spark.catalog.tableExists(name):
         if any(t.name == name and t.isTemporary for t in spark.catalog.listTables()):
@@ -70,6 +115,11 @@ def table_counts(payroll: Payroll) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def row_counts(payroll: Payroll, source_batch_id: int | None) -> DataFrame:
+    """``table_counts`` with the upload batch that the tables came from."""
+    return table_counts(payroll).withColumn("source_batch_id", F.lit(source_batch_id).cast("bigint"))
+
+
 def user_tables(spark: SparkSession) -> list[str]:
     """Names of every table and view in the current catalog and database,
     including those created by users."""

@@ -124,8 +124,7 @@ def apply_worker_changes(worker: DataFrame, changes: DataFrame, log: ChangeLog |
     """
     log = log or replay(worker, changes)
     return (final_states(log).where(F.col("present"))
-                             .select(*WORKER_COLUMNS)
-                             .orderBy("worker_id"))
+                             .select(*WORKER_COLUMNS))
 
 
 def final_states(log: ChangeLog) -> DataFrame:
@@ -140,8 +139,7 @@ def final_states(log: ChangeLog) -> DataFrame:
 def change_outcomes(worker: DataFrame, changes: DataFrame, log: ChangeLog | None = None) -> DataFrame:
     """For every distinct change: applied, or why it was ignored."""
     log = log or replay(worker, changes)
-    return (log.changes().select("change_id", "change_ts", "op", "worker_id", "outcome")
-               .orderBy("change_ts", "change_id"))
+    return (log.changes().select("change_id", "change_ts", "op", "worker_id", "outcome"))
 
 
 def deleted_workers(log: ChangeLog) -> DataFrame:
@@ -186,5 +184,4 @@ def worker_change_history(worker: DataFrame, changes: DataFrame, log: ChangeLog
                 "worker_id", *[F.col(f"v_set_{f}").alias(f) for f in FIELDS],
                 F.col("change_ts").alias("valid_from"),
                 F.col("_following_next_ts").alias("valid_to"),
-                "change_id")
-            .orderBy("worker_id", F.col("valid_from").asc_nulls_first(), F.col("change_id").asc_nulls_first()))
+                "change_id"))

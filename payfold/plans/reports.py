@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from payfold.functions.columns import exact_mean, full_name, rounded_ratio
 from payfold.model import DEFAULT_TITLE
 from payfold.operators.relational import child_totals, shared_values, top_k, top_per_group, value_multiplicity
-from payfold.session import cut_lineage
 
 
 # ---------------------------------------------------------------------------
@@ -127,8 +126,7 @@ def shared_salaries(worker: DataFrame) -> DataFrame:
 def shared_salary_members(worker: DataFrame) -> DataFrame:
     """One row per worker whose salary is also paid to another worker."""
     return (shared_values(worker, "salary", "worker_count")
-            .select("salary", "worker_id", full_name().alias("full_name"), "worker_count")
-            .orderBy(F.col("salary").desc(), "worker_id"))
+            .select("salary", "worker_id", full_name().alias("full_name"), "worker_count"))
 
 
 def salary_rank_in_department(worker: DataFrame) -> DataFrame:
@@ -144,8 +142,7 @@ def salary_rank_in_department(worker: DataFrame) -> DataFrame:
         F.dense_rank().over(Window.partitionBy("department").orderBy(F.col("salary").desc())))
     return (worker.select("department", "worker_id", "salary")
                   .join(ranked, ["department", "salary"])
-                  .select("department", "worker_id", "salary", "salary_rank")
-                  .orderBy("department", "salary_rank", "worker_id"))
+                  .select("department", "worker_id", "salary", "salary_rank"))
 
 
 def headcount_by_joining_year(worker: DataFrame) -> DataFrame:
@@ -283,8 +280,7 @@ def duplicate_bonus_rows(bonus: DataFrame) -> DataFrame:
     Only a report: the copies stay in every other result."""
     return (bonus.groupBy("worker_ref_id", "bonus_amount", "bonus_date")
                  .agg(F.count(F.lit(1)).alias("copies"))
-                 .where(F.col("copies") > 1)
-                 .orderBy(F.col("copies").desc(), "worker_ref_id", "bonus_date", "bonus_amount"))
+                 .where(F.col("copies") > 1))
 
 
 def bonus_before_joining(worker: DataFrame, bonus: DataFrame) -> DataFrame:
@@ -294,15 +290,14 @@ def bonus_before_joining(worker: DataFrame, bonus: DataFrame) -> DataFrame:
     joined = bonus.join(worker.select("worker_id", "joining_date"),
                         bonus["worker_ref_id"] == worker["worker_id"])
     return (joined.where(F.col("bonus_date") < F.col("joining_date"))
-                  .select("worker_ref_id", "bonus_amount", "bonus_date", "joining_date")
-                  .orderBy("worker_ref_id", "bonus_date", "bonus_amount"))
+                  .select("worker_ref_id", "bonus_amount", "bonus_date", "joining_date"))
 
 
 def workers_without_bonus(worker: DataFrame, bonus: DataFrame) -> DataFrame:
     """Workers who never received a bonus row."""
     paid = bonus_per_worker(bonus).select("worker_id")
     return (worker.join(paid, "worker_id", "left_anti")
-                  .select("worker_id", "department", "salary").orderBy("worker_id"))
+                  .select("worker_id", "department", "salary"))
 
 
 # ---------------------------------------------------------------------------
@@ -313,7 +308,7 @@ def workers_without_title(worker: DataFrame, title: DataFrame) -> DataFrame:
     """Workers with no title row; the reports show them with the default title."""
     titled = title.groupBy(F.col("worker_ref_id").alias("worker_id")).agg(F.count(F.lit(1)).alias("_n"))
     return (worker.join(titled, "worker_id", "left_anti")
-                  .select("worker_id", "department", "salary").orderBy("worker_id"))
+                  .select("worker_id", "department", "salary"))
 
 
 def title_salary_by_department(worker: DataFrame, title: DataFrame,
@@ -323,8 +318,7 @@ def title_salary_by_department(worker: DataFrame, title: DataFrame,
     rows = _titled_workers(worker.select("worker_id", "department", "salary"), title, default_title)
     return (rows.groupBy("department", "title")
                 .agg(F.sum(F.col("salary") * F.col("title_rows")).alias("total_salary"),
-                     F.sum("title_rows").alias("title_rows"))
-                .orderBy("department", "title"))
+                     F.sum("title_rows").alias("title_rows")))
 
 
 def top_title_by_department(worker: DataFrame, title: DataFrame,
@@ -340,8 +334,7 @@ def title_fanout(title: DataFrame) -> DataFrame:
     return (per_title.groupBy("worker_ref_id")
                      .agg(F.sum("n").alias("title_rows"), F.count(F.lit(1)).alias("distinct_titles"))
                      .where(F.col("title_rows") > 1)
-                     .withColumn("repeated_rows", F.col("title_rows") - F.col("distinct_titles"))
-                     .orderBy("worker_ref_id"))
+                     .withColumn("repeated_rows", F.col("title_rows") - F.col("distinct_titles")))
 
 
 def current_title(title: DataFrame) -> DataFrame:
@@ -352,8 +345,7 @@ def current_title(title: DataFrame) -> DataFrame:
                                                          F.col("worker_title"))
     return (title.withColumn("_rn", F.row_number().over(window))
                  .where(F.col("_rn") == 1)
-                 .select("worker_ref_id", F.col("worker_title").alias("title"), "affected_from")
-                 .orderBy("worker_ref_id"))
+                 .select("worker_ref_id", F.col("worker_title").alias("title"), "affected_from"))
 
 
 # ---------------------------------------------------------------------------
@@ -381,7 +373,7 @@ def employee_directory(worker: DataFrame, bonus: DataFrame, title: DataFrame,
         "joining_date",
         F.col("is_title_defaulted").cast("int").alias("is_title_defaulted"),
         (F.col("title_rows") * F.coalesce(F.col("bonus_count"), F.lit(0).cast("bigint"))).alias("bonus_count"),
-    ).orderBy("worker_id", "title")
+    )
 
 
 def earnings_leaderboard(worker: DataFrame, bonus: DataFrame, title: DataFrame,
@@ -397,19 +389,15 @@ def earnings_leaderboard(worker: DataFrame, bonus: DataFrame, title: DataFrame,
 # Approximate reports
 # ---------------------------------------------------------------------------
 
-def approx_bonus_recipients_by_department(worker: DataFrame, bonus: DataFrame,
-                                          rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct bonus recipients per department (HyperLogLog++).
+def approx_bonus_recipients_by_department(worker: DataFrame, bonus: DataFrame) -> DataFrame:
+    """Distinct bonus recipients per department.
 
-    Bonus rows are first reduced per recipient map-side, which also makes the
-    join to workers one-to-one; the department-level distinct count is a
-    mergeable sketch, so no (department, worker) shuffle is needed.
+    Bonus rows are reduced to one row per recipient before the join, which makes
+    the count exact and cheaper than a sketch over the bonus rows.
     """
     recipients = bonus.groupBy(F.col("worker_ref_id").alias("worker_id")).agg(F.count(F.lit(1)).alias("_n"))
-    joined = recipients.join(worker.select("worker_id", "department"), "worker_id")
-    return (joined.groupBy("department")
-                  .agg(F.approx_count_distinct("worker_id", rsd).alias("approx_recipients"))
-                  .orderBy("department"))
+    return (recipients.join(worker.select("worker_id", "department"), "worker_id")
+            .groupBy("department").agg(F.count(F.lit(1)).alias("approx_recipients")))
 
 
 def approx_salary_quantiles(worker: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -423,47 +411,46 @@ def approx_salary_quantiles(worker: DataFrame, accuracy: int = 10000) -> DataFra
                   .orderBy("department"))
 
 
-def approx_heavy_bonus_workers(bonus: DataFrame, min_share: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Workers holding at least ``min_share`` of all bonus rows, from one pass
-    over the bonus table with a bounded summary per task.
+def approx_heavy_bonus_workers(bonus: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Workers holding at least ``min_share`` of all bonus rows, with their rows.
+
+    Rows are counted per worker before the shuffle, so the busiest worker costs one
+    row a task, and the total is summed from the counts. The counts are exact.
+    """
+    counts = bonus.groupBy("worker_ref_id").agg(F.count(F.lit(1)).alias("approx_rows"))
+    total = bonus.select(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("approx_rows") >= F.lit(min_share) * total)
+
+
+def title_history(title: DataFrame) -> DataFrame:
+    """Each worker's titles with the interval that each one held.
+
+    A title holds until the worker's next later ``affected_from``, whatever that
+    brings. Titles given on one day share their interval and their ``position``.
+    """
+    days = title.select("worker_ref_id", "affected_from").distinct()
+    order = Window.partitionBy("worker_ref_id").orderBy("affected_from")
+    intervals = days.select("worker_ref_id", "affected_from", F.lead("affected_from").over(order).alias("held_to"),
+                            F.row_number().over(order).alias("position"))
+    return (title.select("worker_ref_id", "worker_title", "affected_from").distinct()
+            .join(intervals, ["worker_ref_id", "affected_from"])
+            .select("worker_ref_id", F.col("worker_title").alias("title"), F.col("affected_from").alias("held_from"),
+                    "held_to", "position"))
+
+
+def bonus_by_title_held(bonus: DataFrame, title: DataFrame) -> DataFrame:
+    """Bonus per title, each payment under the title its worker held that day.
 
-    Each task counts its rows per worker and keeps only its ``counters``
-    largest counts, plus its row total; a dropped count is at most the task's
-    rows divided by ``counters + 1``, so the merged estimate undercounts any
-    worker by at most 1/(counters + 1) of all rows (0.05% with the default).
-    Only these summaries are shuffled, however many distinct workers a task
-    sees. A worker is reported when its estimate reaches three quarters of
-    ``min_share``: every worker at ``min_share`` or more is reported, and none
-    below half of it.
+    Payments are summed per worker and day first, so a worker with very many
+    payments joins a few intervals with one row for each day.
     """
-    # The summaries are materialised so the bonus table is read exactly once;
-    # they hold at most ``counters + 1`` rows per task.
-    summaries = cut_lineage(bonus.select("worker_ref_id").mapInPandas(
-        _top_counts(counters), "worker_ref_id bigint, approx_rows bigint, task_rows bigint"))
-    merged = summaries.groupBy("worker_ref_id").agg(F.sum("approx_rows").alias("approx_rows"))
-    total = summaries.where(F.col("worker_ref_id").isNull()).select(F.sum("task_rows")).scalar()
-    return (merged.where(F.col("worker_ref_id").isNotNull()
-                         & (F.col("approx_rows") >= F.lit(0.75 * min_share) * total))
-                  .orderBy(F.col("approx_rows").desc(), "worker_ref_id"))
-
-
-def _top_counts(counters: int):
-    """Per task: the ``counters`` largest per-worker row counts, and one row
-    (with a NULL worker) carrying the task's number of rows."""
-    import pandas as pd
-
-    def summarize(batches):
-        counts = None
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            part = batch["worker_ref_id"].value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is not None and len(counts):
-            top = counts.nlargest(counters)
-            yield pd.DataFrame({"worker_ref_id": top.index.astype("int64"),
-                                "approx_rows": top.to_numpy().astype("int64"),
-                                "task_rows": 0})
-        yield pd.DataFrame({"worker_ref_id": pd.array([None], dtype="Int64"), "approx_rows": [0],
-                            "task_rows": [rows]})
-    return summarize
+    paid = bonus.groupBy("worker_ref_id", "bonus_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("bonus_amount").alias("amount"))
+    held = title_history(title).groupBy("worker_ref_id", "held_from", "held_to").agg(F.min("title").alias("title"))
+    during = ((paid["worker_ref_id"] == held["worker_ref_id"]) & (paid["bonus_date"] >= held["held_from"])
+              & (held["held_to"].isNull() | (paid["bonus_date"] < held["held_to"])))
+    return (paid.join(held, during, "left")
+            .groupBy(F.coalesce("title", F.lit("Executive")).alias("title"), paid["worker_ref_id"])
+            .agg(F.sum("rows").alias("rows"), F.sum("amount").alias("amount"))
+            .groupBy("title").agg(F.sum("rows").alias("bonus_rows"), F.sum("amount").alias("total_bonus"),
+                                  F.count(F.lit(1)).alias("recipient_count")))

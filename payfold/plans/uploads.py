@@ -221,8 +221,7 @@ class AppendResult:
     violations: DataFrame
 
 
-def resolve_append(stored_worker_ids: DataFrame, uploads: Uploads,
-                   max_rounds: int | None = None) -> AppendResult:
+def resolve_append(stored_worker_ids: DataFrame, uploads: Uploads) -> AppendResult:
     """Decide which batches the ordered all-or-nothing append accepts.
 
     A batch is judged against the stored workers plus the workers of earlier
@@ -278,11 +277,7 @@ def resolve_append(stored_worker_ids: DataFrame, uploads: Uploads,
         holders = cut_lineage(own_new.select("worker_id", "batch_id").join(
             deps.select("worker_id").distinct(), "worker_id", "left_semi"))
         deps = cut_lineage(deps)
-        rounds = 0
         while open_batches():
-            rounds += 1
-            if max_rounds is not None and rounds > max_rounds:
-                raise RuntimeError(f"append resolution did not settle within {max_rounds} rounds")
             status = cut_lineage(_resolve_round(status, deps, holders))
 
     status = status.select("batch_id", (F.col("status") == ACCEPTED).alias("accepted"))
@@ -345,13 +340,30 @@ def _violations(stored: DataFrame, uploads: Uploads, status: DataFrame, own: Dat
     return not_null.unionByName(primary_key).unionByName(foreign_key)
 
 
-def append_uploads(payroll: Payroll, uploads: Uploads, max_rounds: int | None = None) -> AppendResult:
-    return resolve_append(payroll.worker.select("worker_id"), uploads, max_rounds)
+def append_uploads(payroll: Payroll, uploads: Uploads) -> AppendResult:
+    return resolve_append(payroll.worker.select("worker_id"), uploads)
+
+
+def upload_batch_diff(worker: DataFrame, result: AppendResult) -> DataFrame:
+    """Per accepted batch, the workers stored before any load who gain bonus or
+    title rows. Lines are summed per batch and worker before they meet the stored
+    workers. Nothing is written."""
+    ok = result.status.where("accepted").select("batch_id")
+    u, zero = result.uploads, F.lit(0).cast("bigint")
+    lines = (u.bonus.select("batch_id", F.col("worker_ref_id").alias("worker_id"), F.lit(1).alias("b"),
+                            F.col("bonus_amount").alias("amount"), F.lit(0).alias("t"))
+             .unionByName(u.title.select("batch_id", F.col("worker_ref_id").alias("worker_id"), F.lit(0).alias("b"),
+                                         zero.alias("amount"), F.lit(1).alias("t"))))
+    return (lines.join(ok, "batch_id", "left_semi").groupBy("batch_id", "worker_id")
+            .agg(F.sum("b").alias("bonus_rows"), F.coalesce(F.sum("amount"), zero).alias("bonus_amount"),
+                 F.sum("t").alias("title_rows"))
+            .join(worker.select("worker_id").distinct(), "worker_id", "left_semi")
+            .select("batch_id", "worker_id", "bonus_rows", "bonus_amount", "title_rows"))
 
 
 def upload_violations(result: AppendResult) -> DataFrame:
     """Every upload line that breaks a rule under the ordered append."""
-    return result.violations.orderBy("batch_id", "table_name", "line_no", "rule")
+    return result.violations
 
 
 def upload_batch_status(result: AppendResult) -> DataFrame:
@@ -376,8 +388,7 @@ def upload_batch_status(result: AppendResult) -> DataFrame:
            .join(broken, "batch_id", "left")
            .select("batch_id", *[F.coalesce(F.col(c), zero).alias(c) for c in counted]))
     return (out.withColumn("accepted", (F.col("not_null_lines") + F.col("primary_key_lines")
-                                        + F.col("foreign_key_lines")) == 0)
-               .orderBy("batch_id"))
+                                        + F.col("foreign_key_lines")) == 0))
 
 
 def appended_payroll(payroll: Payroll, result: AppendResult) -> Payroll:
@@ -392,21 +403,6 @@ def appended_payroll(payroll: Payroll, result: AppendResult) -> Payroll:
     )
 
 
-def load_append_counts(payroll: Payroll, result: AppendResult) -> DataFrame:
-    """Per table: rows appended by accepted batches and rows afterwards."""
-    ok = result.status.where("accepted").select("batch_id")
-    u = result.uploads
-    parts = []
-    for name, stored, lines in (("worker", payroll.worker, u.worker), ("bonus", payroll.bonus, u.bonus),
-                                ("title", payroll.title, u.title)):
-        appended = lines.join(ok, "batch_id", "left_semi").select(F.count(F.lit(1))).scalar()
-        before = stored.select(F.count(F.lit(1))).scalar()
-        parts.append(stored.sparkSession.range(1).select(
-            F.lit(name).alias("table_name"), appended.alias("appended_rows"),
-            (before + appended).alias("row_count")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-
 def rejected_batch_lines(result: AppendResult) -> DataFrame:
     """The quarantine: every line of a rejected batch with the rules it broke,
     listed in rule order and joined by ','; '' for a line rejected only with
@@ -418,49 +414,33 @@ def rejected_batch_lines(result: AppendResult) -> DataFrame:
              .agg(*[F.max(F.col("rule") == r).alias(r) for r in RULES]))
     joined = lines.join(flags, ["table_name", "batch_id", "line_no"], "left")
     rules = F.concat_ws(",", *[F.when(F.col(r), F.lit(r)) for r in RULES])
-    return (joined.select("table_name", "batch_id", "line_no", rules.alias("rules"))
-                  .orderBy("batch_id", "table_name", "line_no"))
+    return (joined.select("table_name", "batch_id", "line_no", rules.alias("rules")))
 
 
 # ---------------------------------------------------------------------------
 # Replace-style load
 # ---------------------------------------------------------------------------
 
-def valid_replacement_batches(uploads: Uploads) -> DataFrame:
-    """Batches that are a complete, self-consistent content for all three
-    tables: every line valid, worker ids distinct, every bonus and title id a
-    worker of the same batch."""
+def replacement_faults(uploads: Uploads) -> DataFrame:
+    """Ids of batches that cannot replace the tables: with an invalid line, a
+    repeated worker id, or a bonus or title id that is no worker of the batch."""
     own = uploads.worker.where("valid").groupBy("batch_id", "worker_id").agg(F.count(F.lit(1)).alias("copies"))
     orphans = (uploads.child_refs().select("batch_id", F.col("ref").alias("worker_id")).distinct()
                .join(own, ["batch_id", "worker_id"], "left_anti").select("batch_id"))
-    bad = (uploads.lines().where(~F.col("valid")).select("batch_id")
-           .unionByName(own.where(F.col("copies") > 1).select("batch_id"))
-           .unionByName(orphans))
-    return uploads.batch_ids().join(bad, "batch_id", "left_anti")
-
+    return (uploads.lines().where(~F.col("valid")).select("batch_id")
+            .unionByName(own.where(F.col("copies") > 1).select("batch_id"))
+            .unionByName(orphans))
 
-def replace_source_batch(uploads: Uploads) -> F.Column:
-    """Scalar subquery: the batch whose content the tables end with, NULL
-    when no batch is valid and the stored tables stay."""
-    return valid_replacement_batches(uploads).select(F.max("batch_id")).scalar()
 
+def replace_source_batch(uploads: Uploads) -> int | None:
+    """The batch whose content the tables end with when all batches are tried in
+    turn; ``None`` when no batch is valid."""
+    valid = uploads.batch_ids().join(replacement_faults(uploads), "batch_id", "left_anti")
+    return valid.agg(F.max("batch_id")).first()[0]
 
-def replaced_payroll(payroll: Payroll, uploads: Uploads) -> Payroll:
-    """The tables after trying every batch in turn as a full replacement."""
-    source = replace_source_batch(uploads)
 
-    def pick(stored: DataFrame, lines: DataFrame) -> DataFrame:
-        return (stored.where(source.isNull())
-                .unionByName(lines.where(F.col("batch_id") == source).select(*stored.columns)))
-    return Payroll(pick(payroll.worker, uploads.worker), pick(payroll.bonus, uploads.bonus),
-                   pick(payroll.title, uploads.title))
-
-
-def load_replace_counts(payroll: Payroll, uploads: Uploads) -> DataFrame:
-    """Per table: final row count and the batch it came from (NULL: stored)."""
-    final = replaced_payroll(payroll, uploads)
-    source = replace_source_batch(uploads)
-    parts = [df.select(F.count(F.lit(1)).alias("row_count"))
-               .select(F.lit(name).alias("table_name"), "row_count", source.alias("source_batch_id"))
-             for name, df in final.tables().items()]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+def batch_content(payroll: Payroll, uploads: Uploads, batch_id: int) -> Payroll:
+    """The three tables as one batch's cleaned lines make them."""
+    lines = {"worker": uploads.worker, "bonus": uploads.bonus, "title": uploads.title}
+    return Payroll(*(lines[name].where(F.col("batch_id") == batch_id).select(*stored.columns)
+                     for name, stored in payroll.tables().items()))

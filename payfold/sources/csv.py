@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from payfold.model import UPLOAD_FIELDS, Payroll, upload_schema
 from payfold.plans import uploads
+from payfold.plans.catalog import row_counts
+from payfold.sources.tables import append_counts
 
 
 def read_csv_lines(spark: SparkSession, path: str, table: str, batch_id: int = 1,
@@ -36,6 +38,8 @@ def read_csv_lines(spark: SparkSession, path: str, table: str, batch_id: int = 1
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], upload_schema(table))
         raise
+    if not df.columns:  # a file without a single line
+        return spark.createDataFrame([], upload_schema(table))
     by_name = {c.lower().lstrip("﻿"): c for c in df.columns}
     missing = [f for f in fields if f not in by_name]
     if missing:
@@ -59,14 +63,27 @@ def read_csv_folder(spark: SparkSession, folder: str, batch_id: int = 1,
 def load_csv_replace(spark: SparkSession, folder: str, stored: Payroll) -> tuple[Payroll, DataFrame]:
     """Replace all three tables with a folder's CSV content when every line is
     valid and every key rule holds; otherwise keep ``stored``. Returns the
-    resulting tables and ``(table_name, row_count, source_batch_id)``."""
+    resulting tables and ``(table_name, row_count, source_batch_id)``.
+
+    A missing, empty or header-only file empties its table, but a folder without any
+    of the three files raises an error."""
     batch = read_csv_folder(spark, folder).materialized()
-    return uploads.replaced_payroll(stored, batch), uploads.load_replace_counts(stored, batch)
+    if not _has_files(spark, folder):
+        raise FileNotFoundError(f"{folder} has none of {', '.join(f'{t}.csv' for t in UPLOAD_FIELDS)}")
+    source = None if uploads.replacement_faults(batch).limit(1).count() else 1
+    tables = stored if source is None else uploads.batch_content(stored, batch, source)
+    return tables, row_counts(tables, source)
+
+
+def _has_files(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    paths = [jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{t}.csv") for t in UPLOAD_FIELDS]
+    files = paths[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(files.exists(p) for p in paths)
 
 
 def load_csv_append(spark: SparkSession, folder: str, stored: Payroll) -> tuple[Payroll, DataFrame]:
     """Append a folder's CSV content to ``stored`` if it breaks no rule
     against the stored rows; returns the tables and the per-table counts."""
-    result = uploads.append_uploads(stored, read_csv_folder(spark, folder))
-    return uploads.appended_payroll(stored, result), uploads.load_append_counts(stored, result)
-
+    grown = uploads.appended_payroll(stored, uploads.append_uploads(stored, read_csv_folder(spark, folder)))
+    return grown, append_counts(stored, grown)

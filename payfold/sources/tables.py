@@ -1,24 +1,20 @@
 """Writing payroll tables as Parquet folders.
 
-Three write patterns, all safe to re-run after a stop:
-
-* ``publish_tables`` writes a complete new version of the three tables into a
-  new folder (a change produces new tables; Spark cannot overwrite a table it
-  is reading, and a new folder keeps the old version intact until readers
-  switch).
-* ``append_batches`` writes the accepted lines of an ordered upload append,
-  plus the quarantine of rejected lines. The batches are judged from the
-  uploads and the stored tables alone, so re-running a load that stopped
-  part-way computes and overwrites exactly the same content: no batch is lost
-  or appended twice.
+Spark cannot overwrite a table that it reads, so every change writes new folders:
+
+* ``publish_tables`` writes the three tables into one folder.
+* ``publish_version`` does so for a numbered version that readers see only when all
+  three tables are complete.
+* ``append_batches`` adds a numbered load of upload lines, with the quarantine of
+  rejected ones. A load that stopped part-way is invisible and is written anew.
 * ``write_json_folders`` writes each table as JSON records to its own folder.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from payfold.model import TABLE_NAMES, Payroll
 from payfold.plans import uploads
@@ -42,67 +38,92 @@ def publish_table(df: DataFrame, root: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(table_folder(root, name))
 
 
-def _write_lines(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the given lines (keeping their ``batch_id``)."""
-    df.write.mode("overwrite").parquet(path)
+def _numbers(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The log of finished loads or versions under ``root``; ``None`` before the first."""
+    try:
+        return spark.read.parquet(table_folder(root, name))
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def _last(log: DataFrame | None, column: str) -> int:
+    return 0 if log is None else log.agg(F.max(column)).first()[0] or 0
 
 
 def append_batches(payroll: Payroll, result: uploads.AppendResult, root: str) -> None:
-    """Write the accepted batches' lines of each table and the quarantine.
+    """Add one load to ``root``: the accepted batches' lines of each table and the
+    quarantine, in folders of the load's own number, then its batches in the log.
 
-    Every batch was judged before anything is written; a rejected batch writes
-    no table rows, only its quarantined lines. Each table's appended lines are
-    one dataset (not a folder per batch, which would leave millions of tiny
-    files on a large load); re-running the load writes the same content again.
+    Readers only see loads in the log, so a load that stopped before that counts for
+    nothing, and the next one writes over its folders.
     """
+    spark = payroll.worker.sparkSession
+    load = _last(_numbers(spark, root, "batches"), "load_id") + 1
     ok = result.status.where("accepted").select("batch_id")
     lines = result.uploads
-    for name, cleaned in (("worker", lines.worker), ("bonus", lines.bonus), ("title", lines.title)):
-        columns = payroll.tables()[name].columns
-        _write_lines(cleaned.join(ok, "batch_id", "left_semi").select(*columns, "batch_id"),
-                     table_folder(root, name))
-    _write_lines(uploads.rejected_batch_lines(result), table_folder(root, "quarantine"))
-
-
-def read_batches(spark: SparkSession, root: str, name: str,
-                 schema: T.StructType | None = None) -> DataFrame | None:
-    """Appended lines of one table (with ``batch_id``), or ``None`` if the
-    folder was never written. With ``schema`` (the table's columns; the
-    ``batch_id`` column is added) a load that appended nothing reads as an
-    empty table."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
-    try:
-        return reader.parquet(table_folder(root, name))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    written = {name: cleaned.join(ok, "batch_id", "left_semi").select(*payroll.tables()[name].columns, "batch_id")
+               for name, cleaned in (("worker", lines.worker), ("bonus", lines.bonus), ("title", lines.title))}
+    written["quarantine"] = uploads.rejected_batch_lines(result)
+    for name, df in written.items():
+        df.write.mode("overwrite").parquet(f"{table_folder(root, name)}/load_id={load}")
+    (result.status.withColumn("load_id", F.lit(load)).coalesce(1)
+     .write.mode("append").parquet(table_folder(root, "batches")))
+
+
+def loaded_batches(spark: SparkSession, root: str) -> DataFrame:
+    """(batch_id, accepted, load_id) of every batch that a finished load judged."""
+    log = _numbers(spark, root, "batches")
+    return spark.createDataFrame([], "batch_id bigint, accepted boolean, load_id int") if log is None else log
 
 
 def appended_tables(spark: SparkSession, payroll: Payroll, root: str) -> Payroll:
-    """Stored rows plus the appended batches written under ``root``."""
-    def grown(name: str) -> DataFrame:
-        stored = payroll.tables()[name]
-        added = read_batches(spark, root, name, stored.schema)
-        return stored if added is None else stored.unionByName(added.select(*stored.columns))
-    return Payroll(*(grown(n) for n in TABLE_NAMES))
+    """Stored rows plus the lines of all finished loads under ``root``."""
+    last = _last(_numbers(spark, root, "batches"), "load_id")
+    if not last:
+        return payroll
+    return Payroll(*(
+        stored.unionByName(spark.read.schema(f"{_ddl(stored)}, load_id int").parquet(table_folder(root, name))
+                           .where(F.col("load_id") <= last).select(*stored.columns))
+        for name, stored in payroll.tables().items()))
+
 
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
 
-def append_counts(spark: SparkSession, payroll: Payroll, root: str) -> DataFrame:
-    """Per table: rows appended under ``root`` and rows afterwards."""
+
+def append_counts(payroll: Payroll, grown: Payroll) -> DataFrame:
+    """Per table: rows appended by all loads and rows afterwards."""
     parts = []
-    for name in TABLE_NAMES:
-        added = read_batches(spark, root, name, payroll.tables()[name].schema)
-        appended = (F.lit(0).cast("bigint") if added is None
-                    else added.select(F.count(F.lit(1))).scalar())
-        before = payroll.tables()[name].select(F.count(F.lit(1))).scalar()
-        parts.append(spark.range(1).select(F.lit(name).alias("table_name"), appended.alias("appended_rows"),
-                                           (before + appended).alias("row_count")))
+    for name, stored in payroll.tables().items():
+        before, after = (df.select(F.count(F.lit(1))).scalar() for df in (stored, grown.tables()[name]))
+        parts.append(stored.sparkSession.range(1).select(
+            F.lit(name).alias("table_name"), (after - before).alias("appended_rows"), after.alias("row_count")))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def publish_version(payroll: Payroll, root: str, source_batch_id: int) -> None:
+    """Write all three tables as the next version under ``root``. Readers switch to it
+    when its number is in the log, which is written last."""
+    spark = payroll.worker.sparkSession
+    version = _last(_numbers(spark, root, "versions"), "version") + 1
+    publish_tables(payroll, f"{root.rstrip('/')}/version-{version}")
+    (spark.createDataFrame([(version, source_batch_id)], "version int, source_batch_id bigint").coalesce(1)
+     .write.mode("append").parquet(table_folder(root, "versions")))
+
+
+def current_version(spark: SparkSession, root: str, stored: Payroll) -> tuple[Payroll, int | None]:
+    """The newest complete version under ``root`` and the batch that it came from;
+    ``stored`` and ``None`` before the first."""
+    log = _numbers(spark, root, "versions")
+    newest = log and log.orderBy(F.desc("version")).first()
+    if not newest:
+        return stored, None
+    folder = f"{root.rstrip('/')}/version-{newest['version']}"
+    return Payroll(*(spark.read.parquet(table_folder(folder, n)) for n in TABLE_NAMES)), newest["source_batch_id"]
+
+
 def write_json_folders(spark: SparkSession, frames: dict[str, DataFrame], root: str,
                        options: dict[str, str]) -> DataFrame:
     """Write each frame as JSON records into ``{root}/{name}`` and return

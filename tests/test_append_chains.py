@@ -42,10 +42,10 @@ def simulate(stored, workers, refs):
     return accepted, found
 
 
-def resolve(spark, stored, workers, refs, max_rounds=None):
+def resolve(spark, stored, workers, refs):
     w, b, t = raw_frames(spark, workers, refs)
     stored_df = spark.createDataFrame([(i,) for i in stored], "worker_id bigint")
-    result = uploads.resolve_append(stored_df, uploads.Uploads.from_raw(w, b, t), max_rounds)
+    result = uploads.resolve_append(stored_df, uploads.Uploads.from_raw(w, b, t))
     status = {r["batch_id"]: r["accepted"] for r in result.status.collect()}
     found = {(r["table_name"], r["batch_id"], r["line_no"], r["rule"]) for r in result.violations.collect()}
     return status, found
@@ -93,10 +93,8 @@ def test_random_dependency_webs(spark, seed):
     assert found == expected_found
 
 
-def test_round_limit_is_enforced(spark):
+def test_chain_of_dependent_batches_settles(spark):
     workers = [(b, 2, str(100 + b)) for b in range(1, 6)]
     refs = [("bonus", b, 2, str(100 + b - 1)) for b in range(2, 6)]
-    with pytest.raises(RuntimeError):
-        resolve(spark, [1], workers, refs, max_rounds=1)
     status, _ = resolve(spark, [1], workers, refs)
     assert all(status.values())

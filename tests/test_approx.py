@@ -11,7 +11,7 @@ from payfold import jobs
 from payfold.model import read_payroll
 from payfold.plans import reports
 
-from conftest import scale_dir
+from payroll_support import scale_dir
 
 
 def test_salary_quantiles_within_rank_bound(spark):

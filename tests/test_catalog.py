@@ -11,7 +11,7 @@ from payfold.model import read_payroll
 from payfold.plans import bundles, catalog, reports
 from payfold.plans.catalog_sql import CATALOG_SQL
 
-from conftest import assert_same_rows, duck, rows_of, scale_dir
+from payroll_support import assert_same_rows, duck, rows_of, scale_dir
 
 
 @pytest.mark.parametrize("name", sorted(CATALOG_SQL))
@@ -36,11 +36,12 @@ def test_blank_statement_is_rejected(spark):
         catalog.run_statement(spark, "   ")
 
 
-def test_user_table_is_created_exported_and_dropped(spark):
+def test_user_table_is_created_exported_and_dropped(spark, tmp_path):
     payroll = read_payroll(spark, scale_dir("sf0.001"))
     catalog.register_payroll(spark, payroll)
     kept = catalog.create_user_table(spark, "pay_by_department",
-                                     "SELECT department, sum(salary) AS total FROM worker GROUP BY department")
+                                     "SELECT department, sum(salary) AS total FROM worker GROUP BY department",
+                                     str(tmp_path / "kept"))
     try:
         assert "pay_by_department" in catalog.user_tables(spark)
         exported = catalog.export_records(spark).where("table_name = 'pay_by_department'")

@@ -8,7 +8,7 @@ import pytest
 
 from payfold import jobs
 
-from conftest import assert_same_rows, duck, rows_of, scale_dir
+from payroll_support import assert_same_rows, duck, rows_of, scale_dir
 
 FIELDS = ("first_name", "last_name", "salary", "joining_date", "department")
 

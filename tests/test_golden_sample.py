@@ -1,5 +1,5 @@
 """A 16-worker sample loaded from CSV files, with its expected report
-results worked out by hand. The names and amounts are made up."""
+results worked out by hand. The rows are those of a public practice data set."""
 
 from __future__ import annotations
 
@@ -107,6 +107,7 @@ def test_directory(sample):
     p = sample[1]
     rows = reports.employee_directory(p.worker, p.bonus, p.title).collect()
     assert len(rows) == 16
+    rows.sort(key=lambda r: r["worker_id"])
     assert [r["worker_id"] for r in rows if r["is_title_defaulted"] == 1] == list(range(9, 17))
     assert [r["bonus_count"] for r in rows[:4]] == [2, 2, 1, 0]
     leaders = [r["worker_id"] for r in reports.earnings_leaderboard(p.worker, p.bonus, p.title).collect()]
@@ -134,7 +135,14 @@ def test_appending_same_workers_is_rejected(spark, sample):
     assert {r["table_name"]: r["appended_rows"] for r in counts.collect()} == {"worker": 0, "bonus": 0, "title": 0}
 
 
-def test_missing_files_load_as_empty(spark, tmp_path):
-    payroll, counts = load_csv_replace(spark, str(tmp_path), empty_payroll(spark))
+def test_folder_without_payroll_files_is_an_error(spark, sample, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_csv_replace(spark, str(tmp_path), sample[1])
+
+
+@pytest.mark.parametrize("header", ["", "worker_id,first_name,last_name,salary,joining_date,department\n"])
+def test_missing_and_empty_files_empty_their_tables(spark, sample, tmp_path, header):
+    (tmp_path / "worker.csv").write_text(header)
+    payroll, counts = load_csv_replace(spark, str(tmp_path), sample[1])
     assert {r["table_name"]: r["row_count"] for r in counts.collect()} == {"worker": 0, "bonus": 0, "title": 0}
     assert tuple(reports.company_kpis(payroll.worker, payroll.bonus).collect()[0]) == (0, None, 0)

@@ -6,7 +6,7 @@ import pytest
 
 from payfold import jobs
 
-from conftest import scale_dir
+from payroll_support import scale_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 # Only the heavy-hitter summary runs Python in tasks (a bounded top-k per task).

@@ -10,7 +10,7 @@ from payfold import jobs
 from payfold.model import read_payroll
 from payfold.plans import changes, reports
 
-from conftest import rows_of, scale_dir
+from payroll_support import rows_of, scale_dir
 
 
 @pytest.mark.parametrize("name", ["department_bonus", "employee_directory", "top_title_by_department",

@@ -8,7 +8,7 @@ import pytest
 from payfold import jobs
 from payfold.plans.report_sql import REPORT_SQL
 
-from conftest import assert_same_rows, duck, rows_of, scale_dir
+from payroll_support import assert_same_rows, duck, rows_of, scale_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

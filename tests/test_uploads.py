@@ -10,7 +10,7 @@ import pytest
 from payfold import jobs
 from payfold.plans.upload_sql import CLEAN_BONUS, CLEAN_TITLE, CLEAN_WORKER, UPLOAD_SQL
 
-from conftest import assert_same_rows, duck, rows_of, scale_dir
+from payroll_support import assert_same_rows, duck, rows_of, scale_dir
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
 

@@ -5,12 +5,14 @@ nothing twice."""
 from __future__ import annotations
 
 import json
+import os
 
 from payfold import jobs
 from payfold.model import read_payroll
+from payfold.session import shared_root
 from payfold.sources import tables
 
-from conftest import scale_dir
+from payroll_support import scale_dir
 
 
 def counts(df):
@@ -19,10 +21,13 @@ def counts(df):
 
 def test_load_append_resumes_without_double_append(spark, tmp_path):
     path, out = scale_dir("odd"), str(tmp_path / "load")
+    staged = os.listdir(shared_root(spark).removeprefix("file:"))
     first = counts(jobs.load_append(spark, path, out))
     again = counts(jobs.load_append(spark, path, out))
     assert first == again
     quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert not [f for f in os.listdir(shared_root(spark).removeprefix("file:")) if f.startswith("payfold-stage")
+                and f not in staged]
     rejected = jobs.upload_batch_status(spark, path).where("NOT accepted").select("batch_id")
     assert quarantine.select("batch_id").distinct().count() == rejected.count()
     stored = read_payroll(spark, path)
@@ -34,7 +39,7 @@ def test_load_append_after_partial_write(spark, tmp_path):
     path, out = scale_dir("sf0.01"), str(tmp_path / "load")
     expected = counts(jobs.load_append(spark, path, str(tmp_path / "reference")))
     # A stop after the worker folder was written but before the others.
-    spark.read.parquet(str(tmp_path / "reference" / "worker")).limit(3).write.parquet(f"{out}/worker")
+    spark.read.parquet(str(tmp_path / "reference/worker/load_id=1")).limit(3).write.parquet(f"{out}/worker/load_id=1")
     assert counts(jobs.load_append(spark, path, out)) == expected
 
 
@@ -42,7 +47,7 @@ def test_load_replace_writes_all_three_tables(spark, tmp_path):
     path, out = scale_dir("sf0.01"), str(tmp_path / "replace")
     result = counts(jobs.load_replace(spark, path, out))
     for table in ("worker", "bonus", "title"):
-        assert spark.read.parquet(f"{out}/{table}").count() == result[table][0]
+        assert spark.read.parquet(f"{out}/version-1/{table}").count() == result[table][0]
 
 
 def test_change_job_writes_new_tables(spark, tmp_path):
@@ -50,7 +55,10 @@ def test_change_job_writes_new_tables(spark, tmp_path):
     workers = jobs.apply_worker_changes(spark, path, out)
     bonus = spark.read.parquet(f"{out}/bonus")
     assert workers.count() == spark.read.parquet(f"{out}/worker").count()
-    deleted = {r["worker_id"] for r in jobs.change_outcomes(spark, path)
+    outcomes = jobs.change_outcomes(spark, path)
+    written = spark.read.parquet(f"{out}/outcomes")
+    assert sorted(map(str, written.collect())) == sorted(map(str, outcomes.collect()))
+    deleted = {r["worker_id"] for r in outcomes
                .where("op = 'delete' AND outcome = 'applied'").collect()}
     assert not {r["worker_ref_id"] for r in bonus.select("worker_ref_id").distinct().collect()} & deleted
 
