@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from payfold.llm.components import connected_components
 from payfold.llm.words import distinct_sets, mix, shingle_hashes, text_chunks, word_hashes
-from payfold.session import cut_lineage
+from payfold.session import broadcast_if_small, cut_lineage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80
@@ -71,12 +71,15 @@ def _later_copies(units: DataFrame) -> DataFrame:
 def _similar_paragraphs(paragraphs: DataFrame) -> DataFrame:
     """(key, root) of paragraphs with a similar, unequal one. In each band the
     smallest and the largest key are compared with every other."""
-    texts = cut_lineage(paragraphs.dropDuplicates(["key"]).select("key", "bands", "grams"))
-    banded = texts.select("key", F.explode("bands").alias("band"))
+    banded = paragraphs.select("key", F.explode("bands").alias("band"))
     ends = (banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high"))
             .where("low < high"))
-    pairs = (banded.join(ends, "band").select("key", F.explode(F.array("low", "high")).alias("hub"))
-             .where("key <> hub").select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct())
+    pairs = cut_lineage(
+        banded.join(ends, "band").select("key", F.explode(F.array("low", "high")).alias("hub"))
+        .where("key <> hub").select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct())
+    # Shingles are wide, so only those of paragraphs in a pair travel.
+    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    texts = paragraphs.select("key", "grams").join(broadcast_if_small(wanted, row_bytes=8), "key").dropDuplicates(["key"])
     shared = F.size(F.array_intersect("grams", "other"))
     links = (pairs.join(texts.select(F.col("key").alias("a"), "grams"), "a")
              .join(texts.select(F.col("key").alias("b"), F.col("grams").alias("other")), "b")
