@@ -71,9 +71,10 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def fit(weights: np.ndarray, labels: np.ndarray, seed: int = 7) -> NeighbourModel:
-    """A model of texts given by their ``term_weights``, with ``labels`` of 0 or 1."""
+    """A model of texts given by their ``term_weights``, which are scaled in place,
+    with ``labels`` of 0 or 1."""
     rarity = np.log((1 + len(weights)) / (1 + (weights > 0).sum(0))).astype(np.float32) + 1
-    scaled = weights * rarity
+    scaled = np.multiply(weights, rarity, out=weights)
     # Randomised range finder: two power passes give the leading singular vectors.
     basis = np.random.default_rng(seed).standard_normal((TERMS, DIMENSIONS + 16)).astype(np.float32)
     for _ in range(3):
@@ -116,12 +117,17 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> NeighbourModel:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = term_weights(batch["text"])
+            terms = [np.flatnonzero(r) for r in rows]
             yield pa.record_batch({"doc_id": batch["doc_id"], "quality": batch["quality"],
-                                   "weights": pa.array([r.tobytes() for r in rows], pa.binary())})
+                                   "terms": pa.array([t.astype(np.uint16).tobytes() for t in terms], pa.binary()),
+                                   "weights": pa.array([r[t].tobytes() for r, t in zip(rows, terms, strict=True)], pa.binary())})
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-            .mapInArrow(weigh, "doc_id long, quality int, weights binary").orderBy("doc_id", "weights").toArrow())
-    weights = np.frombuffer(b"".join(rows["weights"].to_pylist()), np.float32).reshape(-1, TERMS)
+            .mapInArrow(weigh, "doc_id long, quality int, terms binary, weights binary")
+            .orderBy("doc_id", "terms", "weights").toArrow())
+    weights = np.zeros((len(rows), TERMS), np.float32)
+    for row, terms, values in zip(weights, rows["terms"].to_pylist(), rows["weights"].to_pylist(), strict=True):
+        row[np.frombuffer(terms, np.uint16)] = np.frombuffer(values, np.float32)
     return fit(weights, rows["quality"].to_numpy())
 
 
