@@ -16,6 +16,7 @@ from payfold.model import TABLE_NAMES, read_payroll, read_table
 from payfold.plans import bundles, catalog, changes, reports, uploads
 from payfold.session import cut_lineage, fresh_folder, staging
 from payfold.sources import tables
+from payfold.sources.csv import load_csv_replace
 
 logger = logging.getLogger(__name__)
 
@@ -246,6 +247,21 @@ def directory_after_load(spark: SparkSession, path: str) -> DataFrame:
     return reports.employee_directory(loaded.worker, loaded.bonus, loaded.title)
 
 
+def directory_after_reload(spark: SparkSession, path: str, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the newest version under ``out_dir``, or the tables of ``path`` before the
+    first, by the CSV files in ``csv_dir``: all three tables together, or none if a file
+    breaks a rule. Returns the employee directory over the tables after that."""
+    folder = out_dir or fresh_folder(spark, "reload")
+    stored, _ = tables.current_version(spark, folder, _payroll(spark, path))
+    with staging(spark):
+        loaded, counts = load_csv_replace(spark, csv_dir, stored)
+        for row in counts.collect():
+            logger.info("%s: %d rows after the reload", row["table_name"], row["row_count"])
+        tables.publish_version(loaded, folder)
+    current, _ = tables.current_version(spark, folder, stored)
+    return reports.employee_directory(current.worker, current.bonus, current.title)
+
+
 def load_replace(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Try each batch as a full replacement and publish the last valid one as the
     next version under ``out_dir``, all three tables together. Without a valid batch
@@ -342,6 +358,28 @@ def directory_after_changes(spark: SparkSession, path: str) -> DataFrame:
     return reports.employee_directory(changed.worker, changed.bonus, changed.title)
 
 
+def department_movements_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return changes.department_movements_by_month(_change_log(spark, path)[2])
+
+
+def nightly_payroll_run(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Append the upload batches, apply the change feed to what that leaves, and
+    publish the three tables together as the next version under ``out_dir``, with the
+    lines of rejected batches and each change's outcome. Returns an overview of the
+    new tables by department. A run that stops midway leaves the version before."""
+    folder = out_dir or fresh_folder(spark, "nightly")
+    with staging(spark):
+        payroll, result = _append(spark, path)
+        loaded = uploads.appended_payroll(payroll, result)
+        feed = read_table(spark, path, "worker_change")
+        log = changes.ChangeLog(cut_lineage(changes.replay(loaded.worker, feed).events))
+        tables.publish_version(changes.changed_payroll(loaded, feed, log), folder,
+                               quarantine=uploads.rejected_batch_lines(result),
+                               outcomes=changes.change_outcomes(loaded.worker, feed, log))
+    current, _ = tables.current_version(spark, folder, payroll)
+    return reports.department_overview(current.worker, current.bonus)
+
+
 def top_earner_after_changes(spark: SparkSession, path: str) -> DataFrame:
     payroll, feed, log = _change_log(spark, path)
     worker = changes.apply_worker_changes(payroll.worker, feed, log)

@@ -185,3 +185,31 @@ def worker_change_history(worker: DataFrame, changes: DataFrame, log: ChangeLog
                 F.col("change_ts").alias("valid_from"),
                 F.col("_following_next_ts").alias("valid_to"),
                 "change_id"))
+
+
+def department_movements_by_month(log: ChangeLog) -> DataFrame:
+    """Hires, leavers, transfers and salary change per month and department.
+
+    Every applied change counts once for the department of the worker's row before
+    it and once for that of the row after it. Stored headcount plus all hires and
+    arrivals minus all leavers and departures is the headcount after the feed, and
+    the same holds for salaries.
+    """
+    events = log.events.withColumns({"_salary": F.col("v_set_salary"), "_department": F.col("v_set_department")})
+    events = carry_forward(cut_lineage(events), ["worker_id"], "_slice", _ORDER, ["_salary", "_department"],
+                           inclusive=False, prefix="old")
+    moved = (F.col("op") == "update") & ~F.col("old_department").eqNullSafe(F.col("_department"))
+    before = F.struct(F.col("old_department").alias("department"), (-F.col("old_salary")).alias("salary"),
+                      F.lit(False).alias("hired"), (F.col("op") == "delete").alias("left"),
+                      F.lit(False).alias("moved_in"), moved.alias("moved_out"))
+    after = F.struct(F.col("_department").alias("department"), F.col("_salary").alias("salary"),
+                     (F.col("op") == "insert").alias("hired"), F.lit(False).alias("left"),
+                     moved.alias("moved_in"), F.lit(False).alias("moved_out"))
+    sides = F.when(F.col("op") == "insert", F.array(after)).when(F.col("op") == "delete", F.array(before))
+    return (events.where((F.col("_seq") == 1) & (F.col("outcome") == APPLIED))
+            .select(F.date_format("change_ts", "yyyy-MM").alias("change_month"),
+                    F.inline(sides.otherwise(F.array(before, after))))
+            .groupBy("change_month", "department")
+            .agg(F.count_if("hired").alias("hires"), F.count_if("left").alias("leavers"),
+                 F.count_if("moved_in").alias("moved_in"), F.count_if("moved_out").alias("moved_out"),
+                 F.sum("salary").alias("salary_change")))

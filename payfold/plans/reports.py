@@ -103,24 +103,30 @@ def department_summary(worker: DataFrame) -> DataFrame:
                   .orderBy(F.col("worker_count").desc(), F.col("department")))
 
 
+# Worker ids that differ only in this many low bits have their names joined together.
+NAME_RANGE_BITS = 16
+
+
 def shared_salaries(worker: DataFrame) -> DataFrame:
     """Salaries held by two or more workers, with their full names joined by
     ``', '`` in worker-id order (repeated names kept), highest salary first.
 
-    The name list of a common salary grows with the data; ``shared_salary_members``
-    gives the same information one row per worker.
+    Names are joined within ranges of worker ids first and the ranges in order
+    after that, so the workers of a common salary are sorted by many tasks. The
+    finished list still grows with the data; ``shared_salary_members`` gives the
+    same information one row per worker.
     """
-    shared = (worker.groupBy("salary").agg(F.count(F.lit(1)).alias("worker_count"))
-                    .where(F.col("worker_count") > 1))
-    # Names are gathered only for salaries that are kept; the counts come from
-    # a map-side combined aggregate.
-    named = (worker.join(shared.select("salary"), "salary", "left_semi")
-                   .select("salary", "worker_id", full_name().alias("full_name")))
-    lists = named.groupBy("salary").agg(
-        F.expr("listagg(full_name, ', ') WITHIN GROUP (ORDER BY worker_id)").alias("workers"))
-    return (lists.join(shared, "salary")
-                 .select("salary", "workers", "worker_count")
-                 .orderBy(F.col("salary").desc()))
+    ranges = (worker.where(F.col("salary").isNotNull())
+                    .select("salary", "worker_id", full_name().alias("full_name"),
+                            F.shiftright("worker_id", NAME_RANGE_BITS).alias("id_range"))
+                    .groupBy("salary", "id_range")
+                    .agg(F.expr("listagg(full_name, ', ') WITHIN GROUP (ORDER BY worker_id)").alias("names"),
+                         F.count(F.lit(1)).alias("range_count")))
+    return (ranges.groupBy("salary")
+                  .agg(F.expr("listagg(names, ', ') WITHIN GROUP (ORDER BY id_range)").alias("workers"),
+                       F.sum("range_count").alias("worker_count"))
+                  .where(F.col("worker_count") > 1)
+                  .orderBy(F.col("salary").desc()))
 
 
 def shared_salary_members(worker: DataFrame) -> DataFrame:
@@ -234,6 +240,15 @@ def department_bonus(worker: DataFrame, bonus: DataFrame) -> DataFrame:
                   .orderBy(F.col("total_bonus").desc(), "department"))
 
 
+def department_overview(worker: DataFrame, bonus: DataFrame) -> DataFrame:
+    """Per department: workers, their salaries and bonuses, and how many got a bonus."""
+    return (with_earnings(worker.select("worker_id", "department", "salary"), bonus)
+            .groupBy("department")
+            .agg(F.count(F.lit(1)).alias("worker_count"), F.sum("salary").alias("total_salary"),
+                 F.sum("total_bonus").alias("total_bonus"),
+                 F.count_if(F.col("bonus_count") > 0).alias("recipient_count")))
+
+
 def bonus_recipient_count(bonus: DataFrame) -> DataFrame:
     """Whole-table bonus rows, distinct recipients and amount, from one
     per-recipient aggregate combined map-side."""

@@ -103,12 +103,17 @@ def append_counts(payroll: Payroll, grown: Payroll) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def publish_version(payroll: Payroll, root: str, source_batch_id: int) -> None:
-    """Write all three tables as the next version under ``root``. Readers switch to it
-    when its number is in the log, which is written last."""
+def publish_version(payroll: Payroll, root: str, source_batch_id: int | None = None,
+                    **records: DataFrame) -> None:
+    """Write all three tables, and ``records`` of how they came about, as the next
+    version under ``root``. Readers switch to it when its number is in the log, which
+    is written last."""
     spark = payroll.worker.sparkSession
     version = _last(_numbers(spark, root, "versions"), "version") + 1
-    publish_tables(payroll, f"{root.rstrip('/')}/version-{version}")
+    folder = f"{root.rstrip('/')}/version-{version}"
+    for name, df in records.items():
+        df.write.mode("overwrite").parquet(table_folder(folder, name))
+    publish_tables(payroll, folder)
     (spark.createDataFrame([(version, source_batch_id)], "version int, source_batch_id bigint").coalesce(1)
      .write.mode("append").parquet(table_folder(root, "versions")))
 

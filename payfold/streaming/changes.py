@@ -32,9 +32,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payfold.model import WORKER_SCHEMA
+from payfold.model import WORKER_SCHEMA, Payroll
 from payfold.operators.relational import anti_join_keys
 from payfold.plans import changes
+from payfold.sources import tables
 from payfold.streaming.sinks import epoch_folder, latest_per_key, read_epochs, run_available, write_epoch
 
 CHANGE_SCHEMA = T.StructType([
@@ -140,6 +141,14 @@ class WorkerChangeApplier:
         deleted = read_epochs(spark, self.deleted_dir)
         return child if deleted is None else anti_join_keys(child, "worker_ref_id", deleted, "worker_id")
 
+    def publish(self, payroll: Payroll, root: str) -> Payroll:
+        """Write the worker table as it stands and ``payroll``'s bonus and title rows
+        left by the deletes as the next version under ``root``; returns that version."""
+        spark = payroll.worker.sparkSession
+        tables.publish_version(Payroll(self.workers(spark), self.cascade(spark, payroll.bonus),
+                                       self.cascade(spark, payroll.title)), root)
+        return tables.current_version(spark, root, payroll)[0]
+
 
 def run_worker_changes(change_stream: DataFrame, applier: WorkerChangeApplier, checkpoint: str) -> None:
     run_available(change_stream.writeStream.foreachBatch(applier), checkpoint)

@@ -7,8 +7,9 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
-from payfold.model import WORKER_SCHEMA
+from payfold.model import WORKER_SCHEMA, Payroll
 from payfold.plans import changes
+from payfold.sources.tables import current_version
 from payfold.streaming.changes import CHANGE_SCHEMA, WorkerChangeApplier, read_change_stream, run_worker_changes
 
 T0 = datetime(2025, 1, 1, 9, 0)
@@ -67,7 +68,14 @@ def test_stream_equals_batch_replay(spark, tmp_path):
     log = changes.replay(worker, all_changes)
     bonus = spark.createDataFrame([(i, 10, T0) for i in range(1, 12)], "worker_ref_id bigint, bonus_amount bigint, "
                                                                        "bonus_date timestamp_ntz")
-    assert sorted_rows(applier.cascade(spark, bonus)) == sorted_rows(changes.cascade_delete(bonus, log))
+    title = spark.createDataFrame([(i, "Lead", T0) for i in range(1, 12)], "worker_ref_id bigint, worker_title string, "
+                                                                           "affected_from timestamp_ntz")
+    applier.publish(Payroll(worker, bonus, title), str(tmp_path / "tables"))
+    written, _ = current_version(spark, str(tmp_path / "tables"), Payroll(worker, bonus, title))
+    assert sorted_rows(written.worker) == sorted_rows(expected)
+    assert sorted_rows(written.bonus) == sorted_rows(changes.cascade_delete(bonus, log))
+    assert sorted_rows(written.title) == sorted_rows(changes.cascade_delete(title, log))
+    assert written.title.count() < title.count()
 
 
 def test_stream_of_changes_in_time_order(spark, tmp_path):
