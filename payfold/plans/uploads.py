@@ -230,9 +230,12 @@ def resolve_append(stored_worker_ids: DataFrame, uploads: Uploads) -> AppendResu
     and by a bonus or title id that is neither stored, nor its own, nor held by
     an earlier accepted batch.
     """
-    stored = stored_worker_ids.select("worker_id").distinct()
     uploads = uploads.materialized()
     valid_workers = uploads.worker.where("valid").select("batch_id", "line_no", "upload_file", "worker_id")
+    # Only stored ids that the uploads name matter: what follows grows with the uploads.
+    named = valid_workers.select("worker_id").unionByName(
+        uploads.child_refs().select(F.col("ref").alias("worker_id"))).distinct()
+    stored = cut_lineage(stored_worker_ids.select("worker_id").join(named, "worker_id", "left_semi").distinct())
 
     # Facts that need no ordering.
     own = valid_workers.groupBy("batch_id", "worker_id").agg(F.count(F.lit(1)).alias("copies"))

@@ -90,7 +90,8 @@ class WorkerChangeApplier:
             previous = previous.select("worker_id", "present", *[F.lit(None).cast(f.dataType).alias(f.name)
                                                                   for f in WORKER_SCHEMA.fields[1:]], "last_seen")
         else:
-            previous = latest_per_key(written, ["worker_id"])
+            # Earlier states of touched workers only, so that no others are shuffled.
+            previous = latest_per_key(written.join(touched.select("worker_id"), "worker_id", "left_semi"), ["worker_id"])
         judged = touched.join(previous, "worker_id", "left").select(
             "worker_id", "bucket", "last_new", "last_seen", "present", *changes.FIELDS,
             (F.col("last_seen").isNotNull() & (F.col("first_new") <= F.col("last_seen"))).alias("late"))

@@ -9,7 +9,6 @@ from payfold import jobs
 from payroll_support import scale_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
-# Only the heavy-hitter summary runs Python in tasks (a bounded top-k per task).
 
 
 def plan_of(df) -> str:
