@@ -3,6 +3,8 @@ shared folder for durable intermediate results."""
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,12 +31,15 @@ def build_session(master: str | None = None, app_name: str = "payfold",
 def shared_root(spark: SparkSession) -> str:
     """The folder for durable intermediate data that the driver and all
     executors share: the session's checkpoint folder (``spark.checkpoint.dir``
-    or the directory set on the SparkContext). Without one this raises, as any
-    other folder may be local to one machine.
+    or the directory set on the SparkContext). Without one, a session that runs in
+    a single process gets a new temporary folder, and on a cluster this raises, as
+    any other folder may be local to one machine.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            root = tempfile.mkdtemp(prefix="payfold-")
         if not root:
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         spark.sparkContext.setCheckpointDir(root)
