@@ -1,10 +1,14 @@
 """Removal of passages that repeat, exactly or nearly, in other documents.
 
-Text is compared in two units: sentences (ended by ``.``, ``!``, ``?`` or a line
-break) and long lines, the paragraphs. Equal units meet by their hash. Paragraphs
-with small edits meet by MinHash bands of their five-word shingles, are verified by
-exact Jaccard index and clustered by connected components. Sentences find copies
-that were pasted into the middle of another paragraph, where no paragraph matches.
+Text is compared in lines (long ones are the paragraphs), in sentences (ended by
+``.``, ``!``, ``?`` or a line break) and in anchors. Equal units meet by their hash.
+Paragraphs with small edits meet by MinHash bands of their five-word shingles, are
+verified by exact Jaccard index and clustered by connected components. Sentences find
+copies that were pasted into the middle of another paragraph, where no paragraph
+matches, and anchors those that begin or end inside a sentence.
+
+An anchor is a run of 25 words with the smallest hash among 26 neighbouring runs, so
+any 50 words that two documents share hold an anchor of both.
 
 The document with the smallest doc_id keeps a passage; the others lose it.
 """
@@ -30,6 +34,8 @@ BANDS, ROWS = 12, 4
 LEAST_SENTENCE = 5
 #: One edited word changes five shingles, so shorter paragraphs are either equal or below 0.8.
 LEAST_PARAGRAPH = 45
+#: Two texts with ANCHOR_WORDS + ANCHOR_WINDOW - 1 words in common share an anchor.
+ANCHOR_WORDS, ANCHOR_WINDOW = 25, 26
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -39,18 +45,19 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     Returns every row with all its columns, ``text`` shortened, and two more:
     ``removed_words`` and ``kept_in`` (sorted ids of the documents that keep a
     removed passage; empty if none). A passage is a run of repeated sentences and
-    paragraphs with ``least_words`` words or more, so short common phrases stay. A
+    lines with ``least_words`` words or more, so short common phrases stay, or a
+    repeated anchor. No 50 words in a row of a text stay if an earlier document has them. A
     full copy of an earlier document ends as an empty text. Null texts stay null.
     Columns named like the two new ones are replaced. Rows with one doc_id count as one document and never lose text to each other.
     """
     docs = docs.drop("removed_words", "kept_in")
     plain = docs.select("doc_id", "text")
-    sentences = cut_lineage(plain.mapInArrow(_sentence_keys, "doc_id long, key long"))
+    units = cut_lineage(plain.mapInArrow(_unit_and_anchor_keys, "doc_id long, key long"))
     paragraphs = cut_lineage(plain.mapInArrow(
         _paragraph_keys, "doc_id long, key long, bands array<long>, grams array<int>"))
     same = paragraphs.select("doc_id", "key", F.col("key").alias("class")).join(
         _similar_paragraphs(paragraphs), "key", "left").select("doc_id", "key", F.coalesce("root", "class").alias("class"))
-    repeated = _later_copies(sentences.withColumn("class", F.col("key"))).unionByName(_later_copies(same))
+    repeated = _later_copies(units.withColumn("class", F.col("key"))).unionByName(_later_copies(same))
     marks = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("key", "keeper")).alias("_marks"))
     kept = [c for c in docs.columns if c != "text"]
     marked = docs.join(marks, "doc_id", "left").select(
@@ -109,15 +116,44 @@ def _units(data: np.ndarray, starts: np.ndarray, first: np.ndarray) -> tuple[np.
     return np.flatnonzero(new_line), np.flatnonzero(new_line | np.append(True, stops[:-1]))
 
 
-def _sentence_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every run of ``ANCHOR_WORDS`` words inside a text, its first word)."""
+    n = len(words) - ANCHOR_WORDS + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    total = np.zeros(n, np.uint64)
+    for j in range(ANCHOR_WORDS):
+        total = total * _SEEDS[0] + words[j:j + n]
+    at = np.arange(n)
+    inside = at + ANCHOR_WORDS <= first[np.searchsorted(first, at, "right")]
+    return mix(total[inside]), at[inside]
+
+
+def _anchors(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of each anchor, its text). A text with few runs has one anchor."""
+    runs, at = _runs(words, first)
+    owner = np.searchsorted(first, at, "right") - 1
+    least, width = runs.copy(), 1
+    while width < ANCHOR_WINDOW:  # minima of wider and wider windows, none beyond its text
+        step = min(width, ANCHOR_WINDOW - width)
+        same = owner[step:] == owner[:-step]
+        least[:-step] = np.where(same, np.minimum(least[:-step], least[step:]), least[:-step])
+        width += step
+    new = np.append(True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]))[:len(least)]
+    return least[new].view(np.int64), owner[new]
+
+
+def _unit_and_anchor_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         for lo, data, offsets in text_chunks(batch["text"]):
             words, starts, first = word_hashes(data, offsets)
-            _, begins = _units(data, starts, first)
-            long = np.diff(np.append(begins, len(words))) >= LEAST_SENTENCE
-            keys, owner = _unit_keys(words, begins)[long], np.searchsorted(first, begins[long], "right") - 1
-            keys, counts = distinct_sets(keys, np.bincount(owner, minlength=len(first) - 1))
+            found = [_anchors(words, first)]
+            for begins in _units(data, starts, first):
+                long = np.diff(np.append(begins, len(words))) >= LEAST_SENTENCE
+                found.append((_unit_keys(words, begins)[long], np.searchsorted(first, begins[long], "right") - 1))
+            keys, owner = (np.concatenate(x) for x in zip(*found, strict=True))
+            keys, counts = distinct_sets(keys[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(first) - 1))
             yield pa.record_batch({"doc_id": pa.array(np.repeat(ids[lo:lo + len(counts)], counts), pa.int64(), from_pandas=True),
                                    "key": pa.array(keys)})
 
@@ -152,7 +188,7 @@ def _passage_words(lengths: np.ndarray, hit: np.ndarray, least_words: int) -> np
     gaps = np.concatenate([[0], np.cumsum(~hit & (lengths >= LEAST_SENTENCE))])
     new_run = np.append(True, gaps[hits[1:]] != gaps[hits[:-1]])
     remove = np.zeros(len(hit), bool)
-    for run in np.split(hits, np.flatnonzero(new_run)[1:]):
+    for run in np.split(hits, np.flatnonzero(new_run)[1:]) if len(hits) else []:
         if lengths[run[0]:run[-1] + 1].sum() >= least_words:
             remove[run[0]:run[-1] + 1] = True
     return remove
@@ -167,12 +203,18 @@ def _cut_passages(least_words: int):
         in_line = np.searchsorted(lines, begins, "right") - 1
         lengths = np.diff(np.append(begins, len(words)))
         remove = _passage_words(lengths, np.isin(own, keys) | np.isin(line_keys, keys)[in_line], least_words)
-        if not remove.any():
+        runs, at = _runs(words, first)
+        known = np.isin(runs.view(np.int64), keys)
+        gone = np.repeat(remove, lengths)
+        for j in range(ANCHOR_WORDS if known.any() else 0):
+            gone[at[known] + j] = True
+        if not gone.any():
             return text, 0, []
-        edges = np.append(np.where(begins == 0, 0, starts[begins]), len(data))
-        left = b"".join(data[a:b].tobytes() for a, b, r in zip(edges, edges[1:], remove, strict=False) if not r)
-        used = np.isin(keys, np.concatenate([own[remove], line_keys[in_line[remove]]]))
-        return left.decode(), int(lengths[remove].sum()), np.unique(keepers[used]).tolist()
+        turns = np.flatnonzero(np.append(True, gone[1:] != gone[:-1]))
+        edges = np.append(np.where(turns == 0, 0, starts[turns]), len(data))
+        left = b"".join(data[a:b].tobytes() for a, b, r in zip(edges, edges[1:], gone[turns], strict=False) if not r)
+        used = np.isin(keys, np.concatenate([own[remove], line_keys[in_line[remove]], runs[known].view(np.int64)]))
+        return left.decode(), int(gone.sum()), np.unique(keepers[used]).tolist()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

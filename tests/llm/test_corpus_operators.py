@@ -117,6 +117,19 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert passages.drop_repeated_passages(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", [50, 51, 90])
+def test_passages_inside_sentences_go(spark, n):
+    passage = prose(20, n).replace(".", "")
+    shouts = "\n".join(" ".join(w + "!!" for w in prose(21, 31).replace(".", "").split()) for _ in range(5))
+    texts = [f"{prose(22, 40)} so {passage} and {prose(23, 40)}", f"{prose(24, 33)} but {passage} or {prose(25, 70)}", shouts, shouts]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in passages.drop_repeated_passages(table).collect()}
+    assert [rows[i]["text"] for i in (0, 2, 3)] == [texts[0], shouts, ""]
+    words = rows[1]["text"].split()
+    assert rows[1]["removed_words"] >= passages.ANCHOR_WORDS and rows[1]["kept_in"] == [0]
+    assert words[:34] == texts[1].split()[:34] and words[-71:] == texts[1].split()[-71:]
+
+
 def test_mix_comes_near_its_targets_and_repeats(spark, docs):
     assert mixing.mixing_targets([100, 10, 10], [1, 2, 3]) == [60.0, 30.0, 30.0]
     table = spark.createDataFrame([(i, prose(i, 5 + i % 40), f"s{i % 3}" if i % 10 else None) for i in range(900)],
