@@ -7,7 +7,7 @@ verified by exact Jaccard index and clustered by connected components. Sentences
 copies that were pasted into the middle of another paragraph, where no paragraph
 matches, and anchors those that begin or end inside a sentence.
 
-An anchor is a run of 25 words with the smallest hash among 26 neighbouring runs, so
+An anchor is a run of 20 words with the smallest hash among 31 neighbouring runs, so
 any 50 words that two documents share hold an anchor of both.
 
 The document with the smallest doc_id keeps a passage; the others lose it.
@@ -35,7 +35,7 @@ LEAST_SENTENCE = 5
 #: One edited word changes five shingles, so shorter paragraphs are either equal or below 0.8.
 LEAST_PARAGRAPH = 45
 #: Two texts with ANCHOR_WORDS + ANCHOR_WINDOW - 1 words in common share an anchor.
-ANCHOR_WORDS, ANCHOR_WINDOW = 25, 26
+ANCHOR_WORDS, ANCHOR_WINDOW = 20, 31
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -95,12 +95,12 @@ def _similar_paragraphs(paragraphs: DataFrame) -> DataFrame:
 
 
 def _unit_keys(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Hash of the word sequence from each of ``begins`` to the next."""
+    """Hash of the word sequence from each of ``begins`` to the next, an even number."""
     if not len(begins):
         return np.zeros(0, np.int64)
     lengths = np.diff(np.append(begins, len(words)))
     place = (np.arange(len(words)) - np.repeat(begins, lengths)).astype(np.uint64)
-    return mix(np.add.reduceat(mix(words + place), begins)).view(np.int64)
+    return mix(np.add.reduceat(mix(words + place), begins)).view(np.int64) & ~1
 
 
 def _units(data: np.ndarray, starts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,20 +117,21 @@ def _units(data: np.ndarray, starts: np.ndarray, first: np.ndarray) -> tuple[np.
 
 
 def _runs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every run of ``ANCHOR_WORDS`` words inside a text, its first word)."""
-    n = len(words) - ANCHOR_WORDS + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    total = np.zeros(n, np.uint64)
-    for j in range(ANCHOR_WORDS):
-        total = total * _SEEDS[0] + words[j:j + n]
-    at = np.arange(n)
-    inside = at + ANCHOR_WORDS <= first[np.searchsorted(first, at, "right")]
-    return mix(total[inside]), at[inside]
+    """(hash of every run of ``ANCHOR_WORDS`` words inside a text, an odd number; its first word)."""
+    total, width = words, 1
+    for times in (5, ANCHOR_WORDS // 5):  # runs of five words, then runs of those
+        parts = [total[j * width:len(total) - (times - 1 - j) * width] for j in range(times)]
+        if len(total) <= (times - 1) * width:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        total, width = sum(p * seed for p, seed in zip(parts, _SEEDS, strict=False)), width * times
+        total = total ^ (total >> np.uint64(29))
+    counts = np.maximum(np.diff(first) - ANCHOR_WORDS + 1, 0)
+    at = np.arange(counts.sum()) + np.repeat(first[:-1] - np.cumsum(counts) + counts, counts)
+    return mix(total[at]).view(np.int64) | 1, at
 
 
 def _anchors(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of each anchor, its text). A text with few runs has one anchor."""
+    """(hash of each anchor, its text). A text with fewer runs than a window has one anchor."""
     runs, at = _runs(words, first)
     owner = np.searchsorted(first, at, "right") - 1
     least, width = runs.copy(), 1
@@ -139,8 +140,10 @@ def _anchors(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
         same = owner[step:] == owner[:-step]
         least[:-step] = np.where(same, np.minimum(least[:-step], least[step:]), least[:-step])
         width += step
-    new = np.append(True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]))[:len(least)]
-    return least[new].view(np.int64), owner[new]
+    begins = np.append(True, owner[1:] != owner[:-1])[:len(owner)]
+    whole = np.append(owner[ANCHOR_WINDOW - 1:], np.full(ANCHOR_WINDOW - 1, -1))[:len(owner)] == owner
+    new = begins | whole & np.append(True, least[1:] != least[:-1])[:len(owner)]
+    return least[new], owner[new]
 
 
 def _unit_and_anchor_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,17 +206,17 @@ def _cut_passages(least_words: int):
         in_line = np.searchsorted(lines, begins, "right") - 1
         lengths = np.diff(np.append(begins, len(words)))
         remove = _passage_words(lengths, np.isin(own, keys) | np.isin(line_keys, keys)[in_line], least_words)
-        runs, at = _runs(words, first)
-        known = np.isin(runs.view(np.int64), keys)
-        gone = np.repeat(remove, lengths)
-        for j in range(ANCHOR_WORDS if known.any() else 0):
+        gone, anchors = np.repeat(remove, lengths), keys[keys & 1 == 1]
+        runs, at = _runs(words, first) if len(anchors) and not gone.all() else (anchors[:0], anchors[:0])
+        known = np.isin(runs, anchors)
+        for j in range(ANCHOR_WORDS):
             gone[at[known] + j] = True
         if not gone.any():
             return text, 0, []
         turns = np.flatnonzero(np.append(True, gone[1:] != gone[:-1]))
         edges = np.append(np.where(turns == 0, 0, starts[turns]), len(data))
         left = b"".join(data[a:b].tobytes() for a, b, r in zip(edges, edges[1:], gone[turns], strict=False) if not r)
-        used = np.isin(keys, np.concatenate([own[remove], line_keys[in_line[remove]], runs[known].view(np.int64)]))
+        used = np.isin(keys, np.concatenate([own[remove], line_keys[in_line[remove]], runs[known]]))
         return left.decode(), int(gone.sum()), np.unique(keepers[used]).tolist()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
