@@ -31,10 +31,10 @@ from payfold.llm.words import set_keys, shingle_sets
 from payfold.session import broadcast_if_small, cut_lineage
 
 #: Grams that one task counts, and sets that one prefix tree holds.
-GRAMS_PER_PART = 4_000_000
+GRAMS_PER_PART = 2_000_000
 SETS_PER_TILE = 2048
 #: Documents whose grams a task holds at once.
-DOCS_AT_ONCE = 4000
+DOCS_AT_ONCE = 1000
 
 
 def similar_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:

@@ -140,11 +140,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     """
     model = docs.sparkSession.sparkContext.broadcast(fit_on_labels(docs, labels))
     packed = docs.drop("score", "predicted")
-    packed = packed.select("text", F.struct(*packed.columns).alias("_row"))
+    packed = packed.select(F.struct(*packed.columns).alias("_row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"_row": batch["_row"], "score": pa.array(score(model.value, batch["text"]), pa.float64())})
+            yield pa.record_batch({"_row": batch["_row"], "score": pa.array(score(model.value, batch["_row"].field("text")), pa.float64())})
 
     scored = packed.mapInArrow(run, f"_row {packed.schema['_row'].dataType.simpleString()}, score double")
     return scored.select("_row.*", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
