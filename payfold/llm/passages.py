@@ -18,11 +18,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payfold.llm.components import connected_components
+from payfold.llm.jaccard_join import prefix_tree_links
 from payfold.llm.words import distinct_sets, mix, shingle_hashes, text_chunks, word_hashes
 from payfold.session import broadcast_if_small, cut_lineage
 
@@ -30,6 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 #: 12 bands of 4 minima: a pair at similarity 0.8 shares a band with a chance of 99.8 %.
 BANDS, ROWS = 12, 4
+#: Paragraphs of a band that are compared at once with as many others.
+PARAGRAPHS_PER_TILE = 2048
 #: Shorter sentences say too little on their own; they go only between repeated ones.
 LEAST_SENTENCE = 5
 #: One edited word changes five shingles, so shorter paragraphs are either equal or below 0.8.
@@ -76,22 +80,35 @@ def _later_copies(units: DataFrame) -> DataFrame:
 
 
 def _similar_paragraphs(paragraphs: DataFrame) -> DataFrame:
-    """(key, root) of paragraphs with a similar, unequal one. In each band the
-    smallest and the largest key are compared with every other."""
+    """(key, root) of paragraphs with a similar, unequal one. All distinct paragraphs
+    of a band are compared, those of a large band as pairs of tiles. Bands with the
+    same smallest key meet in one block, as most hold the same paragraphs."""
     banded = paragraphs.select("key", F.explode("bands").alias("band"))
-    ends = (banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-            .where("low < high"))
-    pairs = cut_lineage(
-        banded.join(ends, "band").select("key", F.explode(F.array("low", "high")).alias("hub"))
-        .where("key <> hub").select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct())
-    # Shingles are wide, so only those of paragraphs in a pair travel.
-    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    shared = cut_lineage(banded.groupBy("band").agg(F.min("key").alias("least"), F.max("key").alias("most"))
+                         .where("least < most").select("band", "least"))
+    members = cut_lineage(banded.join(broadcast_if_small(shared, row_bytes=16), "band").distinct())
+    # Powers of two, so that bands of nearly the same paragraphs have the same tiles.
+    sizes = members.groupBy("band").agg(
+        F.pow(F.lit(2), F.greatest(F.lit(0), F.ceil(F.log2(F.count(F.lit(1)) / PARAGRAPHS_PER_TILE)))).cast("int").alias("tiles"))
+    blocks = members.count() // PARAGRAPHS_PER_TILE + 1
+    own = F.pmod(F.hash("key"), F.col("tiles"))
+    tiled = cut_lineage(
+        members.join(sizes, "band").withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .select(F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("least"), F.lit(blocks))).otherwise(
+            F.xxhash64("least", "tiles", F.least("own", "other"), F.greatest("own", "other"))).alias("block"), "key").distinct())
+    # Shingles are wide, so only those of paragraphs in a shared band travel.
+    wanted = cut_lineage(tiled.select("key").distinct())
     texts = paragraphs.select("key", "grams").join(broadcast_if_small(wanted, row_bytes=8), "key").dropDuplicates(["key"])
-    shared = F.size(F.array_intersect("grams", "other"))
-    links = (pairs.join(texts.select(F.col("key").alias("a"), "grams"), "a")
-             .join(texts.select(F.col("key").alias("b"), F.col("grams").alias("other")), "b")
-             .where(100 * shared >= SIMILARITY * (F.size("grams") + F.size("other") - shared)).select("a", "b"))
-    return connected_components(links).withColumnRenamed("node", "key")
+
+    def links(block: pd.DataFrame) -> pd.DataFrame:
+        keys, grams = block["key"].to_numpy(), [np.asarray(g) for g in block["grams"]]
+        found = prefix_tree_links(grams, np.array([len(g) for g in grams]), SIMILARITY)
+        linked = np.flatnonzero(found != np.arange(len(found)))
+        return pd.DataFrame({"a": keys[linked], "b": keys[found[linked]]})
+
+    return connected_components(tiled.join(texts, "key").groupBy("block").applyInPandas(links, "a long, b long")
+                                ).withColumnRenamed("node", "key")
 
 
 def _unit_keys(words: np.ndarray, begins: np.ndarray) -> np.ndarray:

@@ -130,6 +130,24 @@ def test_passages_inside_sentences_go(spark, n):
     assert words[:34] == texts[1].split()[:34] and words[-71:] == texts[1].split()[-71:]
 
 
+def test_all_edited_copies_of_a_paragraph_go(spark, monkeypatch):
+    monkeypatch.setattr(passages, "PARAGRAPHS_PER_TILE", 32)
+    r = random.Random(6)
+    original = [f"{r.choice(WORDS)}{i}" for i in range(100)]
+    copies = []
+    for _ in range(150):  # two copies differ more from each other than from the original
+        copy = original.copy()
+        for at in r.sample(range(100), 2):
+            copy[at] = f"new{r.random()}"
+        copies.append(" ".join(copy))
+    table = spark.createDataFrame(list(enumerate([" ".join(original), *copies])), "doc_id long, text string")
+    grams = [sets(t, 5) for t in (" ".join(original), *copies)]
+    near = [i for i, g in enumerate(grams) if i and len(g & grams[0]) >= 0.8 * len(g | grams[0])]
+    left = {r["doc_id"] for r in passages.drop_repeated_passages(table).where("text <> ''").collect()}
+    # Twelve bands miss a pair at the threshold with a chance of 0.2 %.
+    assert len(near) > 100 and len(left & set(near)) <= 2 and 0 in left
+
+
 def test_mix_comes_near_its_targets_and_repeats(spark, docs):
     assert mixing.mixing_targets([100, 10, 10], [1, 2, 3]) == [60.0, 30.0, 30.0]
     table = spark.createDataFrame([(i, prose(i, 5 + i % 40), f"s{i % 3}" if i % 10 else None) for i in range(900)],
