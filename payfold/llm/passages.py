@@ -36,8 +36,8 @@ BANDS, ROWS = 12, 4
 PARAGRAPHS_PER_TILE = 2048
 #: Shorter sentences say too little on their own; they go only between repeated ones.
 LEAST_SENTENCE = 5
-#: One edited word changes five shingles, so shorter paragraphs are either equal or below 0.8.
-LEAST_PARAGRAPH = 45
+#: Shingles of a paragraph. A word added at one end of four still leaves a similarity of 0.8.
+LEAST_PARAGRAPH = 4
 #: Two texts with ANCHOR_WORDS + ANCHOR_WINDOW - 1 words in common share an anchor.
 ANCHOR_WORDS, ANCHOR_WINDOW = 20, 31
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)

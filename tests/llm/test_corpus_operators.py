@@ -148,6 +148,14 @@ def test_all_edited_copies_of_a_paragraph_go(spark, monkeypatch):
     assert len(near) > 100 and len(left & set(near)) <= 2 and 0 in left
 
 
+def test_short_paragraphs_with_an_edit_go(spark):
+    line = [f"{w}{i}" for i, w in enumerate(prose(7, 30).replace(".", "").split())]
+    texts = [" ".join(line), " ".join([*line[:-1], "other"]), " ".join(line[:8]), " ".join([*line[:8], "more"])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r["text"] for r in passages.drop_repeated_passages(table, least_words=8).collect()}
+    assert rows == {0: texts[0], 1: "", 2: texts[2], 3: ""}
+
+
 def test_mix_comes_near_its_targets_and_repeats(spark, docs):
     assert mixing.mixing_targets([100, 10, 10], [1, 2, 3]) == [60.0, 30.0, 30.0]
     table = spark.createDataFrame([(i, prose(i, 5 + i % 40), f"s{i % 3}" if i % 10 else None) for i in range(900)],
