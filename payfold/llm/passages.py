@@ -8,7 +8,8 @@ copies that were pasted into the middle of another paragraph, where no paragraph
 matches, and anchors those that begin or end inside a sentence.
 
 An anchor is a run of 20 words with the smallest hash among 31 neighbouring runs, so
-any 50 words that two documents share hold an anchor of both.
+any 50 words that two documents share hold an anchor of both. From a repeated anchor on,
+words go in both directions as long as they agree with the text of the anchor's keeper.
 
 The document with the smallest doc_id keeps a passage; the others lose it.
 """
@@ -40,6 +41,12 @@ LEAST_SENTENCE = 5
 LEAST_PARAGRAPH = 4
 #: Two texts with ANCHOR_WORDS + ANCHOR_WINDOW - 1 words in common share an anchor.
 ANCHOR_WORDS, ANCHOR_WINDOW = 20, 31
+#: Places, counted from an anchor, of the words before it and after it that a shared
+#: passage can have beyond its first and last anchor, the nearest first.
+_BEFORE = -np.arange(1, ANCHOR_WINDOW)
+_AFTER = np.arange(ANCHOR_WORDS, ANCHOR_WORDS + ANCHOR_WINDOW - 1)
+#: Anchors whose surroundings are compared at once.
+ANCHORS_AT_ONCE = 4096
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -50,7 +57,7 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     ``removed_words`` and ``kept_in`` (sorted ids of the documents that keep a
     removed passage; empty if none). A passage is a run of repeated sentences and
     lines with ``least_words`` words or more, so short common phrases stay, or a
-    repeated anchor. No 50 words in a row of a text stay if an earlier document has them. A
+    repeated anchor with the equal words around it. No 50 words in a row of a text stay if an earlier document has them. A
     full copy of an earlier document ends as an empty text. Null texts stay null.
     Columns named like the two new ones are replaced. Rows with one doc_id count as one document and never lose text to each other.
     """
@@ -61,11 +68,14 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
         _paragraph_keys, "doc_id long, key long, bands array<long>, grams array<int>"))
     same = paragraphs.select("doc_id", "key", F.col("key").alias("class")).join(
         _similar_paragraphs(paragraphs), "key", "left").select("doc_id", "key", F.coalesce("root", "class").alias("class"))
-    repeated = _later_copies(units.withColumn("class", F.col("key"))).unionByName(_later_copies(same))
-    marks = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("key", "keeper")).alias("_marks"))
+    equal = cut_lineage(_later_copies(units.withColumn("class", F.col("key"))))
+    around = cut_lineage(_keeper_surroundings(plain, equal))
+    repeated = (equal.join(broadcast_if_small(around, row_bytes=300), "key", "left")
+                .unionByName(_later_copies(same), allowMissingColumns=True))
+    marks = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("key", "keeper", "around")).alias("_marks"))
     kept = [c for c in docs.columns if c != "text"]
     marked = docs.join(marks, "doc_id", "left").select(
-        "text", "_marks.key", "_marks.keeper", F.struct(*kept).alias("_rest"))
+        "text", "_marks.key", "_marks.keeper", "_marks.around", F.struct(*kept).alias("_rest"))
     schema = f"text string, removed_words long, kept_in array<long>, _rest {marked.schema['_rest'].dataType.simpleString()}"
     return (marked.mapInArrow(_cut_passages(least_words), schema)
             .select(*(F.col("text") if c == "text" else F.col(f"_rest.`{c}`").alias(c) for c in docs.columns),
@@ -79,6 +89,30 @@ def _later_copies(units: DataFrame) -> DataFrame:
     return units.join(keepers, "class").where("doc_id > keeper").select("doc_id", "key", "keeper")
 
 
+def _keeper_surroundings(plain: DataFrame, repeated: DataFrame) -> DataFrame:
+    """(key, around) of every repeated anchor: the words around it in its keeper, one
+    row for each place with other words."""
+    wanted = (repeated.where(F.col("key").bitwiseAND(1) == 1).select(F.col("keeper").alias("doc_id"), "key").distinct()
+              .groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["keys"]
+            for lo, data, offsets in text_chunks(batch["text"]):
+                words, _, first = word_hashes(data, offsets)
+                runs, at = _runs(words, first)
+                cuts = np.searchsorted(at, first)
+                found = set()
+                for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                    here = a + np.flatnonzero(np.isin(runs[a:b], keys[lo + i].values.to_numpy()))
+                    around = _surroundings(words[first[i]:first[i + 1]], at[here] - first[i])
+                    found.update(zip(runs[here].tolist(), map(bytes, around), strict=True))
+                yield pa.record_batch({"key": pa.array([k for k, _ in found], pa.int64()),
+                                       "around": pa.array([w for _, w in found], pa.binary())})
+
+    return plain.join(wanted, "doc_id").select("text", "keys").mapInArrow(run, "key long, around binary").distinct()
+
+
 def _similar_paragraphs(paragraphs: DataFrame) -> DataFrame:
     """(key, root) of paragraphs with a similar, unequal one. All distinct paragraphs
     of a band are compared, those of a large band as pairs of tiles. Bands with the
@@ -147,6 +181,21 @@ def _runs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return mix(total[at]).view(np.int64) | 1, at
 
 
+def _surroundings(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of the words before and after the run at each of ``at``; 0 outside the text."""
+    places = at[:, None] + np.concatenate([_BEFORE, _AFTER])
+    inside = (places >= 0) & (places < len(words))
+    return np.where(inside, words[np.where(inside, places, 0)] >> np.uint64(32) | np.uint64(1), 0).astype(np.uint32)
+
+
+def _shared_around(words: np.ndarray, at: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """Places of the words next to the runs at ``at`` that agree with ``around``, without a gap."""
+    own = _surroundings(words, at)
+    same = (own == around) & (own > 0)
+    shared = np.hstack([np.logical_and.accumulate(side, 1) for side in np.split(same, [len(_BEFORE)], 1)])
+    return (at[:, None] + np.concatenate([_BEFORE, _AFTER]))[shared]
+
+
 def _anchors(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(hash of each anchor, its text). A text with fewer runs than a window has one anchor."""
     runs, at = _runs(words, first)
@@ -215,7 +264,7 @@ def _passage_words(lengths: np.ndarray, hit: np.ndarray, least_words: int) -> np
 
 
 def _cut_passages(least_words: int):
-    def cut(text: str, keys: np.ndarray, keepers: np.ndarray) -> tuple[str, int, list[int]]:
+    def cut(text: str, keys: np.ndarray, keepers: np.ndarray, around: list[bytes | None]) -> tuple[str, int, list[int]]:
         data = np.frombuffer(text.encode(), np.uint8)
         words, starts, first = word_hashes(data, np.array([0, len(data)]))
         lines, begins = _units(data, starts, first)
@@ -228,6 +277,16 @@ def _cut_passages(least_words: int):
         known = np.isin(runs, anchors)
         for j in range(ANCHOR_WORDS):
             gone[at[known] + j] = True
+        if known.any():
+            marks = np.flatnonzero(keys & 1 == 1)
+            marks = marks[np.argsort(anchors, kind="stable")]
+            texts = np.frombuffer(b"".join(around[m] for m in marks), np.uint32).reshape(len(marks), -1)
+            begin, end = (np.searchsorted(keys[marks], runs[known], side) for side in ("left", "right"))
+            places = np.repeat(at[known], end - begin)
+            which = np.arange(len(places)) + np.repeat(end - np.cumsum(end - begin), end - begin)
+            for lo in range(0, len(places), ANCHORS_AT_ONCE):
+                part = slice(lo, lo + ANCHORS_AT_ONCE)
+                gone[_shared_around(words, places[part], texts[which[part]])] = True
         if not gone.any():
             return text, 0, []
         turns = np.flatnonzero(np.append(True, gone[1:] != gone[:-1]))
@@ -238,8 +297,9 @@ def _cut_passages(least_words: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(text, 0, []) if text is None or keys is None else cut(text, np.array(keys), np.array(keepers))
-                    for text, keys, keepers in zip(*(batch[c].to_pylist() for c in ("text", "key", "keeper")), strict=True)]
+            rows = [(text, 0, []) if text is None or keys is None else cut(text, np.array(keys), np.array(keepers), around)
+                    for text, keys, keepers, around in zip(
+                        *(batch[c].to_pylist() for c in ("text", "key", "keeper", "around")), strict=True)]
             texts, removed, kept_in = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.record_batch({"text": pa.array(texts, pa.string()), "removed_words": pa.array(removed, pa.int64()),
                                    "kept_in": pa.array(kept_in, pa.list_(pa.int64())), "_rest": batch["_rest"]})

@@ -126,8 +126,8 @@ def test_passages_inside_sentences_go(spark, n):
     rows = {r["doc_id"]: r for r in passages.drop_repeated_passages(table).collect()}
     assert [rows[i]["text"] for i in (0, 2, 3)] == [texts[0], shouts, ""]
     words = rows[1]["text"].split()
-    assert rows[1]["removed_words"] >= passages.ANCHOR_WORDS and rows[1]["kept_in"] == [0]
-    assert words[:34] == texts[1].split()[:34] and words[-71:] == texts[1].split()[-71:]
+    assert rows[1]["removed_words"] == n and rows[1]["kept_in"] == [0]
+    assert words == texts[1].split()[:34] + texts[1].split()[-71:]
 
 
 def test_all_edited_copies_of_a_paragraph_go(spark, monkeypatch):
