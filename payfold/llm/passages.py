@@ -58,7 +58,7 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     removed passage; empty if none). A passage is a run of repeated sentences and
     lines with ``least_words`` words or more, so short common phrases stay, or a
     repeated anchor with the equal words around it. No 50 words in a row of a text stay if an earlier document has them. A
-    full copy of an earlier document ends as an empty text. Null texts stay null.
+    full copy of an earlier document ends as an empty text, however short it is. Null texts stay null.
     Columns named like the two new ones are replaced. Rows with one doc_id count as one document and never lose text to each other.
     """
     docs = docs.drop("removed_words", "kept_in")
@@ -154,6 +154,12 @@ def _unit_keys(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(mix(words + place), begins)).view(np.int64) & ~1
 
 
+def _text_keys(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Hash of all words of the texts that start at ``begins``, an even number other than
+    that of a line with the same words."""
+    return mix(_unit_keys(words, begins).view(np.uint64)).view(np.int64) & ~1
+
+
 def _units(data: np.ndarray, starts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First word of every line and of every sentence."""
     if not len(starts):
@@ -217,7 +223,8 @@ def _unit_and_anchor_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         for lo, data, offsets in text_chunks(batch["text"]):
             words, starts, first = word_hashes(data, offsets)
-            found = [_anchors(words, first)]
+            filled = np.flatnonzero(np.diff(first))
+            found = [_anchors(words, first), (_text_keys(words, first[filled]), filled)]
             for begins in _units(data, starts, first):
                 long = np.diff(np.append(begins, len(words))) >= LEAST_SENTENCE
                 found.append((_unit_keys(words, begins)[long], np.searchsorted(first, begins[long], "right") - 1))
@@ -287,12 +294,16 @@ def _cut_passages(least_words: int):
             for lo in range(0, len(places), ANCHORS_AT_ONCE):
                 part = slice(lo, lo + ANCHORS_AT_ONCE)
                 gone[_shared_around(words, places[part], texts[which[part]])] = True
+        whole = _text_keys(words, first[:-1]) if len(words) and not gone.all() else own[:0]
+        whole = whole[np.isin(whole, keys)]
+        if len(whole):
+            gone[:] = True
         if not gone.any():
             return text, 0, []
         turns = np.flatnonzero(np.append(True, gone[1:] != gone[:-1]))
         edges = np.append(np.where(turns == 0, 0, starts[turns]), len(data))
         left = b"".join(data[a:b].tobytes() for a, b, r in zip(edges, edges[1:], gone[turns], strict=False) if not r)
-        used = np.isin(keys, np.concatenate([own[remove], line_keys[in_line[remove]], runs[known]]))
+        used = np.isin(keys, np.concatenate([own[remove], line_keys[in_line[remove]], runs[known], whole]))
         return left.decode(), int(gone.sum()), np.unique(keepers[used]).tolist()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -156,6 +156,14 @@ def test_short_paragraphs_with_an_edit_go(spark):
     assert rows == {0: texts[0], 1: "", 2: texts[2], 3: ""}
 
 
+def test_full_copies_end_empty_whatever_their_length(spark):
+    texts = ["Short note.", "Short note.", "By me\n" + prose(8, 40), "By me\n" + prose(8, 40), "Short note.\nAnd more.", "And more."]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in passages.drop_repeated_passages(table).collect()}
+    assert [rows[i]["text"] for i in range(6)] == [texts[0], "", texts[2], "", texts[4], texts[5]]
+    assert rows[1]["kept_in"] == [0] and rows[3]["kept_in"] == [2] and rows[3]["removed_words"] == 42
+
+
 def test_mix_comes_near_its_targets_and_repeats(spark, docs):
     assert mixing.mixing_targets([100, 10, 10], [1, 2, 3]) == [60.0, 30.0, 30.0]
     table = spark.createDataFrame([(i, prose(i, 5 + i % 40), f"s{i % 3}" if i % 10 else None) for i in range(900)],
