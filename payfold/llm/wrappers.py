@@ -12,10 +12,12 @@ very many pages still has few forms, and they are counted before the shuffle.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -140,35 +142,52 @@ def _paths(items: list[list]) -> list[str]:
     return [p for body, _, _ in items for p in ([body] if isinstance(body, str) else _paths(body))]
 
 
-def article_paths(items: list[list], chars: dict[str, int], constant: set[str]) -> list[str]:
-    """Paths of a wrapper that hold the article: all inside an article or main
-    element; without one, those beside the longest texts, slots only."""
-    kept, inside = [], []
-    for path in dict.fromkeys(_paths(items)):
-        labels = [label.split(".") for label in path.split("/")]
-        start = next((i for i, label in enumerate(labels) if ARTICLE & set(label)), None)
-        page_header = any(label[0] == "header" for label in labels[:start])
-        if page_header or any(label[0] in ASIDE_ELEMENTS or ASIDE_WORDS & set(label[1:]) for label in labels):
-            continue
-        (kept if start is None else inside).append(path)
-    if inside:
-        return inside
-    slots = [p for p in kept if p not in constant] or kept
-    sizes: dict[str, int] = {}
+@lru_cache(maxsize=1 << 16)
+def _part(path: str) -> str:
+    """``article`` for a path inside an article or main element, ``aside`` for one that
+    never holds the article's text, else ``page``."""
+    labels = [label.split(".") for label in path.split("/")]
+    start = next((i for i, label in enumerate(labels) if ARTICLE & set(label)), None)
+    page_header = any(label[0] == "header" for label in labels[:start])
+    if page_header or any(label[0] in ASIDE_ELEMENTS or ASIDE_WORDS & set(label[1:]) for label in labels):
+        return "aside"
+    return "page" if start is None else "article"
+
+
+def _around(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
+def plain_bodies(chars: dict[str, int], longest: dict[str, int], constant: set[str]) -> list[list[str]]:
+    """Paths that hold the article on pages without an article or main element: one list
+    for each element around texts, slots only. First come the elements that have the
+    longest text on most pages; a page's article is in the first that it has."""
+    kept = [p for p in chars if _part(p) == "page"]
+    slots = sorted([p for p in kept if p not in constant] or kept)
+    sizes: dict[str, tuple[int, int]] = {}
     for path in slots:
-        around = path.rpartition("/")[0]
-        sizes[around] = sizes.get(around, 0) + chars.get(path, 0)
-    body = max(sizes, key=lambda a: (sizes[a], a), default="")
-    return [p for p in slots if p.rpartition("/")[0] == body or p.startswith(body + "/")]
+        pages, size = sizes.get(_around(path), (0, 0))
+        sizes[_around(path)] = pages + longest.get(path, 0), size + chars[path]
+    return [[p for p in slots if _around(p) == body or p.startswith(body + "/")]
+            for body in sorted(sizes, key=lambda a: (sizes[a], a), reverse=True)]
+
+
+def _wanted_paths(paths: set[str], article: list[str], bodies: list[list[str]]) -> set[str]:
+    """Which of a page's ``paths`` hold its article."""
+    return paths & set(article) or next((found for body in bodies if (found := paths & set(body))), set())
 
 
 def _host(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1))
 
 
+def _digest(texts: list[str]) -> int:
+    return int.from_bytes(hashlib.blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 def _forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = {"host": [], "form": [], "path": [], "chars": [], "mark": []}
+        rows = {"host": [], "form": [], "path": [], "chars": [], "mark": [], "longest": []}
         for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
             blocks = page_blocks(page or "")
             by_path: dict[str, list[str]] = {}
@@ -177,35 +196,47 @@ def _forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if blocks:
                 by_path = {"": [], **by_path}
             form = json.dumps(fold([path for path, _ in blocks]))
+            plain = not any(_part(path) == "article" for path in by_path)
+            sizes: dict[str, int] = {}
+            for path, texts in by_path.items():
+                if path and _part(path) == "page":
+                    sizes[_around(path)] = sizes.get(_around(path), 0) + sum(map(len, texts))
+            body = max(sizes, key=lambda a: (sizes[a], a), default=None)
+            lead = next((p for p in by_path if p and _part(p) == "page" and _around(p) == body), None)
             for path, texts in by_path.items():
                 rows["host"].append(host)
                 rows["form"].append(None if path else form)
                 rows["path"].append(path)
                 rows["chars"].append(sum(map(len, texts)))
-                rows["mark"].append("\n".join(texts)[:200] if path else "")
+                rows["mark"].append(_digest(["\n".join(texts)[:200]]) if path and plain else None)
+                rows["longest"].append(int(plain and path == lead))
         yield pa.record_batch({"host": pa.array(rows["host"], pa.string()), "form": pa.array(rows["form"], pa.string()),
                                "path": pa.array(rows["path"], pa.string()), "chars": pa.array(rows["chars"], pa.int64()),
-                               "mark": pa.array(rows["mark"], pa.string())})
+                               "mark": pa.array(rows["mark"], pa.int64()),
+                               "longest": pa.array(rows["longest"], pa.int64())})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper, article): each host's wrapper as a regular expression over
-    block paths, and the paths that hold the article."""
+    """(host, wrapper, article, bodies): each host's wrapper as a regular expression over
+    block paths, the paths inside article or main elements, and for pages without such
+    an element the ``plain_bodies``."""
     parts = (pages.select(_host("url").alias("host"), "html")
-             .mapInArrow(_forms, "host string, form string, path string, chars long, mark string")
+             .mapInArrow(_forms, "host string, form string, path string, chars long, mark long, longest long")
              .groupBy("host", "form", "path")
-             .agg(F.sum("chars").alias("chars"), (F.min("mark") == F.max("mark")).alias("constant")))
+             .agg(F.sum(F.when(F.col("mark").isNotNull(), F.col("chars"))).alias("chars"), F.sum("longest").alias("longest"),
+                 F.coalesce((F.min("mark") == F.max("mark")), F.lit(False)).alias("constant")))
 
     def infer(host: pd.DataFrame) -> pd.DataFrame:
         wrapper: list[list] = []
         for n, form in enumerate(sorted(host["form"].dropna(), key=lambda f: (len(f), f))):
             wrapper = align(wrapper, json.loads(form)) if n else json.loads(form)
-        chars = dict(zip(host["path"], host["chars"].astype(int), strict=True))
-        constant = set(host["path"][host["constant"]])
+        plain = host[host["chars"].notna() & (host["path"] != "")]
+        chars, longest = (dict(zip(plain["path"], plain[c].astype(int), strict=True)) for c in ("chars", "longest"))
         return pd.DataFrame({"host": host["host"].iloc[:1], "wrapper": [as_regex(wrapper)],
-                             "article": [article_paths(wrapper, chars, constant)]})
+                             "article": [[p for p in dict.fromkeys(_paths(wrapper)) if _part(p) == "article"]],
+                             "bodies": [plain_bodies(chars, longest, set(plain["path"][plain["constant"]]))]})
 
-    return parts.groupBy("host").applyInPandas(infer, "host string, wrapper string, article array<string>")
+    return parts.groupBy("host").applyInPandas(infer, "host string, wrapper string, article array<string>, bodies array<array<string>>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -217,16 +248,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     a usable url share one wrapper. Broken markup is read as far as it goes.
     """
     # Written first, so that Spark knows the size and broadcasts the wrappers only if they are small.
-    wrappers = cut_lineage(infer_wrappers(pages).select("host", "article"))
+    wrappers = cut_lineage(infer_wrappers(pages).select("host", "article", "bodies"))
     joined = (pages.select("page_id", "url", "html", _host("url").alias("host")).join(wrappers, "host", "left")
-              .select("page_id", "url", "html", "article"))
+              .select("page_id", "url", "html", "article", "bodies"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, article in zip(batch["html"].to_pylist(), batch["article"].to_pylist(), strict=True):
-                wanted = set(article or ())
-                texts.append("\n\n".join(text for path, text in page_blocks(page or "") if path in wanted))
+            for page, article, bodies in zip(*(batch[c].to_pylist() for c in ("html", "article", "bodies")), strict=True):
+                blocks = page_blocks(page or "")
+                wanted = _wanted_paths({path for path, _ in blocks}, article or [], bodies or [])
+                texts.append("\n\n".join(text for path, text in blocks if path in wanted))
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string()),
                                    "n_chars": pa.array([len(t) for t in texts], pa.int64())})
 

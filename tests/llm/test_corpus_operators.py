@@ -268,6 +268,14 @@ def test_main_text_of_pages(spark):
     assert wrappers.extract_main_text(table.limit(0)).count() == 0
 
 
+def test_pages_of_every_template_keep_their_article(spark):
+    def page(kind: str, i: int) -> str:
+        return f"<body><div class=top><p>Day {i}</p></div>{kind.format(f'<p>{prose(i, 60)}</p>')}</body>"
+    kinds = ["<article>{}</article>", "<div class=post>{}</div>", "<div class=entry>{}</div>"]
+    table = spark.createDataFrame([(i, "http://a.org", page(kinds[i % 3], i)) for i in range(9)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in wrappers.extract_main_text(table).collect()} == {i: prose(i, 60) for i in range(9)}
+
+
 def test_wrapper_folds_repeats_and_marks_options():
     first, second = wrappers.fold(list("habbabbbf")), wrappers.fold(list("habf"))
     assert wrappers.as_regex(first) == "<h> (<a> <b>+)+ <f>"
