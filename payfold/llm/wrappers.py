@@ -187,7 +187,7 @@ def _digest(texts: list[str]) -> int:
 
 def _forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = {"host": [], "form": [], "path": [], "chars": [], "mark": [], "longest": []}
+        rows = {"host": [], "form": [], "path": [], "chars": [], "mark": [], "page": [], "longest": []}
         for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
             blocks = page_blocks(page or "")
             by_path: dict[str, list[str]] = {}
@@ -203,28 +203,30 @@ def _forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     sizes[_around(path)] = sizes.get(_around(path), 0) + sum(map(len, texts))
             body = max(sizes, key=lambda a: (sizes[a], a), default=None)
             lead = next((p for p in by_path if p and _part(p) == "page" and _around(p) == body), None)
+            whole = _digest([text for path, text in blocks if _part(path) == "page"]) if plain else None
             for path, texts in by_path.items():
                 rows["host"].append(host)
                 rows["form"].append(None if path else form)
                 rows["path"].append(path)
                 rows["chars"].append(sum(map(len, texts)))
-                rows["mark"].append(_digest(["\n".join(texts)[:200]]) if path and plain else None)
+                rows["mark"].append(_digest(texts) if path and plain else None)
+                rows["page"].append(whole if path else None)
                 rows["longest"].append(int(plain and path == lead))
         yield pa.record_batch({"host": pa.array(rows["host"], pa.string()), "form": pa.array(rows["form"], pa.string()),
                                "path": pa.array(rows["path"], pa.string()), "chars": pa.array(rows["chars"], pa.int64()),
-                               "mark": pa.array(rows["mark"], pa.int64()),
+                               "mark": pa.array(rows["mark"], pa.int64()), "page": pa.array(rows["page"], pa.int64()),
                                "longest": pa.array(rows["longest"], pa.int64())})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """(host, wrapper, article, bodies): each host's wrapper as a regular expression over
     block paths, the paths inside article or main elements, and for pages without such
-    an element the ``plain_bodies``."""
+    an element the ``plain_bodies``. A text is constant if pages that differ have it."""
     parts = (pages.select(_host("url").alias("host"), "html")
-             .mapInArrow(_forms, "host string, form string, path string, chars long, mark long, longest long")
+             .mapInArrow(_forms, "host string, form string, path string, chars long, mark long, page long, longest long")
              .groupBy("host", "form", "path")
              .agg(F.sum(F.when(F.col("mark").isNotNull(), F.col("chars"))).alias("chars"), F.sum("longest").alias("longest"),
-                 F.coalesce((F.min("mark") == F.max("mark")), F.lit(False)).alias("constant")))
+                 F.coalesce((F.min("mark") == F.max("mark")) & (F.min("page") < F.max("page")), F.lit(False)).alias("constant")))
 
     def infer(host: pd.DataFrame) -> pd.DataFrame:
         wrapper: list[list] = []

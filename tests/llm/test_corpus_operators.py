@@ -276,6 +276,15 @@ def test_pages_of_every_template_keep_their_article(spark):
     assert {r["page_id"]: r["text"] for r in wrappers.extract_main_text(table).collect()} == {i: prose(i, 60) for i in range(9)}
 
 
+def test_only_texts_of_several_articles_are_constant(spark):
+    opening, table_text = prose(50, 80), prose(51, 20)
+    pages = [f"<div class=post><p>{opening} {prose(i, 30)}</p><h6>Same line</h6><h2>Part {i}</h2>"
+             + f"<table><tr><td>{table_text}</table>" * (i == 2) + "</div>" for i in range(4)]
+    table = spark.createDataFrame([(i, "http://a.org", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    texts = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(table).collect()}
+    assert texts == {i: "\n\n".join([f"{opening} {prose(i, 30)}", f"Part {i}"] + [table_text] * (i == 2)) for i in range(4)}
+
+
 def test_wrapper_folds_repeats_and_marks_options():
     first, second = wrappers.fold(list("habbabbbf")), wrappers.fold(list("habf"))
     assert wrappers.as_regex(first) == "<h> (<a> <b>+)+ <f>"
