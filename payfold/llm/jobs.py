@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payfold.llm import (jaccard_join, mixing, near_vectors, passages, pieces, quality, sharding,
-                         vector_search, wrappers)
+from payfold.llm import (jaccard_join, mixing, near_vectors, passages, phrases, pieces, quality, sharding,
+                         token_alignment, toxicity, vector_search, wrappers)
+from payfold.session import cut_lineage
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +70,26 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages that an earlier document has."""
     return passages.drop_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, with a hash of its groups."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    aligned = token_alignment.align_tokenizers(docs, tokenizer, piece_model())
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    digests = cut_lineage(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"))
+    return token_alignment.link_strengths(digests).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt without the held-out fifth."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.toxicity_scores(docs, _table(spark, folder, "labels")).select(
+        "doc_id", quality.held_out().alias("held_out"), "score", "predicted")
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words of every language."""
+    return phrases.collocations(_table(spark, folder, "documents"), longest=3, min_count=10, top=2000)
