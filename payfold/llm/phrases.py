@@ -25,7 +25,7 @@ from payfold.llm.words import mix, text_chunks, word_hashes
 from payfold.session import cut_lineage
 
 #: Words of a shard, beyond its last text: bounds the memory of a task.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 1_000_000
 #: The bitmap has 2 ** 27 bits, 16 MB. More candidates than bits cost time, not exactness.
 FILTER_BITS = 27
 #: Signs that end a piece; a phrase lies within one.
