@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -88,10 +87,11 @@ class Aligner:
     def __init__(self, tokenizer_json: str, model: bytes):
         (self.encode_a, self.bytes_a), (self.encode_b, self.bytes_b) = _encoders(tokenizer_json, model)
         self.length_a, self.length_b = self.bytes_a.counts.tolist(), self.bytes_b.counts.tolist()
-        self.known: dict[tuple[tuple[int, ...], tuple[int, ...]], tuple[str, tuple[int, ...]]] = {}
+        #: Ids of both sides, as bytes, and what ``align_window`` makes of them.
+        self.known: dict[bytes, tuple[str, bytes]] = {}
 
-    def align_window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, tuple[int, ...]]:
-        """(groups as text, links) of two id sequences that spell the same bytes."""
+    def align_window(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
+        """(groups as text, links as 64-bit integers) of two id sequences that spell the same bytes."""
         groups, links, i, j, k, m = [], [], 0, 0, 0, 0
         end_a, end_b = self.length_a[a[0]], self.length_b[b[0]]
         while True:
@@ -106,35 +106,37 @@ class Aligner:
                 groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
                 links.append(a[k - 1] << 32 | b[m - 1])
                 if k == len(a):
-                    return ";".join(groups), tuple(links)
+                    return ";".join(groups), np.array(links, np.int64).tobytes()
                 i, j = k, m
                 end_a, end_b = end_a + self.length_a[a[k]], end_b + self.length_b[b[m]]
 
-    def align(self, data: bytes) -> tuple[int, int, str, list[int]]:
+    def align(self, data: bytes) -> tuple[int, int, str, bytes]:
         """(tokens of A, tokens of B, groups as text, links) of a text in UTF-8."""
         if not data:
-            return 0, 0, "", []
+            return 0, 0, "", b""
         if len(self.known) > WINDOWS_KEPT:
             self.known.clear()
         text = data.decode()
         ids_a, ids_b = self.encode_a(" " + text), self.encode_b(text)
         a, b = np.array(ids_a, np.int32), np.array(ids_b, np.int32)
         if not self.bytes_a.joined(a) == self.bytes_b.joined(b) == b" " + data:
-            return 0, 0, "", []
+            return 0, 0, "", b""
         begins_a, begins_b = self.bytes_a.begins(a), self.bytes_b.begins(b)
         anchors = np.intersect1d(begins_a[self.bytes_a.opens_with_space[a]],
                                  begins_b[self.bytes_b.opens_with_space[b]], assume_unique=True)
         cuts_a = [*np.searchsorted(begins_a, anchors).tolist(), len(a)]
         cuts_b = [*np.searchsorted(begins_b, anchors).tolist(), len(b)]
+        # The ids of B are marked, so no two windows have the same bytes.
+        raw_a, raw_b = a.tobytes(), (b | 1 << 30).tobytes()
         known, groups, links = self.known, [], []
         for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:], strict=False):
-            window = tuple(ids_a[i:k]), tuple(ids_b[j:m])
+            window = raw_a[4 * i:4 * k] + raw_b[4 * j:4 * m]
             found = known.get(window)
             if found is None:
-                found = known[window] = self.align_window(*window)
+                found = known[window] = self.align_window(ids_a[i:k], ids_b[j:m])
             groups.append(found[0])
-            links += found[1]
-        return len(a), len(b), ";".join(groups), links
+            links.append(found[1])
+        return len(a), len(b), ";".join(groups), b"".join(links)
 
 
 def align_tokenizers(docs: DataFrame, tokenizer_path: str, model_path: str) -> DataFrame:
@@ -164,8 +166,8 @@ def align_tokenizers(docs: DataFrame, tokenizer_path: str, model_path: str) -> D
                 raw = data.tobytes()
                 n_a, n_b, groups, links = zip(*(aligner.align(raw[i:j]) for i, j in zip(
                     offsets.tolist(), offsets[1:].tolist(), strict=False)), strict=True)
-                sizes = np.array([len(x) for x in links])
-                flat = np.fromiter(chain.from_iterable(links), np.int64, sizes.sum())
+                sizes = np.array([len(x) // 8 for x in links])
+                flat = np.frombuffer(b"".join(links), np.int64)
                 yield pa.record_batch({
                     "_row": batch["_row"].slice(lo, len(n_a)), "n_a": pa.array(n_a, pa.int64()),
                     "n_b": pa.array(n_b, pa.int64()), "n_groups": pa.array(sizes, pa.int64()),
