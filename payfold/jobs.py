@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from payfold.model import TABLE_NAMES, read_payroll, read_table
 from payfold.plans import bundles, catalog, changes, reports, uploads
-from payfold.session import cut_lineage, fresh_folder, staging
+from payfold.session import cut_lineage, fresh_folder, shared_root, staging
 from payfold.sources import tables
 from payfold.sources.csv import load_csv_replace
+from payfold.sources.user_tables import UserTables
 
 logger = logging.getLogger(__name__)
 
@@ -411,25 +412,77 @@ def sql_parameters(spark: SparkSession, path: str, bound: int = 300000) -> DataF
 
 
 def sql_query(spark: SparkSession, path: str, statement: str = DEPARTMENT_TITLE_PAY_SQL) -> DataFrame:
+    """The rows of a user's statement, or the number of rows that it wrote."""
     catalog.register_payroll(spark, _payroll(spark, path))
     return catalog.run_statement(spark, statement)
 
 
-def sql_create_table(spark: SparkSession, path: str, name: str = "department_pay") -> DataFrame:
+def _user_tables(spark: SparkSession, tables_dir: str | None) -> UserTables:
+    return UserTables(spark, tables_dir or f"{shared_root(spark)}/user-tables")
+
+
+def sql_create_table(spark: SparkSession, path: str, name: str = "department_pay",
+                     tables_dir: str | None = None) -> DataFrame:
     """Keep a query result as a table for later queries and export, in place of an
-    earlier table of that name."""
+    earlier table of that name. Later sessions that name ``tables_dir`` find it there;
+    without one it lasts as long as the session."""
     catalog.register_payroll(spark, _payroll(spark, path))
-    catalog.drop_user_table(spark, name)
-    return catalog.create_user_table(spark, name, DEPARTMENT_PAY_SQL, fresh_folder(spark, name))
+    mine = _user_tables(spark, tables_dir)
+    mine.run(f"DROP TABLE IF EXISTS `{name}`")
+    mine.run(f"CREATE TABLE `{name}` AS {DEPARTMENT_PAY_SQL}")
+    return mine.tables()[name]
 
 
-def saved_query_result(spark: SparkSession, path: str, name: str = "salary_review") -> DataFrame:
-    """Keep the best-paid workers as a user table, add the lowest-paid, read it back."""
+def saved_query_result(spark: SparkSession, path: str, name: str = "salary_review",
+                       tables_dir: str | None = None) -> DataFrame:
+    """Keep the best-paid workers as a user table, add the lowest-paid, read it back.
+    ``tables_dir`` is as in ``sql_create_table``."""
     catalog.register_payroll(spark, _payroll(spark, path))
-    catalog.drop_user_table(spark, name)
-    catalog.create_user_table(spark, name, "SELECT * FROM worker WHERE salary > 100000", fresh_folder(spark, name))
-    catalog.insert_into(spark, name, "SELECT * FROM worker WHERE salary < 50000")
-    return spark.table(name)
+    mine = _user_tables(spark, tables_dir)
+    mine.run(f"DROP TABLE IF EXISTS `{name}`")
+    mine.run(f"CREATE TABLE `{name}` AS SELECT * FROM worker WHERE salary > 100000")
+    added = mine.run(f"INSERT INTO `{name}` SELECT * FROM worker WHERE salary < 50000").first()["affected_rows"]
+    logger.info("%d rows added to %s", added, name)
+    return mine.run(f"SELECT * FROM `{name}`")
+
+
+#: A year-end round: those without a bonus yet, then everyone whom a change names.
+BONUS_ROUND_SQL = (
+    """SELECT worker_id AS worker_ref_id, 1000 AS bonus_amount, TIMESTAMP_NTZ '2026-12-31' AS bonus_date
+       FROM worker LEFT ANTI JOIN bonus ON worker_id = worker_ref_id""",
+    """SELECT DISTINCT worker_id AS worker_ref_id, 500 AS bonus_amount, TIMESTAMP_NTZ '2026-12-31' AS bonus_date
+       FROM worker_change""",
+    """SELECT DISTINCT worker_id AS worker_ref_id, 500 AS bonus_amount, TIMESTAMP_NTZ '2026-12-31' AS bonus_date
+       FROM worker_change LEFT SEMI JOIN worker USING (worker_id)""",
+)
+
+
+def pay_bonus_round(spark: SparkSession, path: str, queries: tuple[str, ...] = BONUS_ROUND_SQL,
+                    out_dir: str | None = None) -> DataFrame:
+    """Add the rows of each query to the bonus table, in order; each sees what the ones
+    before left. A query with a row that breaks a rule adds none, and the next one runs.
+
+    Writes the new bonus table and, as ``statements``, the affected rows or the error of
+    each query under ``out_dir``. Returns every worker's bonus rows and total."""
+    folder = out_dir or fresh_folder(spark, "bonus-round")
+    payroll = _payroll(spark, path)
+    read_table(spark, path, "worker_change").createOrReplaceTempView("worker_change")
+    outcomes = []
+    with staging(spark):
+        for number, query in enumerate(queries, 1):
+            catalog.register_payroll(spark, payroll)
+            try:
+                payroll, affected = catalog.insert_bonuses(payroll, catalog.run_statement(spark, query))
+                outcomes.append((number, affected, None))
+            except ValueError as refused:
+                outcomes.append((number, None, str(refused)))
+        bonus = tables.publish_table(payroll.bonus, folder, "bonus")
+    tables.publish_table(spark.createDataFrame(outcomes, "statement int, affected_rows bigint, error string"), folder, "statements")
+    return reports.bonus_rows_by_worker(payroll.worker, bonus)
+
+
+def find_workers(spark: SparkSession, path: str, name_like: str = "zo_ %", department_unlike: str = "op%") -> DataFrame:
+    return reports.find_workers(_payroll(spark, path).worker, name_like, department_unlike)
 
 
 def update_where(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
@@ -458,11 +511,12 @@ def bonus_by_title_held(spark: SparkSession, path: str) -> DataFrame:
     return reports.bonus_by_title_held(payroll.bonus, payroll.title)
 
 
-def export_tables(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
-    """Write every user table as JSON records to its own folder under
-    ``out_dir`` and return ``(table_name, record)`` read from those files."""
-    catalog.register_payroll(spark, _payroll(spark, path))
-    frames = {n: spark.table(f"`{n}`") for n in catalog.user_tables(spark)}
+def export_tables(spark: SparkSession, path: str, out_dir: str | None = None,
+                  tables_dir: str | None = None) -> DataFrame:
+    """Write the payroll tables and every table that users made, in this session or under
+    ``tables_dir``, as JSON records to its own folder under ``out_dir``. Returns
+    ``(table_name, record)`` read from those files."""
+    frames = {**_user_tables(spark, tables_dir).tables(), **_payroll(spark, path).tables()}
     return tables.write_json_folders(spark, frames, out_dir or fresh_folder(spark, "export"),
                                      catalog.JSON_OPTIONS)
 

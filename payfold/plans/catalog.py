@@ -1,16 +1,18 @@
 """Ad hoc SQL over the payroll tables, user tables, row counts and JSON export.
 
 The payroll tables are exposed to Spark SQL as views named ``worker``,
-``bonus`` and ``title``; any statement Spark SQL accepts can then be run,
-including ``CREATE TABLE ... AS SELECT`` and ``DROP TABLE`` for user tables.
+``bonus`` and ``title``; any statement Spark SQL accepts can then be run.
+``payfold.sources.user_tables`` keeps the tables that users make that way.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payfold.model import Payroll
+from payfold.model import BONUS_SCHEMA, Payroll, conform
 from payfold.operators.relational import anti_join_keys
 from payfold.session import cut_lineage
 
@@ -30,15 +32,17 @@ def run_statement(spark: SparkSession, statement: str, args=None) -> DataFrame:
     """Run one SQL statement and return its rows.
 
     Positional ``?`` markers bind ``args`` in order (named ``:name`` markers bind
-    a dict). Blank text is rejected. Statements without a result set (DDL and
-    writes) run eagerly and return a one-row ``(statement_done)`` frame.
+    a dict). Blank text is rejected. Writes and other statements without a result set
+    run at once and return one row with ``affected_rows``: the rows that an insert wrote,
+    as Spark counted them while writing, or NULL for statements that count none.
     """
     if not statement or not statement.strip():
         raise ValueError("SQL statement cannot be empty")
     result = spark.sql(statement, args=args)
     if result.columns:
         return result
-    return spark.range(1).select(F.lit(True).alias("statement_done"))
+    written = result._jdf.queryExecution().commandExecuted().commandPhysicalPlan().metrics().get("numOutputRows")
+    return spark.range(1).select(F.lit(written.get().value() if written.isDefined() else None).cast("bigint").alias("affected_rows"))
 
 
 def salary_above(spark: SparkSession, payroll: Payroll, bound: int = 300000) -> DataFrame:
@@ -47,18 +51,21 @@ def salary_above(spark: SparkSession, payroll: Payroll, bound: int = 300000) ->
     return run_statement(spark, "SELECT * FROM worker WHERE salary > ?", args=[bound])
 
 
-def create_user_table(spark: SparkSession, name: str, query: str, folder: str) -> DataFrame:
-    """Keep a query result as a user table, stored as Parquet in ``folder``, and return it."""
-    run_statement(spark, f"CREATE TABLE `{name}` USING parquet LOCATION '{folder}' AS {query}")
-    return spark.table(f"`{name}`")
-
+def insert_bonuses(payroll: Payroll, rows: DataFrame) -> tuple[Payroll, int]:
+    """The tables with ``rows`` added to the bonus table, and how many they are.
 
-def insert_into(spark: SparkSession, name: str, query: str) -> int:
-    """Add a query's rows to a user table and return how many they are. They are
-    written once and read back, so the count is that of the rows added."""
-    rows = cut_lineage(run_statement(spark, query))
-    rows.write.insertInto(f"`{name}`")
-    return rows.count()
+    The rows are computed once. Raises ``ValueError``, and adds none of them, if any has a
+    NULL or names a worker who is not in the worker table.
+    """
+    added = cut_lineage(conform(rows, BONUS_SCHEMA))
+    missing = F.greatest(*(F.col(c).isNull() for c in added.columns))
+    count, nulls = added.agg(F.count(F.lit(1)), F.count_if(missing)).first()
+    if nulls:
+        raise ValueError(f"{nulls} of {count} rows have a NULL")
+    strangers = anti_join_keys(added.select("worker_ref_id").distinct(), "worker_ref_id", payroll.worker, "worker_id").count()
+    if strangers:
+        raise ValueError(f"the rows name {strangers} ids that no worker has")
+    return replace(payroll, bonus=payroll.bonus.unionByName(added)), count
 
 
 def update_where(payroll: Payroll, condition: Column, values: dict[str, Column]) -> tuple[DataFrame, int]:
@@ -100,14 +107,6 @@ def delete_where(payroll: Payroll, condition: Column) -> tuple[Payroll, DataFram
     return left, removed
 
 
-def drop_user_table(spark: SparkSession, name: str) -> None:
-    if spark.catalog.tableExists(name):
-        if any(t.name == name and t.isTemporary for t in spark.catalog.listTables()):
-            spark.catalog.dropTempView(name)
-        else:
-            run_statement(spark, f"DROP TABLE IF EXISTS `{name}`")
-
-
 def table_counts(payroll: Payroll) -> DataFrame:
     """Row count of each payroll table, repeats counted."""
     parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
@@ -121,8 +120,7 @@ def row_counts(payroll: Payroll, source_batch_id: int | None) -> DataFrame:
 
 
 def user_tables(spark: SparkSession) -> list[str]:
-    """Names of every table and view in the current catalog and database,
-    including those created by users."""
+    """Names of every table and view in the current catalog and database."""
     return sorted({t.name for t in spark.catalog.listTables()})
 
 

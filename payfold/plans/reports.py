@@ -19,6 +19,8 @@ Conventions shared by every report:
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -370,12 +372,16 @@ def current_title(title: DataFrame) -> DataFrame:
 def employee_directory(worker: DataFrame, bonus: DataFrame, title: DataFrame,
                        default_title: str = DEFAULT_TITLE) -> DataFrame:
     """One row per worker and distinct title with pay, bonus totals, joining
-    date and whether the title was defaulted.
+    date and whether the title was defaulted, by worker and title.
 
     A title held ``m`` times multiplies the worker's bonus sum and count by
     ``m``, as a join of both child tables would. ``is_title_defaulted`` is 1
     only when the worker has no title row; a stored default title gives 0.
     """
+    return _directory_rows(worker, bonus, title, default_title).orderBy("worker_id", "title")
+
+
+def _directory_rows(worker: DataFrame, bonus: DataFrame, title: DataFrame, default_title: str) -> DataFrame:
     totals = bonus_per_worker(bonus)
     titled = _titled_workers(worker, title, default_title)
     joined = titled.join(totals, "worker_id", "left")
@@ -394,12 +400,36 @@ def employee_directory(worker: DataFrame, bonus: DataFrame, title: DataFrame,
 def earnings_leaderboard(worker: DataFrame, bonus: DataFrame, title: DataFrame,
                          default_title: str = DEFAULT_TITLE) -> DataFrame:
     """Every worker and title by total earnings, highest first, unlimited."""
-    rows = employee_directory(worker, bonus, title, default_title)
+    rows = _directory_rows(worker, bonus, title, default_title)
     return (rows.select("worker_id", "full_name", "department", "title", "salary",
                         "total_bonus", "total_earnings")
                 .orderBy(F.col("total_earnings").desc(), "worker_id", "title"))
 
 
+def bonus_rows_by_worker(worker: DataFrame, bonus: DataFrame) -> DataFrame:
+    """(worker_id, bonus_rows, total_bonus) of every worker, zeros without a bonus."""
+    zero = F.lit(0).cast("bigint")
+    return worker.select("worker_id").join(bonus_per_worker(bonus), "worker_id", "left").select(
+        "worker_id", F.coalesce("bonus_count", zero).alias("bonus_rows"), F.coalesce("bonus_sum", zero).alias("total_bonus"))
+
+
+def find_workers(worker: DataFrame, name_like: str, department_unlike: str) -> DataFrame:
+    """Workers whose full name matches one pattern and whose department does not match another.
+
+    ``%`` stands for any run of characters and ``_`` for one; all others stand for
+    themselves. The case of A to Z plays no part, that of other letters does.
+    """
+    capitals, small = string.ascii_uppercase, string.ascii_lowercase
+
+    def matches(column: str, pattern: str):
+        # A backslash escapes in LIKE unless doubled.
+        plain = pattern.translate(str.maketrans(capitals, small)).replace("\\", "\\\\")
+        return F.translate(column, capitals, small).like(plain)
+
+    return (worker.select("worker_id", full_name().alias("full_name"), "department")
+            .where(matches("full_name", name_like) & ~matches("department", department_unlike)))
+
+
 # ---------------------------------------------------------------------------
 # Approximate reports
 # ---------------------------------------------------------------------------

@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from payfold import jobs
 from payfold.model import read_payroll
 from payfold.plans import bundles, catalog, reports
 from payfold.plans.catalog_sql import CATALOG_SQL
+from payfold.sources.user_tables import UserTables
 
 from payroll_support import assert_same_rows, duck, rows_of, scale_dir
 
@@ -36,19 +38,75 @@ def test_blank_statement_is_rejected(spark):
         catalog.run_statement(spark, "   ")
 
 
-def test_user_table_is_created_exported_and_dropped(spark, tmp_path):
+def test_writes_report_their_rows_and_run_once(spark, tmp_path):
+    spark.range(10).createOrReplaceTempView("ten")
+    mine = UserTables(spark, str(tmp_path))
+    mine.run("CREATE TABLE numbers AS SELECT id FROM ten WHERE id < 3")
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            runs.add(batch.num_rows)
+            yield batch
+
+    spark.range(7).mapInArrow(counted, "id long").createOrReplaceTempView("seven")
+    assert [tuple(r) for r in mine.run("INSERT INTO numbers SELECT id FROM seven").collect()] == [(7,)]
+    assert runs.value == 7
+    assert mine.run("INSERT INTO numbers SELECT id FROM ten WHERE id > 99").first()["affected_rows"] == 0
+    assert mine.run("DROP TABLE numbers").first()["affected_rows"] is None
+
+
+def test_user_tables_outlive_their_session(spark, tmp_path):
+    read_payroll(spark, scale_dir("sf0.001")).worker.createOrReplaceGlobalTempView("staff")
+    first = UserTables(spark, str(tmp_path))
+    first.run("CREATE TABLE pay AS SELECT department, sum(salary) AS total FROM global_temp.staff GROUP BY department")
+    first.run("CREATE TABLE scrap AS SELECT 1 AS one, CAST(NULL AS STRING) AS nothing")
+    later = UserTables(spark.newSession(), str(tmp_path))
+    assert sorted(later.tables()) == ["pay", "scrap"]
+    assert_same_rows(rows_of(later.tables()["pay"]), rows_of(first.tables()["pay"]))
+    later.run("INSERT INTO pay VALUES ('Annex', 5)")
+    later.run("DROP TABLE scrap")
+    later.run("CREATE TABLE scrap AS SELECT 2 AS two")  # again, with other columns
+    records = jobs.export_tables(spark, scale_dir("sf0.001"), str(tmp_path / "export"), str(tmp_path))
+    assert records.where("table_name = 'pay' and record like '%Annex%'").count() == 1
+    assert [json.loads(r["record"]) for r in records.where("table_name = 'scrap'").collect()] == [{"two": 2}]
+    assert UserTables(spark.newSession(), str(tmp_path)).tables()["scrap"].columns == ["two"]
+
+
+def test_failed_statement_leaves_no_table(spark, tmp_path):
+    mine = UserTables(spark, str(tmp_path))
+    before = spark.catalog.currentDatabase()
+    with pytest.raises(AnalysisException):
+        mine.run("CREATE TABLE broken AS SELECT nothing FROM nowhere")
+    assert spark.catalog.currentDatabase() == before
+    assert UserTables(spark, str(tmp_path)).tables() == {}
+
+
+def test_bonus_round_refuses_whole_statements(spark, tmp_path):
+    path = scale_dir("sf0.001")
+    stored = read_payroll(spark, path)
+    rows = {r["worker_id"]: r for r in jobs.pay_bonus_round(spark, path, out_dir=str(tmp_path)).collect()}
+    known = {r[0] for r in stored.worker.select("worker_id").collect()}
+    assert rows.keys() == known
+    changed = {r[0] for r in spark.read.parquet(f"{path}/worker_change.parquet").select("worker_id").collect()}
+    before = {}
+    for worker, amount, _ in stored.bonus.collect():
+        n, total = before.get(worker, (0, 0))
+        before[worker] = n + 1, total + amount
+    for i in known:
+        n, total = before.get(i, (1, 1000))
+        assert (rows[i]["bonus_rows"], rows[i]["total_bonus"]) == (n + (i in changed), total + 500 * (i in changed))
+    first, second, third = spark.read.parquet(str(tmp_path / "statements")).orderBy("statement").collect()
+    assert first["affected_rows"] == len(known - before.keys()) and third["affected_rows"] == len(known & changed)
+    assert changed - known and second["affected_rows"] is None and "no worker has" in second["error"]
+
+
+def test_bonus_rows_with_nulls_are_refused(spark):
     payroll = read_payroll(spark, scale_dir("sf0.001"))
-    catalog.register_payroll(spark, payroll)
-    kept = catalog.create_user_table(spark, "pay_by_department",
-                                     "SELECT department, sum(salary) AS total FROM worker GROUP BY department",
-                                     str(tmp_path / "kept"))
-    try:
-        assert "pay_by_department" in catalog.user_tables(spark)
-        exported = catalog.export_records(spark).where("table_name = 'pay_by_department'")
-        assert exported.count() == kept.count()
-    finally:
-        catalog.drop_user_table(spark, "pay_by_department")
-    assert "pay_by_department" not in catalog.user_tables(spark)
+    row = payroll.worker.limit(1).selectExpr("worker_id AS worker_ref_id", "CAST(NULL AS BIGINT) AS bonus_amount",
+                                             "joining_date AS bonus_date")
+    with pytest.raises(ValueError, match="NULL"):
+        catalog.insert_bonuses(payroll, row)
 
 
 def test_export_round_trips_every_row(spark):

@@ -106,8 +106,7 @@ def test_company_kpis_and_department_bonus(sample):
 def test_directory(sample):
     p = sample[1]
     rows = reports.employee_directory(p.worker, p.bonus, p.title).collect()
-    assert len(rows) == 16
-    rows.sort(key=lambda r: r["worker_id"])
+    assert [r["worker_id"] for r in rows] == list(range(1, 17))
     assert [r["worker_id"] for r in rows if r["is_title_defaulted"] == 1] == list(range(9, 17))
     assert [r["bonus_count"] for r in rows[:4]] == [2, 2, 1, 0]
     leaders = [r["worker_id"] for r in reports.earnings_leaderboard(p.worker, p.bonus, p.title).collect()]

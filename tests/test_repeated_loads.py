@@ -77,7 +77,6 @@ def test_saved_result_is_kept_and_grows(spark):
         saved = jobs.saved_query_result(spark, path)
         expected = read_payroll(spark, path).worker.where("salary > 100000 or salary < 50000")
         assert_same_rows(rows_of(saved), rows_of(expected))
-    catalog.drop_user_table(spark, "salary_review")
 
 
 def test_upload_diff_counts_only_stored_workers(spark):

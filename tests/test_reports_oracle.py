@@ -19,3 +19,25 @@ def test_report_matches_reference_sql(spark, name, scale):
     cols, expected = duck(path, REPORT_SQL[name])
     assert result.columns == cols
     assert_same_rows(rows_of(result), expected, name)
+
+
+#: Columns that each report is ordered by; a minus sign means descending.
+ORDERS = {
+    "avg_salary_by_department": ("-avg_salary", "department"),
+    "department_bonus": ("-total_bonus", "department"),
+    "department_summary": ("-worker_count", "department"),
+    "earnings_leaderboard": ("-total_earnings", "worker_id", "title"),
+    "employee_directory": ("worker_id", "title"),
+    "headcount_by_department": ("-worker_count", "department"),
+    "shared_salaries": ("-salary",),
+    "top_earner_by_department": ("department", "worker_id"),
+    "top_title_by_department": ("department", "title"),
+}
+
+
+@pytest.mark.parametrize("name", ORDERS)
+def test_reports_come_in_order(spark, name):
+    def key(row):
+        return [-row[c[1:]] if c[0] == "-" else v.encode() if isinstance(v := row[c], str) else v for c in ORDERS[name]]
+    rows = getattr(jobs, name)(spark, scale_dir("odd")).collect()
+    assert len(rows) > 1 and rows == sorted(rows, key=key)
