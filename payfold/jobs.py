@@ -12,11 +12,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payfold.model import TABLE_NAMES, read_payroll, read_table
+from payfold.model import TABLE_NAMES, WORKER_SCHEMA, read_payroll, read_table
 from payfold.plans import bundles, catalog, changes, reports, uploads
 from payfold.session import cut_lineage, fresh_folder, shared_root, staging
 from payfold.sources import tables
-from payfold.sources.csv import load_csv_replace
+from payfold.sources.csv import load_csv_replace, read_csv_lines
 from payfold.sources.user_tables import UserTables
 
 logger = logging.getLogger(__name__)
@@ -263,6 +263,17 @@ def directory_after_reload(spark: SparkSession, path: str, csv_dir: str, out_dir
     return reports.employee_directory(current.worker, current.bonus, current.title)
 
 
+def load_worker_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load CSV files whose quoted fields may hold line breaks as a worker table, write it
+    under ``out_dir`` and return it. Raises ``ValueError`` if a line breaks a rule."""
+    lines = cut_lineage(uploads.clean_worker_lines(read_csv_lines(spark, csv_path, "worker", multi_line=True)))
+    rows, valid, ids = lines.agg(F.count(F.lit(1)), F.count_if("valid"), F.count_distinct("worker_id")).first()
+    if rows > min(valid, ids):
+        raise ValueError(f"of {rows} lines, {rows - valid} have a missing or unreadable field; there are {ids} different ids")
+    logger.info("%d workers loaded", rows)
+    return tables.publish_table(lines.select(*WORKER_SCHEMA.names), out_dir or fresh_folder(spark, "worker-csv"), "worker")
+
+
 def load_replace(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Try each batch as a full replacement and publish the last valid one as the
     next version under ``out_dir``, all three tables together. Without a valid batch

@@ -10,7 +10,7 @@ table with no lines.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,12 +26,12 @@ def read_csv_lines(spark: SparkSession, path: str, table: str, batch_id: int = 1
     ``(batch_id, upload_file, line_no, fields...)``.
 
     ``line_no`` is a row key that increases in file order (it is not the
-    physical line number). ``multi_line`` allows newlines inside quoted
-    fields, at the cost of reading each file in one task.
+    physical line number). ``multi_line`` allows line breaks inside quoted
+    fields, at the cost of a shuffle; they all become line feeds.
     """
     fields = UPLOAD_FIELDS[table]
     try:
-        df = (spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line,
+        df = (spark.read.options(header=True, escape='"', enforceSchema=False,
                                  encoding="UTF-8", ignoreLeadingWhiteSpace=False,
                                  ignoreTrailingWhiteSpace=False).csv(path))
     except AnalysisException as exc:
@@ -44,13 +44,51 @@ def read_csv_lines(spark: SparkSession, path: str, table: str, batch_id: int = 1
     missing = [f for f in fields if f not in by_name]
     if missing:
         raise ValueError(f"{path}: header lacks {missing}")
+    place = F.input_file_name(), F.monotonically_increasing_id() + 2
+    if multi_line:
+        names = ", ".join(f"`{c.replace('`', '``')}` string" for c in df.columns)
+        df = csv_records(spark, path).select("file", "line", F.from_csv("record", names, {
+            "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}).alias("_fields")
+        ).select("file", "line", *(F.col("_fields").getField(c).alias(c) for c in df.columns))
+        place = F.col("file"), F.col("line") + 1
     return df.select(
         F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.input_file_name().alias("upload_file"),
-        (F.monotonically_increasing_id() + 2).alias("line_no"),
+        place[0].alias("upload_file"), place[1].alias("line_no"),
         *[F.col(f"`{by_name[f]}`").cast(T.StringType()).alias(f) for f in fields])
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """(file, line, record) of every record below the header of each file, where a record may span lines.
+
+    A line begins a record if the quotes before it in the file are even in number, as
+    quotes inside a field are doubled. Each block of a file counts its own lines; running
+    sums over one row a block then say how many quotes, and which open record, precede it.
+    So no task reads more than a block. Line breaks inside a record become line feeds, and
+    blank records are left out. A quote that is never closed takes in the rest of its file.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), quotes.alias("quotes"))
+    in_block = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    # Where a record begins depends on whether the quotes before the block are even (0) or odd (1).
+    lines = lines.withColumn("odd", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2).select(
+        "*", *(F.max(F.when(F.col("odd") == p, F.col("line"))).over(in_block).alias(f"begin{p}") for p in (0, 1)))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file", "block").agg(F.sum("quotes").alias("quotes"), F.min("line").alias("first"),
+                                                 F.max("begin0").alias("last0"), F.max("begin1").alias("last1"))
+              .withColumn("parity", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
+              .withColumn("last", F.when(F.col("parity") == 0, F.col("last0")).otherwise(F.col("last1")))
+              .select("file", "block", "parity", F.last("last", ignorenulls=True).over(before).alias("open"),
+                      F.when(F.col("block") == 0, F.col("first")).alias("header")))
+    own = F.when(F.col("parity") == 0, F.col("begin0")).otherwise(F.col("begin1"))
+    whole = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line", "value"))), lambda x: x["value"]), "\n")
+    return (lines.join(blocks, ["file", "block"]).withColumn("begin", F.coalesce(own, "open"))
+            .groupBy("file", "begin").agg(whole.alias("record"), F.max(F.col("begin") == F.col("header")).alias("is_header"))
+            .where(~F.coalesce("is_header", F.lit(False)) & (F.trim("record") != ""))
+            .select("file", F.col("begin").alias("line"), "record"))
+
+
 def read_csv_folder(spark: SparkSession, folder: str, batch_id: int = 1,
                     names: dict[str, str] | None = None) -> uploads.Uploads:
     """The three CSV files of a folder (``worker.csv``, ``bonus.csv``,
