@@ -35,7 +35,8 @@ SIMILARITY = 80
 BANDS, ROWS = 12, 4
 #: Paragraphs of a band that are compared at once with as many others.
 PARAGRAPHS_PER_TILE = 2048
-#: Shorter sentences say too little on their own; they go only between repeated ones.
+#: Shorter sentences say too little on their own; they go only between repeated ones, and
+#: a passage ends where this many words in a row are not repeated.
 LEAST_SENTENCE = 5
 #: Shingles of a paragraph. A word added at one end of four still leaves a similarity of 0.8.
 LEAST_PARAGRAPH = 4
@@ -64,18 +65,17 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     docs = docs.drop("removed_words", "kept_in")
     plain = docs.select("doc_id", "text")
     units = cut_lineage(plain.mapInArrow(_unit_and_anchor_keys, "doc_id long, key long"))
-    paragraphs = cut_lineage(plain.mapInArrow(
-        _paragraph_keys, "doc_id long, key long, bands array<long>, grams array<int>"))
+    paragraphs = cut_lineage(plain.mapInArrow(_paragraph_bands, "doc_id long, key long, bands array<long>"))
     same = paragraphs.select("doc_id", "key", F.col("key").alias("class")).join(
-        _similar_paragraphs(paragraphs), "key", "left").select("doc_id", "key", F.coalesce("root", "class").alias("class"))
+        _similar_paragraphs(plain, paragraphs), "key", "left").select("doc_id", "key", F.coalesce("root", "class").alias("class"))
     equal = cut_lineage(_later_copies(units.withColumn("class", F.col("key"))))
     around = cut_lineage(_keeper_surroundings(plain, equal))
     repeated = (equal.join(broadcast_if_small(around, row_bytes=300), "key", "left")
                 .unionByName(_later_copies(same), allowMissingColumns=True))
     marks = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("key", "keeper", "around")).alias("_marks"))
     kept = [c for c in docs.columns if c != "text"]
-    marked = docs.join(marks, "doc_id", "left").select(
-        "text", "_marks.key", "_marks.keeper", "_marks.around", F.struct(*kept).alias("_rest"))
+    packed = docs.select("doc_id", "text", F.struct(*kept).alias("_rest"))
+    marked = packed.join(marks, "doc_id", "left").select("text", "_marks.key", "_marks.keeper", "_marks.around", "_rest")
     schema = f"text string, removed_words long, kept_in array<long>, _rest {marked.schema['_rest'].dataType.simpleString()}"
     return (marked.mapInArrow(_cut_passages(least_words), schema)
             .select(*(F.col("text") if c == "text" else F.col(f"_rest.`{c}`").alias(c) for c in docs.columns),
@@ -113,7 +113,26 @@ def _keeper_surroundings(plain: DataFrame, repeated: DataFrame) -> DataFrame:
     return plain.join(wanted, "doc_id").select("text", "keys").mapInArrow(run, "key long, around binary").distinct()
 
 
-def _similar_paragraphs(paragraphs: DataFrame) -> DataFrame:
+def _paragraph_grams(plain: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(key, grams) of the paragraphs in ``wanted`` (doc_id, key), read again from the texts:
+    few paragraphs need their shingles, and those of all would fill more space than the texts."""
+    keys = cut_lineage(wanted.groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted_keys = np.unique(batch["keys"].flatten().to_numpy())
+            for _, data, offsets in text_chunks(batch["text"]):
+                _, own, grams, counts = _paragraphs(data, offsets)
+                keep = np.isin(own, wanted_keys)
+                ends = pa.array(np.concatenate([[0], np.cumsum(counts[keep])]), pa.int32())
+                short = (grams[np.repeat(keep, counts)] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                yield pa.record_batch({"key": pa.array(own[keep]), "grams": pa.ListArray.from_arrays(ends, pa.array(short))})
+
+    return (plain.join(broadcast_if_small(keys, row_bytes=40), "doc_id").select("text", "keys")
+            .mapInArrow(run, "key long, grams array<int>").dropDuplicates(["key"]))
+
+
+def _similar_paragraphs(plain: DataFrame, paragraphs: DataFrame) -> DataFrame:
     """(key, root) of paragraphs with a similar, unequal one. All distinct paragraphs
     of a band are compared, those of a large band as pairs of tiles. Bands with the
     same smallest key meet in one block, as most hold the same paragraphs."""
@@ -131,9 +150,9 @@ def _similar_paragraphs(paragraphs: DataFrame) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select(F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("least"), F.lit(blocks))).otherwise(
             F.xxhash64("least", "tiles", F.least("own", "other"), F.greatest("own", "other"))).alias("block"), "key").distinct())
-    # Shingles are wide, so only those of paragraphs in a shared band travel.
     wanted = cut_lineage(tiled.select("key").distinct())
-    texts = paragraphs.select("key", "grams").join(broadcast_if_small(wanted, row_bytes=8), "key").dropDuplicates(["key"])
+    texts = _paragraph_grams(plain, paragraphs.select("doc_id", "key").join(broadcast_if_small(wanted, row_bytes=8), "key")
+                             .groupBy("key").agg(F.min("doc_id").alias("doc_id")))
 
     def links(block: pd.DataFrame) -> pd.DataFrame:
         keys, grams = block["key"].to_numpy(), [np.asarray(g) for g in block["grams"]]
@@ -234,35 +253,37 @@ def _unit_and_anchor_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                                    "key": pa.array(keys)})
 
 
-def _paragraph_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(text, key, distinct shingles end to end, number of shingles) of every long enough paragraph."""
+    words, starts, first = word_hashes(data, offsets)
+    begins, _ = _units(data, starts, first)
+    grams, counts = shingle_hashes(words, np.append(begins, len(words)), SHINGLE_WORDS)
+    long = counts >= LEAST_PARAGRAPH
+    grams, counts = distinct_sets(grams[np.repeat(long, counts)], counts[long])
+    return np.searchsorted(first, begins[long], "right") - 1, _unit_keys(words, begins)[long], grams, counts
+
+
+def _paragraph_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         for lo, data, offsets in text_chunks(batch["text"]):
-            words, starts, first = word_hashes(data, offsets)
-            begins, _ = _units(data, starts, first)
-            grams, counts = shingle_hashes(words, np.append(begins, len(words)), SHINGLE_WORDS)
-            long = counts >= LEAST_PARAGRAPH
-            grams, counts = distinct_sets(grams[np.repeat(long, counts)], counts[long])
-            owner = np.searchsorted(first, begins[long], "right") - 1
+            owner, keys, grams, counts = _paragraphs(data, offsets)
             at = np.cumsum(counts) - counts
             minima = [np.minimum.reduceat(grams * seed, at) for seed in _SEEDS] if len(at) else [grams] * len(_SEEDS)
             bands = [mix(sum(mix(m + np.uint64(r)) for r, m in enumerate(minima[b:b + ROWS])) + np.uint64(b))
                      for b in range(0, len(minima), ROWS)]
-            ends = pa.array(np.append(at, len(grams)), pa.int32())
             yield pa.record_batch({
-                "doc_id": pa.array(ids[lo + owner], pa.int64(), from_pandas=True),
-                "key": pa.array(_unit_keys(words, begins)[long]),
+                "doc_id": pa.array(ids[lo + owner], pa.int64(), from_pandas=True), "key": pa.array(keys),
                 "bands": pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * BANDS, pa.int32()),
-                                                  pa.array(np.stack(bands, 1).ravel().view(np.int64))),
-                "grams": pa.ListArray.from_arrays(ends, pa.array((grams >> np.uint64(32)).astype(np.uint32).view(np.int32)))})
+                                                  pa.array(np.stack(bands, 1).ravel().view(np.int64)))})
 
 
 def _passage_words(lengths: np.ndarray, hit: np.ndarray, least_words: int) -> np.ndarray:
-    """Which sentences to remove: runs of hits, and of short sentences between
-    them, with ``least_words`` words or more."""
+    """Which sentences to remove: runs of hits with ``least_words`` words or more, and the
+    words between two hits of a run if they are fewer than ``LEAST_SENTENCE``."""
     hits = np.flatnonzero(hit)
-    gaps = np.concatenate([[0], np.cumsum(~hit & (lengths >= LEAST_SENTENCE))])
-    new_run = np.append(True, gaps[hits[1:]] != gaps[hits[:-1]])
+    other = np.cumsum(lengths * ~hit)
+    new_run = np.append(True, other[hits[1:]] - other[hits[:-1]] >= LEAST_SENTENCE)
     remove = np.zeros(len(hit), bool)
     for run in np.split(hits, np.flatnonzero(new_run)[1:]) if len(hits) else []:
         if lengths[run[0]:run[-1] + 1].sum() >= least_words:
