@@ -171,6 +171,23 @@ def earnings_leaderboard(spark: SparkSession, path: str) -> DataFrame:
     return reports.earnings_leaderboard(p.worker, p.bonus, p.title)
 
 
+def leaderboard_pages(spark: SparkSession, path: str, page_rows: int = 100, out_dir: str | None = None) -> DataFrame:
+    """Write the numbered leaderboard under ``out_dir`` and return it. It is stored in
+    order, so a reader who filters on ``page`` skips the files and row groups of others."""
+    p = _payroll(spark, path)
+    with staging(spark):
+        board = reports.leaderboard_pages(p.worker, p.bonus, p.title, page_rows)
+        return tables.publish_table(board, out_dir or fresh_folder(spark, "leaderboard"), "leaderboard")
+
+
+def approx_recipients_by_rolling_year(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Write a summary of each month's recipients under ``out_dir``, and estimate from
+    those alone how many workers each twelve months paid."""
+    monthly = tables.publish_table(reports.monthly_recipients(_payroll(spark, path).bonus),
+                                   out_dir or fresh_folder(spark, "recipients"), "monthly_recipients")
+    return reports.approx_recipients_by_span(monthly, months=12)
+
+
 # --- uploads -----------------------------------------------------------------
 
 def _uploads(spark: SparkSession, path: str) -> uploads.Uploads:
@@ -289,6 +306,27 @@ def load_replace(spark: SparkSession, path: str, out_dir: str | None = None) ->
     return catalog.row_counts(*tables.current_version(spark, folder, payroll))
 
 
+def undo_reload(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Reload the tables from all batches as ``load_replace`` does, then take the last valid
+    one back, so that worker, bonus and title are those of the valid batch before it, or the
+    newest from before. Returns every worker with its bonus and title rows.
+
+    Only the last two valid batches are written: no reader could ever need the others."""
+    folder = out_dir or fresh_folder(spark, "undo-reload")
+    payroll = _payroll(spark, path)
+    with staging(spark):
+        batch = _uploads(spark, path).materialized()
+        valid = uploads.replacement_batches(batch, 2)
+        for source in valid:
+            tables.publish_version(uploads.batch_content(payroll, batch, source), folder, source)
+    if valid:
+        tables.take_back_version(spark, folder)
+    for spare in tables.spare_versions(spark, folder):
+        logger.info("%s is not needed any more", spare)
+    current, _ = tables.current_version(spark, folder, payroll)
+    return reports.workers_with_counts(current.worker, current.bonus, current.title)
+
+
 # --- change feed -------------------------------------------------------------
 
 def _change_log(spark: SparkSession, path: str, materialize: bool = False):

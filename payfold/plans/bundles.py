@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from payfold.model import Payroll
 from payfold.plans import reports
 from payfold.plans.catalog import json_records
+from payfold.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,13 @@ def presets_as_records(payroll: Payroll) -> DataFrame:
 
 def dashboard_summary(payroll: Payroll) -> dict[str, DataFrame]:
     """Company totals, department summary, department bonus and the full
-    earnings leaderboard."""
-    w, b, t = payroll.worker, payroll.bonus, payroll.title
+    earnings leaderboard.
+
+    All parts need only what each worker was paid in all. Those totals are written
+    once, one row a worker, and stand in for the bonus table, which is read once."""
+    w, t = payroll.worker, payroll.title
+    b = cut_lineage(reports.bonus_per_worker(payroll.bonus).select(
+        F.col("worker_id").alias("worker_ref_id"), F.col("bonus_sum").alias("bonus_amount")))
     return {
         "company_kpis": reports.company_kpis(w, b),
         "department_summary": reports.department_summary(w),

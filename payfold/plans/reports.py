@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from payfold.functions.columns import exact_mean, full_name, rounded_ratio
 from payfold.model import DEFAULT_TITLE
 from payfold.operators.relational import child_totals, shared_values, top_k, top_per_group, value_multiplicity
+from payfold.session import cut_lineage
 
 
 # ---------------------------------------------------------------------------
@@ -413,6 +414,33 @@ def bonus_rows_by_worker(worker: DataFrame, bonus: DataFrame) -> DataFrame:
         "worker_id", F.coalesce("bonus_count", zero).alias("bonus_rows"), F.coalesce("bonus_sum", zero).alias("total_bonus"))
 
 
+def workers_with_counts(worker: DataFrame, bonus: DataFrame, title: DataFrame) -> DataFrame:
+    """Every worker's row with ``bonus_rows``, ``total_bonus`` and ``title_rows``."""
+    titles = title.groupBy(F.col("worker_ref_id").alias("worker_id")).agg(F.count(F.lit(1)).alias("title_rows"))
+    return (worker.join(bonus_rows_by_worker(worker, bonus), "worker_id").join(titles, "worker_id", "left")
+            .select(*worker.columns, "bonus_rows", "total_bonus",
+                    F.coalesce("title_rows", F.lit(0).cast("bigint")).alias("title_rows")))
+
+
+def leaderboard_pages(worker: DataFrame, bonus: DataFrame, title: DataFrame, page_rows: int = 100) -> DataFrame:
+    """The earnings leaderboard with every row's ``position``, from 1, and ``page``.
+
+    The sort deals the rows into ranges, and each row gets its place within its range
+    there. Adding the sizes of the ranges before, one number a range, makes that a position
+    in the whole board, so no task ever holds all of it.
+    """
+    placed = cut_lineage(earnings_leaderboard(worker, bonus, title).withColumn("_place", F.monotonically_increasing_id()))
+    in_range = 33  # bits of the place that count rows; those above number the range
+    part = F.shiftright("_place", in_range)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (placed.groupBy(part.alias("_range")).agg(F.count(F.lit(1)).alias("_rows"))
+              .select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
+    position = F.col("_before") + F.col("_place").bitwiseAND((1 << in_range) - 1) + 1
+    numbered = placed.withColumn("_range", part).join(F.broadcast(ranges), "_range").withColumn("position", position)
+    return numbered.select(F.floor((F.col("position") - 1) / page_rows + 1).cast("bigint").alias("page"), "position",
+                           *(c for c in placed.columns if c != "_place"))
+
+
 def find_workers(worker: DataFrame, name_like: str, department_unlike: str) -> DataFrame:
     """Workers whose full name matches one pattern and whose department does not match another.
 
@@ -445,6 +473,28 @@ def approx_bonus_recipients_by_department(worker: DataFrame, bonus: DataFrame) -
             .groupBy("department").agg(F.count(F.lit(1)).alias("approx_recipients")))
 
 
+def monthly_recipients(bonus: DataFrame) -> DataFrame:
+    """(month, recipients, total_bonus): a sketch of each month's recipients, 16 KB at most.
+    Sketches of any months together estimate how many different workers they paid."""
+    return bonus.groupBy(F.trunc("bonus_date", "month").alias("month")).agg(
+        F.hll_sketch_agg("worker_ref_id", 14).alias("recipients"), F.sum("bonus_amount").alias("total_bonus"))
+
+
+def approx_recipients_by_span(monthly: DataFrame, months: int = 12) -> DataFrame:
+    """For each calendar month from the first to the last in ``monthly_recipients``: the
+    estimated recipients and the exact total of it and the ``months`` - 1 before it."""
+    ends = monthly.agg(F.min("month").alias("low"), F.max("month").alias("high"))
+    calendar = ends.where("low is not null").select(F.explode(F.expr("sequence(low, high, interval 1 month)")).alias("last"))
+    spread = monthly.withColumn("last", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(months - 1)), lambda later: F.add_months("month", later))))
+    spans = spread.groupBy("last").agg(F.hll_sketch_estimate(F.hll_union_agg("recipients")).alias("recipients"),
+                                       F.sum("total_bonus").alias("total"))
+    zero = F.lit(0).cast("bigint")
+    return calendar.join(spans, "last", "left").select(
+        F.date_format("last", "yyyy-MM").alias("last_month"), F.coalesce("recipients", zero).alias("approx_recipients"),
+        F.coalesce("total", zero).alias("total_bonus"))
+
+
 def approx_salary_quantiles(worker: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile salary per department from
     mergeable quantile summaries; rank error at most ``n / accuracy``."""

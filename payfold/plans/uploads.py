@@ -435,11 +435,16 @@ def replacement_faults(uploads: Uploads) -> DataFrame:
             .unionByName(orphans))
 
 
+def replacement_batches(uploads: Uploads, newest: int) -> list[int]:
+    """The ``newest`` latest batches that are valid as full replacements, in order."""
+    valid = uploads.batch_ids().join(replacement_faults(uploads), "batch_id", "left_anti")
+    return sorted(r["batch_id"] for r in valid.orderBy(F.desc("batch_id")).limit(newest).collect())
+
+
 def replace_source_batch(uploads: Uploads) -> int | None:
     """The batch whose content the tables end with when all batches are tried in
     turn; ``None`` when no batch is valid."""
-    valid = uploads.batch_ids().join(replacement_faults(uploads), "batch_id", "left_anti")
-    return valid.agg(F.max("batch_id")).first()[0]
+    return max(replacement_batches(uploads, 1), default=None)
 
 
 def batch_content(payroll: Payroll, uploads: Uploads, batch_id: int) -> Payroll:

@@ -103,6 +103,16 @@ def append_counts(payroll: Payroll, grown: Payroll) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+#: Log of versions: ``content`` numbers the version folder that holds the tables, 0 the
+#: tables from before the first. They differ where a version takes others back.
+_VERSION_LOG = "version int, source_batch_id bigint, content int"
+
+
+def _log_version(spark: SparkSession, root: str, version: int, source_batch_id: int | None, content: int) -> None:
+    (spark.createDataFrame([(version, source_batch_id, content)], _VERSION_LOG).coalesce(1)
+     .write.mode("append").parquet(table_folder(root, "versions")))
+
+
 def publish_version(payroll: Payroll, root: str, source_batch_id: int | None = None,
                     **records: DataFrame) -> None:
     """Write all three tables, and ``records`` of how they came about, as the next
@@ -114,19 +124,49 @@ def publish_version(payroll: Payroll, root: str, source_batch_id: int | None = N
     for name, df in records.items():
         df.write.mode("overwrite").parquet(table_folder(folder, name))
     publish_tables(payroll, folder)
-    (spark.createDataFrame([(version, source_batch_id)], "version int, source_batch_id bigint").coalesce(1)
-     .write.mode("append").parquet(table_folder(root, "versions")))
+    _log_version(spark, root, version, source_batch_id, version)
+
+
+def _version_log(spark: SparkSession, root: str) -> list:
+    """All log entries, the newest first: a row a version."""
+    log = _numbers(spark, root, "versions")
+    return [] if log is None else spark.read.schema(_VERSION_LOG).parquet(table_folder(root, "versions")).withColumn(
+        "content", F.coalesce("content", "version")).orderBy(F.desc("version")).collect()
+
+
+def _before(log: list) -> tuple[int | None, int]:
+    """(source batch, content) of the tables before the current ones were published."""
+    return next(((r["source_batch_id"], r["content"]) for r in log if r["version"] == log[0]["content"] - 1), (None, 0))
+
+
+def take_back_version(spark: SparkSession, root: str) -> bool:
+    """Bring back the three tables as they were before the current version, and say whether
+    there was one. Writes a log entry only, so readers of either version can go on; doing it
+    again goes back one version more."""
+    log = _version_log(spark, root)
+    if not log or not log[0]["content"]:
+        return False
+    _log_version(spark, root, log[0]["version"] + 1, *_before(log))
+    return True
+
+
+def spare_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of versions that are neither current nor the one that taking back would bring
+    up. Whoever runs the jobs can delete them once no reader that began earlier is left."""
+    log = _version_log(spark, root)
+    needed = {log[0]["content"], _before(log)[1]} if log else set()
+    return [f"{root.rstrip('/')}/version-{r['content']}" for r in reversed(log)
+            if r["version"] == r["content"] and r["content"] not in needed]
 
 
 def current_version(spark: SparkSession, root: str, stored: Payroll) -> tuple[Payroll, int | None]:
     """The newest complete version under ``root`` and the batch that it came from;
     ``stored`` and ``None`` before the first."""
-    log = _numbers(spark, root, "versions")
-    newest = log and log.orderBy(F.desc("version")).first()
-    if not newest:
+    log = _version_log(spark, root)
+    if not log or not log[0]["content"]:
         return stored, None
-    folder = f"{root.rstrip('/')}/version-{newest['version']}"
-    return Payroll(*(spark.read.parquet(table_folder(folder, n)) for n in TABLE_NAMES)), newest["source_batch_id"]
+    folder = f"{root.rstrip('/')}/version-{log[0]['content']}"
+    return Payroll(*(spark.read.parquet(table_folder(folder, n)) for n in TABLE_NAMES)), log[0]["source_batch_id"]
 
 
 def write_json_folders(spark: SparkSession, frames: dict[str, DataFrame], root: str,

@@ -7,6 +7,9 @@ import json
 import math
 from collections import Counter, defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from payfold import jobs
 from payfold.model import read_payroll
 from payfold.plans import reports
@@ -66,3 +69,18 @@ def test_export_formats_timestamps(spark, tmp_path):
     record = json.loads(jobs.export_tables(spark, scale_dir("sf0.001"), str(tmp_path))
                         .where("table_name = 'worker'").first()["record"])
     assert len(record["joining_date"]) == 19 and record["joining_date"][10] == " "
+
+
+@pytest.mark.parametrize("months", [1, 12])
+def test_recipients_of_any_span_come_from_monthly_sketches(spark, months):
+    bonus = read_payroll(spark, scale_dir("sf0.01")).bonus
+    paid = {(r[0].year * 12 + r[0].month - 1, r[1], r[2]): r[3] for r in bonus.groupBy(
+        F.trunc("bonus_date", "month"), "worker_ref_id", "bonus_amount").count().collect()}
+    first, last = min(m for m, *_ in paid), max(m for m, *_ in paid)
+    rows = {r["last_month"]: r for r in reports.approx_recipients_by_span(reports.monthly_recipients(bonus), months).collect()}
+    assert len(rows) == last - first + 1
+    for m in range(first, last + 1):
+        span = [(worker, amount * n) for (at, worker, amount), n in paid.items() if m - months < at <= m]
+        row, exact = rows[f"{m // 12}-{m % 12 + 1:02}"], len({w for w, _ in span})
+        assert abs(row["approx_recipients"] - exact) <= max(2, 0.05 * exact)
+        assert row["total_bonus"] == sum(a for _, a in span)

@@ -145,3 +145,14 @@ def test_dashboard_parts_add_up(spark):
     summary = parts["department_summary"].collect()
     assert sum(r["worker_count"] for r in summary) == kpi["total_workers"]
     assert parts["earnings_leaderboard"].select("worker_id").distinct().count() == kpi["total_workers"]
+
+
+def test_dashboard_reads_the_bonus_table_once(spark):
+    """Later parts read the written totals and equal the reports over the full table."""
+    payroll = read_payroll(spark, scale_dir("odd"))
+    parts = bundles.dashboard_summary(payroll)
+    assert not any(f.endswith("bonus.parquet") for part in parts.values() for f in part.inputFiles())
+    assert rows_of(parts["company_kpis"]) == rows_of(reports.company_kpis(payroll.worker, payroll.bonus))
+    assert rows_of(parts["department_bonus"]) == rows_of(reports.department_bonus(payroll.worker, payroll.bonus))
+    assert rows_of(parts["earnings_leaderboard"]) == rows_of(
+        reports.earnings_leaderboard(payroll.worker, payroll.bonus, payroll.title))
