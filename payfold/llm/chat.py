@@ -11,11 +11,13 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Tokens that one unit of an attachment expands to: an image tile, a second of
@@ -77,17 +79,30 @@ class Formatted(NamedTuple):
     attachments: list[Attachment]
 
 
+def _runs(parts: list[dict]) -> Iterator[dict]:
+    """``parts`` with neighbouring texts joined, as a mark could be split over several."""
+    for is_text, run in groupby(parts, key=lambda part: (part["kind"] or "text") == "text"):
+        if is_text:
+            yield {"kind": "text", "text": "".join(part["text"] or "" for part in run)}
+        else:
+            yield from run
+
+
 def format_conversation(turns: list[dict]) -> Formatted:
     """One string for ``turns`` (role, parts). ``loss_spans`` are the code points of
-    the assistant's texts, which a model learns to write; marks are outside."""
+    the assistant's texts, which a model learns to write; marks and placeholders are outside."""
     visitor, pieces, spans, at = PartVisitor(), [], [], 0
     for turn in turns:
         role = turn["role"] or ""
-        head, body = f"{TURN}{escape(role)}{TEXT}", "".join(map(visitor.visit, turn["parts"] or []))
-        if role == "assistant":
-            spans.append([at + len(head), at + len(head) + len(body)])
-        pieces += [head, body, END]
-        at += len(head) + len(body) + len(END)
+        pieces.append(f"{TURN}{escape(role)}{TEXT}")
+        at += len(pieces[-1])
+        for part in _runs(turn["parts"] or []):
+            pieces.append(visitor.visit(part))
+            if role == "assistant" and part["kind"] == "text":
+                spans.append([at, at + len(pieces[-1])])
+            at += len(pieces[-1])
+        pieces.append(END)
+        at += len(END)
     return Formatted("".join(pieces), spans, visitor.attachments)
 
 
@@ -100,12 +115,13 @@ def format_conversations(rows: DataFrame) -> DataFrame:
     """(conv_id, formatted, loss_spans, attachments), one row for each conversation.
 
     ``rows`` has conv_id, turn, role and either ``text`` or ``parts`` (an array of
-    ``PART_TYPE``), one row for each turn. Turns go by number, equal numbers by role
+    ``PART_TYPE``; a column of that name that is no array is ignored), one row for each turn. Turns go by number, equal numbers by role
     and content, null first; repeated rows are turns of their own. Null roles and
     texts are empty. Rows with a null conv_id form one conversation. A conversation
     is one string, so it is put together in one task.
     """
-    parts = F.col("parts") if "parts" in rows.columns else F.array(F.struct(
+    given = "parts" in rows.columns and isinstance(rows.schema["parts"].dataType, T.ArrayType)
+    parts = F.col("parts") if given else F.array(F.struct(
         F.lit("text").alias("kind"), F.col("text"), F.lit(None).cast("string").alias("ref"),
         F.lit(None).cast("long").alias("units")))
     turns = (rows.select("conv_id", F.struct("turn", "role", parts.cast(f"array<{PART_TYPE}>").alias("parts")).alias("row"))
