@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payfold.model import TABLE_NAMES, WORKER_SCHEMA, read_payroll, read_table
-from payfold.plans import bundles, catalog, changes, reports, uploads
+from payfold.plans import bundles, catalog, changes, duplicates, leaders, reports, uploads
 from payfold.session import cut_lineage, fresh_folder, shared_root, staging
 from payfold.sources import tables
 from payfold.sources.csv import load_csv_replace, read_csv_lines
@@ -80,6 +80,11 @@ def top_earner_by_department(spark: SparkSession, path: str) -> DataFrame:
     return reports.top_earner_by_department(p.worker, p.bonus)
 
 
+def top_earner_history(spark: SparkSession, path: str) -> DataFrame:
+    p = _payroll(spark, path)
+    return leaders.top_earner_history(p.worker, p.bonus)
+
+
 def top_k_earners(spark: SparkSession, path: str, k: int = 100) -> DataFrame:
     p = _payroll(spark, path)
     return reports.top_k_earners(p.worker, p.bonus, k)
@@ -412,6 +417,10 @@ def department_movements_by_month(spark: SparkSession, path: str) -> DataFrame:
     return changes.department_movements_by_month(_change_log(spark, path)[2])
 
 
+def net_worker_changes(spark: SparkSession, path: str) -> DataFrame:
+    return changes.net_worker_changes(_change_log(spark, path)[2])
+
+
 def nightly_payroll_run(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Append the upload batches, apply the change feed to what that leaves, and
     publish the three tables together as the next version under ``out_dir``, with the
@@ -551,6 +560,19 @@ def delete_where(spark: SparkSession, path: str, out_dir: str | None = None) ->
     return removed
 
 
+def merge_duplicate_workers(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Merge workers who are one person in the newest version under ``out_dir``, or the tables
+    of ``path`` before the first, and publish all three tables together as the next version.
+    Returns the removed ids with the id and number of rows that each one's rows went to."""
+    folder = out_dir or fresh_folder(spark, "merged")
+    with staging(spark):
+        stored, _ = tables.current_version(spark, folder, _payroll(spark, path))
+        merged, report = duplicates.merge_workers(stored, cut_lineage(duplicates.duplicate_workers(stored.worker)))
+        removed = tables.publish_table(report, folder, "merged_workers")
+        tables.publish_version(merged, folder)
+    return removed
+
+
 def title_history(spark: SparkSession, path: str) -> DataFrame:
     return reports.title_history(_payroll(spark, path).title)
 

@@ -22,6 +22,8 @@ by many tasks.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -213,3 +215,32 @@ def department_movements_by_month(log: ChangeLog) -> DataFrame:
             .agg(F.count_if("hired").alias("hires"), F.count_if("left").alias("leavers"),
                  F.count_if("moved_in").alias("moved_in"), F.count_if("moved_out").alias("moved_out"),
                  F.sum("salary").alias("salary_change")))
+
+
+def net_worker_changes(log: ChangeLog) -> DataFrame:
+    """The fewest changes that do to another copy of the payroll what the whole feed does.
+
+    An ``update`` names only the columns that differ in the end. A stored worker who was
+    deleted and inserted again gives both rows, as the delete also removes the worker's
+    bonus and title rows. Apply deletes first. Who came and went gives no row."""
+    stored = F.col("_seq") == 0
+    removed = (F.col("op") == "delete") & (F.col("outcome") == APPLIED)
+    ends = log.events.groupBy("worker_id").agg(
+        F.max(F.when(stored, F.struct(*FIELDS))).alias("old"),
+        F.max(F.struct(*_ORDER, F.col("_present_after").alias("present"),
+                       *[F.col(f"v_set_{f}").alias(f) for f in FIELDS])).alias("new"),
+        F.bool_or(removed).alias("removed"))
+    known, present = F.col("old").isNotNull(), F.col("new.present")
+    differs = [~F.col(f"old.{f}").eqNullSafe(F.col(f"new.{f}")) for f in FIELDS]
+
+    def row(op: str, values: list[F.Column]) -> F.Column:
+        return F.struct(F.lit(op).alias("op"), *[v.alias(f) for f, v in zip(FIELDS, values, strict=True)])
+
+    delete = row("delete", [F.when(F.lit(False), F.col(f"new.{f}")) for f in FIELDS])
+    insert = row("insert", [F.col(f"new.{f}") for f in FIELDS])
+    update = row("update", [F.when(d, F.col(f"new.{f}")) for d, f in zip(differs, FIELDS, strict=True)])
+    rows = (F.when(known & ~present, F.array(delete))
+            .when(~known & present, F.array(insert))
+            .when(known & F.coalesce("removed", F.lit(False)), F.array(delete, insert))
+            .when(known & reduce(or_, differs), F.array(update)))
+    return ends.select("worker_id", F.inline(rows))
