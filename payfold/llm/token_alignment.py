@@ -92,6 +92,8 @@ class Aligner:
 
     def align_window(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
         """(groups as text, links as 64-bit integers) of two id sequences that spell the same bytes."""
+        if len(a) == len(b) == 1:
+            return f"{a[0]}|{b[0]}", (a[0] << 32 | b[0]).to_bytes(8, "little")
         groups, links, i, j, k, m = [], [], 0, 0, 0, 0
         end_a, end_b = self.length_a[a[0]], self.length_b[b[0]]
         while True:
@@ -103,10 +105,11 @@ class Aligner:
                 end_b += self.length_b[b[m]]
             else:
                 k, m = k + 1, m + 1
-                groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
+                groups.append(f"{a[i]}|{b[j]}" if k - i == m - j == 1 else
+                              f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
                 links.append(a[k - 1] << 32 | b[m - 1])
                 if k == len(a):
-                    return ";".join(groups), np.array(links, np.int64).tobytes()
+                    return ";".join(groups), b"".join([x.to_bytes(8, "little") for x in links])
                 i, j = k, m
                 end_a, end_b = end_a + self.length_a[a[k]], end_b + self.length_b[b[m]]
 
@@ -124,18 +127,18 @@ class Aligner:
         begins_a, begins_b = self.bytes_a.begins(a), self.bytes_b.begins(b)
         anchors = np.intersect1d(begins_a[self.bytes_a.opens_with_space[a]],
                                  begins_b[self.bytes_b.opens_with_space[b]], assume_unique=True)
-        cuts_a = [*np.searchsorted(begins_a, anchors).tolist(), len(a)]
-        cuts_b = [*np.searchsorted(begins_b, anchors).tolist(), len(b)]
-        # The ids of B are marked, so no two windows have the same bytes.
+        # Offsets in bytes, four an id. The ids of B are marked, so no two windows have the same bytes.
+        cuts_a = [*(np.searchsorted(begins_a, anchors) * 4).tolist(), 4 * len(a)]
+        cuts_b = [*(np.searchsorted(begins_b, anchors) * 4).tolist(), 4 * len(b)]
         raw_a, raw_b = a.tobytes(), (b | 1 << 30).tobytes()
-        known, groups, links = self.known, [], []
-        for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:], strict=False):
-            window = raw_a[4 * i:4 * k] + raw_b[4 * j:4 * m]
-            found = known.get(window)
-            if found is None:
-                found = known[window] = self.align_window(ids_a[i:k], ids_b[j:m])
-            groups.append(found[0])
-            links.append(found[1])
+        windows = [raw_a[i:k] + raw_b[j:m] for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:], strict=False)]
+        found = list(map(self.known.get, windows))
+        if None in found:
+            for n, window in enumerate(windows):
+                if found[n] is None:
+                    i, k, j, m = cuts_a[n] // 4, cuts_a[n + 1] // 4, cuts_b[n] // 4, cuts_b[n + 1] // 4
+                    found[n] = self.known[window] = self.align_window(ids_a[i:k], ids_b[j:m])
+        groups, links = zip(*found, strict=True)
         return len(a), len(b), ";".join(groups), b"".join(links)
 
 
