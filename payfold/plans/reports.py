@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from payfold.functions.columns import exact_mean, full_name, rounded_ratio
 from payfold.model import DEFAULT_TITLE
 from payfold.operators.relational import child_totals, shared_values, top_k, top_per_group, value_multiplicity
-from payfold.session import cut_lineage
+from payfold.session import broadcast_if_small, cut_lineage
 
 
 # ---------------------------------------------------------------------------
@@ -304,9 +304,12 @@ def duplicate_bonus_rows(bonus: DataFrame) -> DataFrame:
 def bonus_before_joining(worker: DataFrame, bonus: DataFrame) -> DataFrame:
     """Bonus rows dated before their worker's joining date: a data-quality
     report (the rows stay in every other report). Bonuses are matched to
-    workers first, each bonus row to at most one worker."""
-    joined = bonus.join(worker.select("worker_id", "joining_date"),
-                        bonus["worker_ref_id"] == worker["worker_id"])
+    workers first, each bonus row to at most one worker.
+
+    Bonus rows pass by a hash table of the workers, whole or by parts, so no task
+    sorts bonus rows, however many one worker has."""
+    hired = broadcast_if_small(worker.select("worker_id", "joining_date"), row_bytes=16, else_hint="shuffle_hash")
+    joined = bonus.join(hired, bonus["worker_ref_id"] == hired["worker_id"])
     return (joined.where(F.col("bonus_date") < F.col("joining_date"))
                   .select("worker_ref_id", "bonus_amount", "bonus_date", "joining_date"))
 

@@ -59,3 +59,20 @@ def test_carry_forward_spreads_a_key_over_slices(spark):
     plan = plan_of(carry_forward(df, ["k"], F.col("day"), ["id"], ["v"], inclusive=True))
     row_windows = [line for line in plan.splitlines() if "Window [" in line and "last(v#" in line]
     assert row_windows and all("windowspecdefinition(k#" in line and "_slice" in line for line in row_windows)
+
+
+def test_bonus_rows_are_not_sorted_to_meet_their_workers(spark, monkeypatch):
+    from payfold import session
+    from payfold.plans.reports import bonus_before_joining
+    worker = spark.sql("SELECT id AS worker_id, TIMESTAMP_NTZ '2020-01-02 00:00:00' AS joining_date FROM range(9)")
+    bonus = spark.sql("SELECT id % 3 AS worker_ref_id, id AS bonus_amount, TIMESTAMP_NTZ '2020-01-01 00:00:00'"
+                      " + make_dt_interval(id % 2) AS bonus_date FROM range(40)")
+    monkeypatch.setattr(session, "BROADCAST_BYTES", 0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        early = bonus_before_joining(worker, bonus)
+        assert "ShuffledHashJoin" in plan_of(early) and "Sort" not in plan_of(early)
+        assert sorted(r["bonus_amount"] for r in early.collect()) == list(range(0, 40, 2))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
