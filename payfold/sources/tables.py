@@ -169,10 +169,18 @@ def current_version(spark: SparkSession, root: str, stored: Payroll) -> tuple[Pa
     return Payroll(*(spark.read.parquet(table_folder(folder, n)) for n in TABLE_NAMES)), log[0]["source_batch_id"]
 
 
+#: Records of one compressed JSON file. Such a file is read by one task.
+RECORDS_PER_FILE = 1_000_000
+
+
 def write_json_folders(spark: SparkSession, frames: dict[str, DataFrame], root: str,
                        options: dict[str, str]) -> DataFrame:
     """Write each frame as JSON records into ``{root}/{name}`` and return
-    ``(table_name, record)`` read back from the written files."""
+    ``(table_name, record)`` read back from the written files.
+
+    Every record repeats the column names, so the files are compressed with gzip, unless
+    ``options`` name another ``compression``."""
+    options = {"compression": "gzip", "maxRecordsPerFile": str(RECORDS_PER_FILE), **options}
     parts = []
     for name, df in frames.items():
         path = table_folder(root, name)

@@ -72,3 +72,13 @@ def test_export_writes_one_folder_per_table(spark, tmp_path):
         assert written.count() == df.count()
         sample = json.loads(records.where(f"table_name = '{name}'").first()["record"])
         assert set(sample) == set(df.columns)
+
+
+def test_json_records_are_compressed_in_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "RECORDS_PER_FILE", 2000)
+    df = spark.range(0, 10_000, 1, 1).selectExpr("id AS a_rather_long_column_name", "CAST(NULL AS STRING) AS nothing")
+    records = tables.write_json_folders(spark, {"t": df}, str(tmp_path), {"ignoreNullFields": "false"})
+    files = list((tmp_path / "t").glob("part-*"))
+    assert len(files) == 5 and all(f.suffix == ".gz" for f in files)
+    assert sum(f.stat().st_size for f in files) * 5 < sum(len(r["record"]) for r in records.collect())
+    assert {json.loads(r["record"])["a_rather_long_column_name"] for r in records.collect()} == set(range(10_000))
