@@ -26,6 +26,8 @@ from payfold.session import cut_lineage
 
 #: Words of a shard, beyond its last text: bounds the memory of a task.
 SHARD_WORDS = 1_000_000
+#: Rows that a task hands to Spark at once, as both hold them in memory.
+ROWS_AT_ONCE = 50_000
 #: The bitmap has 2 ** 27 bits, 16 MB. More candidates than bits cost time, not exactness.
 FILTER_BITS = 27
 #: Signs that end a piece; a phrase lies within one.
@@ -55,10 +57,13 @@ def _runs(batch: pa.RecordBatch, longest: int) -> Iterator[tuple[int, np.ndarray
 def _local_reports(longest: int, hidden_per_byte: float):
     """Pass 1: (key, n) of the phrases that each shard has more than ``hidden`` times, n
     being the occurrences beyond that."""
-    def report(keys: list[np.ndarray], size: int) -> pa.RecordBatch:
+    def report(keys: list[np.ndarray], size: int) -> Iterator[pa.RecordBatch]:
         found, n = np.unique(np.concatenate(keys), return_counts=True)
+        keys.clear()
         n = n - int(hidden_per_byte * size)
-        return pa.record_batch({"key": pa.array(found[n > 0].view(np.int64)), "n": pa.array(n[n > 0], pa.int64())})
+        found, n = found[n > 0].view(np.int64), n[n > 0]
+        for lo in range(0, len(found), ROWS_AT_ONCE):
+            yield pa.record_batch({"key": pa.array(found[lo:lo + ROWS_AT_ONCE]), "n": pa.array(n[lo:lo + ROWS_AT_ONCE], pa.int64())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, words, size = [], 0, 0
@@ -67,10 +72,10 @@ def _local_reports(longest: int, hidden_per_byte: float):
                 keys += [p[0] for p in phrases]
                 words, size = words + len(starts), size + len(data)
                 if words >= SHARD_WORDS:
-                    yield report(keys, size)
+                    yield from report(keys, size)
                     keys, words, size = [], 0, 0
         if keys:
-            yield report(keys, size)
+            yield from report(keys, size)
     return run
 
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from payfold.llm import phrases
@@ -66,3 +67,11 @@ def test_counts_that_pass_64_bits_when_multiplied(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_reports_of_a_shard_come_in_small_batches(monkeypatch):
+    monkeypatch.setattr(phrases, "ROWS_AT_ONCE", 100)
+    text = " ".join(f"w{i}" for i in range(500))
+    batch = pa.record_batch({"lang": ["en"], "text": [text], "tongue": [1]})
+    sizes = [b.num_rows for b in phrases._local_reports(3, 0.0)(iter([batch]))]
+    assert max(sizes) == 100 and sum(sizes) == 500 + 499 + 498
