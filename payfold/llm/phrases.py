@@ -1,15 +1,16 @@
 """Phrases whose words stand together more often than chance would put them there.
 
-Phrases are mined in two passes over shards of the corpus, runs of whole texts that a
-task mines in memory:
+Phrases are counted in two passes over shards of the corpus, runs of whole texts whose
+phrases a task counts in memory:
 
-1. Each shard counts all its phrases and reports those beyond a local support that is
-   lowered in proportion to its share of the corpus. No phrase that is frequent in the
-   corpus can stay below that in every shard, so the union of the reports lacks none.
-2. All shards count the phrases of that union, now by their words.
+1. All phrases are counted by a 64-bit hash. Every shard deals its hashes and their counts
+   into parts of the hash range, and each part adds up those of all shards. They travel as
+   packed numbers: nearly all phrases are rare, and a row for each would cost many times
+   the space and time of the texts.
+2. Phrases that are frequent by their hash are counted again, now by their words.
 
-Reports name phrases by a 64-bit hash, and the union travels as a bitmap of fixed size.
-Either can let a rare phrase through, which the exact count of the second pass drops.
+The frequent hashes travel as a bitmap of fixed size. It can let a rare phrase through,
+and so can a part, which compares 32 bits of each hash; the second pass drops them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +28,13 @@ from payfold.session import cut_lineage
 
 #: Words of a shard, beyond its last text: bounds the memory of a task.
 SHARD_WORDS = 1_000_000
+#: Bytes of a shard whose text a task keeps, as words of some languages are long.
+SHARD_BYTES = 16_000_000
 #: Rows that a task hands to Spark at once, as both hold them in memory.
 ROWS_AT_ONCE = 50_000
+#: Text bytes for each part of the hash range, times the number of phrase lengths: bounds
+#: the hashes that a task adds up at once.
+BYTES_PER_PART = 32_000_000
 #: The bitmap has 2 ** 27 bits, 16 MB. More candidates than bits cost time, not exactness.
 FILTER_BITS = 27
 #: Signs that end a piece; a phrase lies within one.
@@ -79,42 +86,91 @@ def _local_reports(longest: int, hidden_per_byte: float):
     return run
 
 
+def _packed_reports(longest: int, hidden_per_byte: float, min_count: int, part_bits: int):
+    """The reports of all shards as (part, keys, counts): the first ``part_bits`` of a hash
+    name its part, the next 32 are its key. Counts stop at ``min_count``, as no sum needs more."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _local_reports(longest, hidden_per_byte)(batches):
+            hashes = found["key"].to_numpy().view(np.uint64)
+            parts, begins = np.unique(hashes >> np.uint64(64 - part_bits), return_index=True)  # hashes come in order
+            keys = (hashes >> np.uint64(32 - part_bits)).astype(np.uint32)
+            counts = np.minimum(found["n"].to_numpy(), min_count).astype(np.min_scalar_type(min_count))
+            yield pa.record_batch({"part": pa.array(parts.astype(np.int64)), **{
+                name: pa.array([x.tobytes() for x in np.split(packed, begins[1:])], pa.binary())
+                for name, packed in (("keys", keys), ("counts", counts))}})
+    return run
+
+
+def _frequent_places(least: float, min_count: int, part_bits: int):
+    """Places in the bitmap of a part's hashes that all reports together have ``least`` times."""
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        both = np.frombuffer(b"".join(part["keys"]), np.uint32).astype(np.uint64) << np.uint64(32)
+        both |= np.frombuffer(b"".join(part["counts"]), np.min_scalar_type(min_count))
+        both.sort()
+        keys, counts = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
+        begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        frequent = keys[begins[np.add.reduceat(counts, begins) >= least]]
+        # The bits of the part and the key end to end, cut to the width of a place.
+        places = (frequent << np.uint64(32 - part_bits) | np.uint64(part["part"].iloc[0]) << np.uint64(64 - part_bits)
+                  ) >> np.uint64(64 - FILTER_BITS)
+        return pd.DataFrame({"place": np.unique(places).astype(np.int64)})
+    return run
+
+
+def _spelled(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The words in each range of bytes, in lower case and with one space between them."""
+    sizes = ends - begins
+    stops = np.cumsum(sizes)
+    signs = data[np.arange(sizes.sum()) + np.repeat(begins - stops + sizes, sizes)]
+    signs += 32 * ((signs >= 65) & (signs <= 90)).astype(np.uint8)
+    blank = (signs == 32) | ((signs >= 9) & (signs <= 13))
+    keep = ~blank
+    keep[:-1] |= keep[1:]  # the last blank before a word
+    keep[stops - 1] &= ~blank[stops - 1]  # but not before that of the next range
+    signs[blank] = 32
+    offsets = np.append(0, np.cumsum(keep)[stops - 1]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(signs[keep]))
+
+
 def _exact_counts(longest: int, candidates):
     """Pass 2: (lang, phrase, n) of every shard's candidates; the empty phrase counts all words."""
-    def report(names: dict[int, tuple[str, str]], keys: list[np.ndarray], counts: list[np.ndarray],
-               words: dict[str, int]) -> pa.RecordBatch:
-        found, at = np.unique(np.concatenate([*keys, np.zeros(0, np.uint64)]), return_inverse=True)
-        n = np.bincount(at, np.concatenate([*counts, np.zeros(0, np.int64)]), len(found)).astype(np.int64)
-        langs, phrases = zip(*[names[k] for k in found.tolist()], *((lang, "") for lang in words), strict=True)
-        return pa.record_batch({"lang": pa.array(langs, pa.string()), "phrase": pa.array(phrases, pa.string()),
-                                "n": pa.array(np.append(n, np.array(list(words.values()), np.int64)))})
+    def report(langs: list[str], texts: list[tuple], hits: list[list[tuple]]) -> Iterator[pa.RecordBatch]:
+        data, starts, tongues = (np.concatenate(x) for x in zip(*texts, strict=True))
+        names, (used, words) = pa.array(langs, pa.string()), np.unique(tongues, return_counts=True)
+        yield pa.record_batch({"lang": names.take(pa.array(used)), "phrase": pa.array([""] * len(used)), "n": pa.array(words)})
+        starts = np.append(starts, len(data))
+        for k, found in enumerate(hits, 1):
+            hashes, at = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (starts[:0], starts[:0])
+            order = np.argsort(hashes)
+            hashes = hashes[order]
+            begins = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else order
+            n, first = np.diff(np.append(begins, len(hashes))), at[order[begins]]
+            for lo in range(0, len(first), ROWS_AT_ONCE):
+                word = first[lo:lo + ROWS_AT_ONCE]
+                yield pa.record_batch({"lang": names.take(pa.array(tongues[word])),
+                                       "phrase": _spelled(data, starts[word], starts[word + k]),
+                                       "n": pa.array(n[lo:lo + ROWS_AT_ONCE])})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, size = candidates.value, 0
-        names, keys, counts, words = {}, [], [], {}
+        bits = candidates.value
+        known, texts, hits, words, size = {}, [], [[] for _ in range(longest)], 0, 0
         for batch in batches:
             langs = batch["lang"].to_pylist()
-            for _, data, starts, phrases, owner in _runs(batch, longest):
-                for text, n in zip(*(x.tolist() for x in np.unique(owner, return_counts=True)), strict=True):
-                    words[langs[text]] = words.get(langs[text], 0) + n
-                size += len(starts)
-                ends = np.append(starts[1:], len(data))
-                for k, (hashes, at) in enumerate(phrases):
+            for lo, data, starts, phrases, owner in _runs(batch, longest):
+                if not len(starts):
+                    continue
+                own = np.array([known.setdefault(lang, len(known)) for lang in langs[lo:owner[-1] + 1]])
+                texts.append((data, starts + size, own[owner - lo]))
+                for found, (hashes, at) in zip(hits, phrases, strict=False):
                     place = hashes >> np.uint64(64 - FILTER_BITS)
                     wanted = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    hashes, at = hashes[wanted], at[wanted]
-                    found, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                    for key, word in zip(found.tolist(), at[first].tolist(), strict=True):
-                        if key not in names:
-                            spelled = data[starts[word]:ends[word + k]].tobytes().lower().split()
-                            names[key] = langs[owner[word]], b" ".join(spelled[:k + 1]).decode()
-                    keys.append(found)
-                    counts.append(n)
-                if size >= SHARD_WORDS:
-                    yield report(names, keys, counts, words)
-                    names, keys, counts, words, size = {}, [], [], {}, 0
-        if words:
-            yield report(names, keys, counts, words)
+                    found.append((hashes[wanted], at[wanted] + words))
+                words, size = words + len(starts), size + len(data)
+                if words >= SHARD_WORDS or size >= SHARD_BYTES:
+                    yield from report(list(known), texts, hits)
+                    known, texts, hits, words, size = {}, [], [[] for _ in range(longest)], 0, 0
+        if texts:
+            yield from report(list(known), texts, hits)
     return run
 
 
@@ -122,16 +178,19 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10) ->
     """(lang, phrase, n) of all phrases of up to ``longest`` words that a language has at
     least ``min_count`` times, and of the empty phrase, which counts its words.
 
-    Half of the support is spread over the shards by their bytes: a shard stays silent
-    about at most its share of it. A frequent phrase then has the other half in reports.
+    Half of the support of a small corpus is spread over the shards by their bytes: a shard
+    stays silent about at most its share of it. A frequent phrase then has the other half in
+    reports. In a larger one no share comes to a whole occurrence, and the reports lack none.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").withColumn("tongue", F.xxhash64("lang"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    blocks = (texts.mapInArrow(_local_reports(longest, min_count / 2 / size), "key long, n long")
-              .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count / 2)
-              .groupBy(F.shiftright(place, 15).alias("block"))
-              .agg(F.bitmap_construct_agg(place.bitwiseAND(32767)).alias("bits")).toArrow())
+    hidden = min_count / 2 if size < 3 * min_count * SHARD_WORDS else 0
+    part_bits = min(32, max(5, (longest * size // BYTES_PER_PART).bit_length()))
+    blocks = (texts.mapInArrow(_packed_reports(longest, hidden / size, min_count, part_bits),
+                               "part long, keys binary, counts binary")
+              .groupBy("part").applyInPandas(_frequent_places(min_count - hidden, min_count, part_bits), "place long")
+              .groupBy(F.shiftright("place", 15).alias("block"))
+              .agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(32767)).alias("bits")).toArrow())
     bits = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
     for block, part in zip(blocks["block"].to_pylist(), blocks["bits"].to_pylist(), strict=True):
         bits[block] = np.frombuffer(part, np.uint8)

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -75,3 +76,24 @@ def test_reports_of_a_shard_come_in_small_batches(monkeypatch):
     batch = pa.record_batch({"lang": ["en"], "text": [text], "tongue": [1]})
     sizes = [b.num_rows for b in phrases._local_reports(3, 0.0)(iter([batch]))]
     assert max(sizes) == 100 and sum(sizes) == 500 + 499 + 498
+
+
+def test_rare_phrases_reach_spark_packed_and_not_row_by_row(spark, monkeypatch):
+    passes, frame = [], type(spark.range(0))
+    plain = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda df, run, *a, **b: passes.append(run) or plain(df, run, *a, **b))
+    text = " ".join(f"w{i}" for i in range(5000))
+    found = phrases.frequent_phrases(spark.createDataFrame([("en", text)], "lang string, text string"), 3, 1)
+    assert found.count() == 5000 + 4999 + 4998 + 1
+    batch = pa.record_batch({"lang": ["en"], "text": [text], "tongue": [1]})
+    assert sum(b.num_rows for b in passes[0](iter([batch]))) < 100
+
+
+def test_shards_that_end_by_their_bytes_count_all_phrases(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 10)
+    batch = pa.record_batch({"lang": ["en", "de", "en"], "text": ["A  long\tword, a", " ", "a long"], "tongue": [1, 2, 1]})
+    monkeypatch.setattr("payfold.llm.words.CHUNK_BYTES", 1)
+    everything = type("Everything", (), {"value": np.full(1 << phrases.FILTER_BITS - 3, 255, np.uint8)})
+    rows = [tuple(r.values()) for b in phrases._exact_counts(2, everything)(iter([batch])) for r in b.to_pylist()]
+    assert sorted(rows) == [("en", "", 2), ("en", "", 4), ("en", "a", 1), ("en", "a", 2), ("en", "a long", 1), ("en", "a long", 1),
+                            ("en", "long", 1), ("en", "long", 1), ("en", "long word", 1), ("en", "word", 1)]
