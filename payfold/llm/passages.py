@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,16 +98,15 @@ def _keeper_surroundings(plain: DataFrame, repeated: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch["keys"]
+            wanted_keys, counts = batch["keys"].flatten().to_numpy(), pc.list_value_length(batch["keys"]).to_numpy()
+            ordered = np.sort(_of_text(wanted_keys, np.repeat(np.arange(len(counts)), counts)))
             for lo, data, offsets in text_chunks(batch["text"]):
                 words, _, first = word_hashes(data, offsets)
                 runs, at = _runs(words, first)
-                cuts = np.searchsorted(at, first)
+                here = np.flatnonzero(_among(_of_text(runs, lo + np.searchsorted(first, at, "right") - 1), ordered))
                 found = set()
-                for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                    here = a + np.flatnonzero(np.isin(runs[a:b], keys[lo + i].values.to_numpy()))
-                    around = _surroundings(words[first[i]:first[i + 1]], at[here] - first[i])
-                    found.update(zip(runs[here].tolist(), map(bytes, around), strict=True))
+                for part in (here[i:i + ANCHORS_AT_ONCE] for i in range(0, len(here), ANCHORS_AT_ONCE)):
+                    found.update(zip(runs[part].tolist(), map(bytes, _surroundings(words, first, at[part])), strict=True))
                 yield pa.record_batch({"key": pa.array([k for k, _ in found], pa.int64()),
                                        "around": pa.array([w for _, w in found], pa.binary())})
 
@@ -124,8 +124,9 @@ def _paragraph_grams(plain: DataFrame, wanted: DataFrame) -> DataFrame:
             for _, data, offsets in text_chunks(batch["text"]):
                 _, own, grams, counts = _paragraphs(data, offsets)
                 keep = np.isin(own, wanted_keys)
-                ends = pa.array(np.concatenate([[0], np.cumsum(counts[keep])]), pa.int32())
-                short = (grams[np.repeat(keep, counts)] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                grams, counts = distinct_sets(grams[np.repeat(keep, counts)], counts[keep])
+                ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+                short = (grams >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 yield pa.record_batch({"key": pa.array(own[keep]), "grams": pa.ListArray.from_arrays(ends, pa.array(short))})
 
     return (plain.join(broadcast_if_small(keys, row_bytes=40), "doc_id").select("text", "keys")
@@ -206,21 +207,34 @@ def _runs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return mix(total[at]).view(np.int64) | 1, at
 
 
-def _surroundings(words: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Hashes of the words before and after the run at each of ``at``; 0 outside the text."""
+def _surroundings(words: np.ndarray, first: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of the words before and after the run at each of ``at``; 0 outside its text."""
     places = at[:, None] + np.concatenate([_BEFORE, _AFTER])
-    inside = (places >= 0) & (places < len(words))
+    end = np.searchsorted(first, at, "right")[:, None]
+    inside = (places >= first[end - 1]) & (places < first[end])
     return np.where(inside, words[np.where(inside, places, 0)] >> np.uint64(32) | np.uint64(1), 0).astype(np.uint32)
 
 
-def _shared_around(words: np.ndarray, at: np.ndarray, around: np.ndarray) -> np.ndarray:
+def _shared_around(words: np.ndarray, first: np.ndarray, at: np.ndarray, around: np.ndarray) -> np.ndarray:
     """Places of the words next to the runs at ``at`` that agree with ``around``, without a gap."""
-    own = _surroundings(words, at)
+    own = _surroundings(words, first, at)
     same = (own == around) & (own > 0)
     shared = np.hstack([np.logical_and.accumulate(side, 1) for side in np.split(same, [len(_BEFORE)], 1)])
     return (at[:, None] + np.concatenate([_BEFORE, _AFTER]))[shared]
 
 
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which ``values`` occur in ``ordered``, a sorted array."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
+def _of_text(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """``keys`` as hashes that differ from text to text, so that all texts are looked up at once."""
+    return keys.view(np.uint64) ^ mix(text.astype(np.uint64) + np.uint64(1))
+
+
 def _anchors(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(hash of each anchor, its text). A text with fewer runs than a window has one anchor."""
     runs, at = _runs(words, first)
@@ -254,13 +268,13 @@ def _unit_and_anchor_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(text, key, distinct shingles end to end, number of shingles) of every long enough paragraph."""
+    """(text, key, shingles end to end, number of shingles) of every long enough paragraph."""
     words, starts, first = word_hashes(data, offsets)
     begins, _ = _units(data, starts, first)
     grams, counts = shingle_hashes(words, np.append(begins, len(words)), SHINGLE_WORDS)
     long = counts >= LEAST_PARAGRAPH
-    grams, counts = distinct_sets(grams[np.repeat(long, counts)], counts[long])
-    return np.searchsorted(first, begins[long], "right") - 1, _unit_keys(words, begins)[long], grams, counts
+    return (np.searchsorted(first, begins[long], "right") - 1, _unit_keys(words, begins)[long],
+            grams[np.repeat(long, counts)], counts[long])
 
 
 def _paragraph_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,61 +292,95 @@ def _paragraph_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                                   pa.array(np.stack(bands, 1).ravel().view(np.int64)))})
 
 
-def _passage_words(lengths: np.ndarray, hit: np.ndarray, least_words: int) -> np.ndarray:
-    """Which sentences to remove: runs of hits with ``least_words`` words or more, and the
-    words between two hits of a run if they are fewer than ``LEAST_SENTENCE``."""
+def _passage_words(lengths: np.ndarray, hit: np.ndarray, text: np.ndarray, least_words: int) -> np.ndarray:
+    """Which sentences to remove: runs of hits inside a text with ``least_words`` words or
+    more, and the words between two hits of a run if they are fewer than ``LEAST_SENTENCE``."""
     hits = np.flatnonzero(hit)
-    other = np.cumsum(lengths * ~hit)
-    new_run = np.append(True, other[hits[1:]] - other[hits[:-1]] >= LEAST_SENTENCE)
-    remove = np.zeros(len(hit), bool)
-    for run in np.split(hits, np.flatnonzero(new_run)[1:]) if len(hits) else []:
-        if lengths[run[0]:run[-1] + 1].sum() >= least_words:
-            remove[run[0]:run[-1] + 1] = True
-    return remove
+    if not len(hits):
+        return hit
+    other, ends = np.cumsum(lengths * ~hit), np.cumsum(lengths)
+    new_run = np.append(True, (other[hits[1:]] - other[hits[:-1]] >= LEAST_SENTENCE) | (text[hits[1:]] != text[hits[:-1]]))
+    begin, last = hits[new_run], hits[np.append(new_run[1:], True)]
+    long = ends[last] - ends[begin] + lengths[begin] >= least_words
+    turns = np.zeros(len(hit) + 1, np.int64)
+    turns[begin[long]] += 1
+    turns[last[long] + 1] -= 1
+    return np.cumsum(turns)[:-1] > 0
 
 
 def _cut_passages(least_words: int):
-    def cut(text: str, keys: np.ndarray, keepers: np.ndarray, around: list[bytes | None]) -> tuple[str, int, list[int]]:
-        data = np.frombuffer(text.encode(), np.uint8)
-        words, starts, first = word_hashes(data, np.array([0, len(data)]))
+    def cut(data: np.ndarray, offsets: np.ndarray, marks: pa.RecordBatch) -> dict[str, pa.Array]:
+        """The columns made from a run of texts, all of them at once."""
+        n = len(offsets) - 1
+        words, starts, first = word_hashes(data, offsets)
+        filled = np.flatnonzero(np.diff(first))
+        counts = pc.list_value_length(marks["key"]).to_numpy()
+        mark_text = np.repeat(np.arange(n), counts)
+        mark_keys = marks["key"].flatten().to_numpy()
+        marked = _of_text(mark_keys, mark_text)
+        ordered = np.sort(marked)
+
+        def all_gone() -> np.ndarray:
+            whole = np.ones(n, bool)
+            if len(filled):
+                whole[filled] = np.logical_and.reduceat(gone, first[filled])
+            return whole
+
         lines, begins = _units(data, starts, first)
-        own, line_keys = _unit_keys(words, begins), _unit_keys(words, lines)
+        owner = np.searchsorted(first, begins, "right") - 1
         in_line = np.searchsorted(lines, begins, "right") - 1
+        own = _of_text(_unit_keys(words, begins), owner)
+        of_line = _of_text(_unit_keys(words, lines), np.searchsorted(first, lines, "right") - 1)[in_line]
         lengths = np.diff(np.append(begins, len(words)))
-        remove = _passage_words(lengths, np.isin(own, keys) | np.isin(line_keys, keys)[in_line], least_words)
-        gone, anchors = np.repeat(remove, lengths), keys[keys & 1 == 1]
-        runs, at = _runs(words, first) if len(anchors) and not gone.all() else (anchors[:0], anchors[:0])
-        known = np.isin(runs, anchors)
+        remove = _passage_words(lengths, _among(own, ordered) | _among(of_line, ordered), owner, least_words)
+        gone = np.repeat(remove, lengths)
+
+        runs, at = _runs(words, first)
+        run_text = np.searchsorted(first, at, "right") - 1
+        runs = _of_text(runs, run_text)
+        known = _among(runs, ordered) & ~all_gone()[run_text]
+        runs, at = runs[known], at[known]
         for j in range(ANCHOR_WORDS):
-            gone[at[known] + j] = True
-        if known.any():
-            marks = np.flatnonzero(keys & 1 == 1)
-            marks = marks[np.argsort(anchors, kind="stable")]
-            texts = np.frombuffer(b"".join(around[m] for m in marks), np.uint32).reshape(len(marks), -1)
-            begin, end = (np.searchsorted(keys[marks], runs[known], side) for side in ("left", "right"))
-            places = np.repeat(at[known], end - begin)
+            gone[at + j] = True
+        if len(at):
+            anchors = np.flatnonzero(mark_keys & 1 == 1)
+            anchors = anchors[np.argsort(marked[anchors])]
+            around = np.frombuffer(b"".join(marks["around"].flatten().take(pa.array(anchors)).to_pylist()), np.uint32)
+            around = around.reshape(len(anchors), -1)
+            begin, end = (np.searchsorted(marked[anchors], runs, side) for side in ("left", "right"))
+            places = np.repeat(at, end - begin)
             which = np.arange(len(places)) + np.repeat(end - np.cumsum(end - begin), end - begin)
             for lo in range(0, len(places), ANCHORS_AT_ONCE):
                 part = slice(lo, lo + ANCHORS_AT_ONCE)
-                gone[_shared_around(words, places[part], texts[which[part]])] = True
-        whole = _text_keys(words, first[:-1]) if len(words) and not gone.all() else own[:0]
-        whole = whole[np.isin(whole, keys)]
-        if len(whole):
-            gone[:] = True
-        if not gone.any():
-            return text, 0, []
-        turns = np.flatnonzero(np.append(True, gone[1:] != gone[:-1]))
-        edges = np.append(np.where(turns == 0, 0, starts[turns]), len(data))
-        left = b"".join(data[a:b].tobytes() for a, b, r in zip(edges, edges[1:], gone[turns], strict=False) if not r)
-        used = np.isin(keys, np.concatenate([own[remove], line_keys[in_line[remove]], runs[known], whole]))
-        return left.decode(), int(gone.sum()), np.unique(keepers[used]).tolist()
+                gone[_shared_around(words, first, places[part], around[which[part]])] = True
+
+        whole = _of_text(_text_keys(words, first[filled]), filled)
+        copies = _among(whole, ordered) & ~all_gone()[filled]
+        gone |= np.repeat(copies, np.diff(first)[filled])
+
+        # A word ends where the next begins; the first of a text has the blanks before it.
+        ends = np.append(starts, len(data))[1:]
+        starts[first[filled]], ends[first[filled + 1] - 1] = offsets[filled], offsets[filled + 1]
+        turns = np.zeros(len(data) + 1, np.int8)
+        turns[starts[gone]] += 1
+        turns[ends[gone]] -= 1
+        left = np.cumsum(turns[:-1], dtype=np.int8) == 0
+        removed = np.append(0, np.cumsum(gone))[first]
+        used = _among(marked, np.sort(np.concatenate([own[remove], of_line[remove], runs, whole[copies]])))
+        keepers = np.unique(np.stack([mark_text[used], marks["keeper"].flatten().to_numpy()[used]]), axis=1)
+        return {"text": pa.StringArray.from_buffers(n, pa.py_buffer(np.append(0, np.cumsum(left))[offsets].astype(np.int32)),
+                                                    pa.py_buffer(data[left])),
+                "removed_words": pa.array(np.diff(removed)),
+                "kept_in": pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(keepers[0], np.arange(n + 1)), pa.int32()), pa.array(keepers[1]))}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(text, 0, []) if text is None or keys is None else cut(text, np.array(keys), np.array(keepers), around)
-                    for text, keys, keepers, around in zip(
-                        *(batch[c].to_pylist() for c in ("text", "key", "keeper", "around")), strict=True)]
-            texts, removed, kept_in = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.record_batch({"text": pa.array(texts, pa.string()), "removed_words": pa.array(removed, pa.int64()),
-                                   "kept_in": pa.array(kept_in, pa.list_(pa.int64())), "_rest": batch["_rest"]})
+            marked = pc.and_(batch["text"].is_valid(), batch["key"].is_valid())
+            same, marks = batch.filter(pc.invert(marked)), batch.filter(marked)
+            yield pa.record_batch({"text": same["text"], "removed_words": pa.array(np.zeros(len(same), np.int64)),
+                                   "kept_in": pa.array([[]] * len(same), pa.list_(pa.int64())), "_rest": same["_rest"]})
+            for lo, data, offsets in text_chunks(marks["text"]):
+                part = marks.slice(lo, len(offsets) - 1)
+                yield pa.record_batch({**cut(data, offsets, part), "_rest": part["_rest"]})
     return run

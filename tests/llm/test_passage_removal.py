@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
+from payfold.llm import passages
 from payfold.llm.passages import drop_repeated_passages
 
 WORDS = [a + b + c for a in "bdfklmnprst" for b in "aeiou" for c in ("n", "ri", "so", "tu", "va")]
@@ -51,3 +53,25 @@ def test_texts_without_repeats_stay_as_they_are(removed):
     texts, rows = removed
     for i in (0, 2, 5):
         assert rows[i]["text"] == texts[i] and rows[i]["removed_words"] == 0
+
+
+def test_many_texts_are_hashed_at_once(monkeypatch):
+    calls, plain = [], passages.word_hashes
+    monkeypatch.setattr(passages, "word_hashes", lambda *a: calls.append(1) or plain(*a))
+    texts = [" ".join(sentences(i, 3, 12)) for i in range(200)]
+    n = len(texts)
+    batch = pa.record_batch({"text": texts, "key": [[2]] * n, "keeper": [[0]] * n, "around": pa.array([[None]] * n, pa.list_(pa.binary())),
+                             "_rest": [{"doc_id": i} for i in range(n)]})
+    rows = [r for b in passages._cut_passages(20)(iter([batch])) for r in b.to_pylist()]
+    assert [(r["text"], r["removed_words"], r["kept_in"]) for r in rows] == [(t, 0, []) for t in texts]
+    assert len(calls) == 1
+
+
+def test_texts_with_one_id_and_blank_ones_beside_copies(spark):
+    passage = " ".join(sentences(7, 4, 12))
+    own = sentences(8, 1, 30)[0]
+    rows = [(1, passage), (2, f"  {passage}"), (2, " \n"), (2, ""), (2, None), (2, f" {own}\n{passage} "), (3, own)]
+    found = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r["doc_id"], r["text"] or "", r["removed_words"], r["kept_in"]) for r in found) == sorted([
+        (1, passage, 0, []), (2, "", 48, [1]), (2, " \n", 0, []), (2, "", 0, []), (2, "", 0, []), (2, f" {own}\n", 48, [1]),
+        (3, "", 30, [2])])
